@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from codebook.operators import audit, dbf_tables, packages, tariffs, xml_tables
 from codebook.operators.delivery import Delivery, parse_package_names
+from codebook.plans.ingest import TMU_COLUMNS
 from codebook.sources.archive import explode_archives as expand_listing
 from codebook.sources.csvfiles import read_csv_table as parse_csv_files
 from codebook.sources.dbf import code_page_name, decode_dbf
@@ -332,10 +333,6 @@ def duplicate_records_within_member(spark: SparkSession, tables_dir: str) -> Dat
     return dbf_tables.duplicate_records_within_member(_staged_dbf(spark, tables_dir))
 
 
-TMU_COLUMNS = [("CODE_LPU", "string"), ("VID_MP", "int"), ("USL_OK", "int"), ("VOZR", "string"),
-               ("PROFIL", "int"), ("CODE_USL", "string"), ("TARIF", "decimal(10,2)"), ("TARIF_D", "decimal(10,2)")]
-
-
 def cast_by_dbf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged tmu tariff records typed by the compact profile, with misfit fields listed."""
     files = _staged_dbf(spark, tables_dir).filter(F.col("table") == "tmu")
@@ -493,3 +490,74 @@ def code_table_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select(F.col("cur_path").alias("path"), "prev_path", "idpr", change.alias("change"),
                        F.col("old.prname").alias("old_name"), F.col("new.prname").alias("new_name")) \
         .filter(F.col("change").isNotNull())
+
+
+# ---- conversions, sinks and ingest ------------------------------------------------------------------
+
+def _work_dir(spark, name):
+    from codebook.session import new_work_dir
+    return new_work_dir(spark, name)
+
+
+def convert_staged_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert staged XML files into CSV files; report each file's outcome."""
+    from codebook.plans.convert import convert_staged_xml as run
+    return run(_staged_xml(spark, tables_dir), _work_dir(spark, "staged-xml"))
+
+
+def convert_staged_dbf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert staged DBF files into CSV files and field catalogs; report each file's outcome."""
+    from codebook.plans.convert import convert_staged_dbf as run
+    return run(_staged_dbf(spark, tables_dir), _work_dir(spark, "staged-dbf"))
+
+
+def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each accepted staged XML file as a fully quoted CSV; report header and row count."""
+    from codebook.plans.convert import xml_csv_lines, xml_csv_report
+    from codebook.sinks.files import write_lines
+    from pyspark import StorageLevel
+    files = _staged_xml(spark, tables_dir).filter(F.col("schema").isNotNull())
+    from codebook.sources.xml import parse_xml
+    parsed = parse_xml(files, mode="records").persist(StorageLevel.MEMORY_AND_DISK)
+    out = _work_dir(spark, "write-csv")
+    try:
+        write_lines(xml_csv_lines(parsed, files, F.col("path")), f"{out}/csv")
+        xml_csv_report(parsed, files).write.mode("overwrite").parquet(f"{out}/report")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{out}/report")
+
+
+def write_field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one JSON field catalog per converted staged DBF file."""
+    from codebook.plans.convert import convert_staged_dbf as run
+    out = _work_dir(spark, "catalogs")
+    run(_staged_dbf(spark, tables_dir), out)
+    return spark.read.parquet(f"{out}/catalog_table")
+
+
+def replace_by_load_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tariff target after replacing the load keys delivered in packages with their tmu records."""
+    from codebook.plans.ingest import tmu_batch
+    batch = tmu_batch(_delivery(spark, tables_dir))
+    return tariffs.replace_by_load_key(_target(spark, tables_dir), batch)
+
+
+def reload_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load key: rows before, arriving and after a tariff reload, and the action."""
+    from codebook.plans.ingest import tmu_batch
+    return tariffs.reload_impact(_target(spark, tables_dir), tmu_batch(_delivery(spark, tables_dir)))
+
+
+def ingest_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every delivered package into stamped code tables, manifest, rejects, CSV, bundles and tariffs."""
+    from codebook.plans.ingest import ingest_packages as run
+    return run(_delivery(spark, tables_dir), _work_dir(spark, "ingest"), _target(spark, tables_dir))
+
+
+def bundle_converted_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the converted bundle written for every valid package."""
+    from codebook.plans.ingest import ingest_packages as run
+    out = _work_dir(spark, "bundles")
+    run(_delivery(spark, tables_dir), out)
+    return spark.read.parquet(f"{out}/bundle_entries")

@@ -93,10 +93,15 @@ def flatten_records(xml_files: DataFrame) -> DataFrame:
 def wide_records(xml_files: DataFrame, schema: str, names: list[str]) -> DataFrame:
     """Records of accepted files of one schema with the named columns as string columns."""
     records = parsed_records(xml_files.filter(F.col("schema") == schema)).filter("accepted")
-    picks = {n: F.element_at("values", F.array_position("columns", n).cast("int")) for n in names}
+    picks = {n: _pick("values", F.array_position("columns", n).cast("int")) for n in names}
     return records.select("path", "record_index", "groups", *[v.alias(k) for k, v in picks.items()])
 
 
+def _pick(array: str, index):
+    """Element at a 1-based position found with array_position; null when the name was not found (0)."""
+    return F.when(index > 0, F.element_at(array, index))
+
+
 def missing_field_report(xml_files: DataFrame) -> DataFrame:
     """Per accepted file and column: the first record lacking the column's path, and the missing step."""
     records = parsed_records(xml_files).filter("accepted")
@@ -141,8 +146,8 @@ def child_table(xml_files: DataFrame, schema: str, group: str, key_column: str)
     or the element's own text when the group is a repeated leaf).
     """
     records = parsed_records(xml_files.filter(F.col("schema") == schema)).filter("accepted")
-    key = F.element_at("values", F.array_position("columns", key_column).cast("int"))
-    occurrences = F.element_at("groups", F.array_position("group_names", group).cast("int"))
+    key = _pick("values", F.array_position("columns", key_column).cast("int"))
+    occurrences = _pick("groups", F.array_position("group_names", group).cast("int"))
     exploded = records.select("path", "record_index", key.alias("key"),
                               F.posexplode(occurrences).alias("index", "occurrence"))
     return exploded.select("path", "record_index", "key", F.col("index").cast("int").alias("index"),
