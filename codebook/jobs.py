@@ -561,3 +561,34 @@ def bundle_converted_packages(spark: SparkSession, tables_dir: str) -> DataFrame
     out = _work_dir(spark, "bundles")
     run(_delivery(spark, tables_dir), out)
     return spark.read.parquet(f"{out}/bundle_entries")
+
+
+# ---- streams ------------------------------------------------------------------------------------
+
+def package_arrivals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival notices per UTC day and status, counted by a streaming query."""
+    from codebook.streaming.notices import package_arrivals
+    return package_arrivals(spark, f"{tables_dir.rstrip('/')}/delivery_log.parquet", _work_dir(spark, "arrivals"))
+
+
+def dedupe_delivery_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First arrival notice of each package file, kept by a streaming query with per-path state."""
+    from codebook.streaming.notices import first_notices
+    return first_notices(spark, f"{tables_dir.rstrip('/')}/delivery_log.parquet", _work_dir(spark, "first-notices"))
+
+
+def notice_size_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed notices whose size differs from the package file's length."""
+    from codebook.streaming.notices import size_mismatches
+    files = _table(spark, tables_dir, "nsi_packages").select("path", "length")
+    return size_mismatches(spark, f"{tables_dir.rstrip('/')}/delivery_log.parquet", files,
+                           _work_dir(spark, "size-mismatch"))
+
+
+def ingest_packages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Package files ingested by a streaming query; the accumulated ingest report."""
+    from codebook.streaming.packages import ingest_stream
+    work = _work_dir(spark, "ingest-stream")
+    ingest_stream(spark, f"{tables_dir.rstrip('/')}/nsi_packages.parquet", _table(spark, tables_dir, "xsd_schemas"),
+                  f"{work}/target", f"{work}/checkpoint", _target(spark, tables_dir))
+    return spark.read.parquet(f"{work}/target/ingest_report").drop("package_id")

@@ -47,10 +47,39 @@ def key_winners(converted: DataFrame) -> DataFrame:
     return converted.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
-def tmu_batch(delivery: Delivery, loaded_at=None) -> DataFrame:
+SOURCE_COLUMNS = ["nsi_ot_per", "nsi_number", "table", "path", "entry_index", "modification_time"]
+
+
+def _read_or_none(spark, path):
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def new_winners(converted: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Winners of this run that beat what earlier runs loaded for the same load key and table.
+
+    ``previous`` is the sources table of earlier runs (one row per load key
+    and table).  This makes the result independent of the order in which
+    packages are ingested: a late package never displaces a newer one.
+    """
+    mine = converted.select(*SOURCE_COLUMNS).withColumn("_mine", F.lit(True))
+    if previous is not None:
+        mine = mine.unionByName(previous.select(*SOURCE_COLUMNS).withColumn("_mine", F.lit(False)))
+    # On a tie (the same package ingested again) the earlier load stays, so a rerun writes nothing.
+    w = Window.partitionBy(*LOAD_KEY, "table").orderBy(
+        F.col("modification_time").desc(), F.col("path").desc(), F.col("_mine").asc())
+    ranked = mine.withColumn("_r", F.row_number().over(w))
+    return ranked.filter("_r = 1 AND _mine").drop("_r", "_mine")
+
+
+def tmu_batch(delivery: Delivery, loaded_at=None, winners: DataFrame | None = None) -> DataFrame:
     """Tariff rows a delivery brings: live tmu records of each load key's latest converting package."""
-    converted = audit.converted_members(delivery).filter((F.col("table") == "tmu") & (F.col("ext") == "dbf"))
-    winners = key_winners(converted).select("path", "entry_index", *LOAD_KEY)
+    if winners is None:
+        converted = audit.converted_members(delivery).filter((F.col("table") == "tmu") & (F.col("ext") == "dbf"))
+        winners = key_winners(converted)
+    winners = winners.filter(F.col("table") == "tmu").select("path", "entry_index", *LOAD_KEY)
     members = delivery.members.join(winners.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
     typed = dbf_tables.cast_by_dbf(members, TMU_COLUMNS, clean=False).join(winners, ["path", "entry_index"])
     stamps = stamp_columns(F.col("nsi_ot_per"), F.col("nsi_number"))
@@ -98,11 +127,13 @@ def ingest_packages(delivery: Delivery, target_root: str, loaded_tariffs: DataFr
                     loaded_at: datetime.datetime | None = None) -> DataFrame:
     """Ingest every package; returns one row per converted (package, table) with the rows it holds."""
     loaded_at = loaded_at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    entries = delivery.entries.persist(StorageLevel.MEMORY_AND_DISK)
     outcomes = audit.member_outcomes(delivery).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at)
     finally:
         outcomes.unpersist()
+        entries.unpersist()
     return report
 
 
@@ -110,16 +141,28 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
     spark = delivery.files.sparkSession
     names = delivery.names.select("path", "nsi_ot_per", "nsi_number", "modification_time", "package_name")
     converted = outcomes.filter(F.col("reason").isNull()).join(names, "path")
+    package_id = F.substring(F.sha2(F.col("path"), 256), 1, 16).alias("package_id")
     report = converted.select("path", *LOAD_KEY, "table", F.col("ext").alias("format"),
-                              F.col("records").alias("rows_loaded"))
-    report.write.mode("overwrite").parquet(f"{target_root}/ingest_report")
+                              F.col("records").alias("rows_loaded"), package_id)
+    replace_partitions(report, f"{target_root}/ingest_report", ["package_id"])
 
-    manifest = audit.build_manifest(delivery)
-    replace_partitions(manifest, f"{target_root}/manifest")
-    audit.collect_rejects(delivery).write.mode("overwrite").parquet(f"{target_root}/rejects")
+    manifest = audit.build_manifest(delivery).withColumn("package_id", package_id)
+    replace_partitions(manifest, f"{target_root}/manifest", ["package_id"])
+    rejects = audit.collect_rejects(delivery).withColumn("package_id", package_id)
+    replace_partitions(rejects, f"{target_root}/rejects", ["package_id"])
 
     survivors = delivery.members.join(converted.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
-    winners = key_winners(converted).select("path", "entry_index", "table", *LOAD_KEY)
+    previous = _read_or_none(spark, f"{target_root}/sources")
+    winners = new_winners(converted, previous).persist(StorageLevel.MEMORY_AND_DISK)
+    if previous is not None:
+        keys = winners.select(*LOAD_KEY, "table").distinct()
+        kept = previous.join(keys, [*LOAD_KEY, "table"], "left_anti").join(
+            winners.select(*LOAD_KEY).distinct(), LOAD_KEY, "left_semi")
+        sources = kept.select(*SOURCE_COLUMNS).unionByName(winners.select(*SOURCE_COLUMNS))
+    else:
+        sources = winners.select(*SOURCE_COLUMNS)
+    sources = sources.checkpoint()
+    winners = winners.select("path", "entry_index", "table", *LOAD_KEY)
     bundle_of = names.select("path", bundle_name(F.col("nsi_ot_per"), F.col("nsi_number")).alias("bundle"))
 
     # XML: one parse of every converting survivor feeds the typed tables and the CSV files.
@@ -172,14 +215,15 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
         decoded.unpersist()
 
     if loaded_tariffs is not None:
-        batch = tmu_batch(delivery, loaded_at)
+        batch = tmu_batch(delivery, loaded_at, winners)
         current = f"{target_root}/tariffs"
-        try:
-            spark.read.parquet(current).limit(1).collect()
-        except Exception:
+        if _read_or_none(spark, current) is None:
             replace_partitions(loaded_tariffs.select(*TARGET_COLUMNS), current)
         replace_partitions(batch.select(*TARGET_COLUMNS), current)
-    return spark.read.parquet(f"{target_root}/ingest_report")
+    # Record what now supplies each key last: a stop before this point re-runs the whole batch.
+    replace_partitions(sources, f"{target_root}/sources")
+    written = spark.read.parquet(f"{target_root}/ingest_report").drop("package_id")
+    return written.join(delivery.files.select("path"), "path", "left_semi")
 
 
 def _write_table(records: DataFrame, cols: list, path: str) -> None:
