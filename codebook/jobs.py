@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codebook.operators import audit, dbf_tables, packages, tariffs, xml_tables
-from codebook.operators.delivery import Delivery, parse_package_names
+from codebook.operators.delivery import Delivery
+from codebook.operators.delivery import parse_package_names as package_names
 from codebook.plans.ingest import TMU_COLUMNS
 from codebook.sources.archive import explode_archives as expand_listing
 from codebook.sources.csvfiles import read_csv_table as parse_csv_files
@@ -45,20 +46,20 @@ def scan_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_listing(_packages(spark, tables_dir))
 
 
-def parse_package_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_package_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate package names; extract period and update number as strings."""
-    names = parse_package_names(_packages(spark, tables_dir).select("path"))
+    names = package_names(_packages(spark, tables_dir).select("path"))
     return names.select("path", "package_name", "valid", "nsi_ot_per", "nsi_number")
 
 
 def distinct_load_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct load keys of valid packages."""
-    return packages.distinct_load_keys(parse_package_names(_packages(spark, tables_dir).select("path")))
+    return packages.distinct_load_keys(package_names(_packages(spark, tables_dir).select("path")))
 
 
 def stamp_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period stamp columns of every valid package."""
-    return packages.stamp_period(parse_package_names(_packages(spark, tables_dir).select("path")))
+    return packages.stamp_period(package_names(_packages(spark, tables_dir).select("path")))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,13 +69,13 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packages that arrived after a package of a later period."""
-    names = parse_package_names(_packages(spark, tables_dir).select("path", "modification_time"))
+    names = package_names(_packages(spark, tables_dir).select("path", "modification_time"))
     return packages.late_packages(names)
 
 
 def update_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update numbers missing within each period's delivered sequence."""
-    return packages.update_number_gaps(parse_package_names(_packages(spark, tables_dir).select("path")))
+    return packages.update_number_gaps(package_names(_packages(spark, tables_dir).select("path")))
 
 
 def first_notice_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,3 +60,65 @@ def first_notice_latency(notices: DataFrame, files: DataFrame) -> DataFrame:
     joined = files.select("path", "modification_time").join(first, "path")
     seconds = F.floor((F.unix_micros("first_notice") - F.unix_micros("modification_time")) / F.lit(1000000))
     return joined.select("path", "modification_time", "first_notice", seconds.cast("long").alias("latency_seconds"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the
+# package-level queries return; the tests compare each query with its statement.
+
+PACKAGE_LISTING_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS package_name, modification_time, length
+FROM nsi_packages
+"""
+
+PACKAGE_NAMES_SQL = """
+WITH n AS (SELECT path, regexp_extract(path, '[^/]*$') AS package_name FROM nsi_packages)
+SELECT path, package_name,
+       regexp_full_match(package_name, '(?i)NSI[0-9]{4}[0-9]{1,3}\\.zip') AS valid,
+       CASE WHEN regexp_full_match(package_name, '(?i)NSI[0-9]{4}[0-9]{1,3}\\.zip')
+            THEN regexp_extract(package_name, '(?i)^NSI([0-9]{4})([0-9]{1,3})\\.zip$', 1) END AS nsi_ot_per,
+       CASE WHEN regexp_full_match(package_name, '(?i)NSI[0-9]{4}[0-9]{1,3}\\.zip')
+            THEN regexp_extract(package_name, '(?i)^NSI([0-9]{4})([0-9]{1,3})\\.zip$', 2) END AS nsi_number
+FROM n
+"""
+
+_VALID_PACKAGES = """
+WITH n AS (SELECT path, modification_time, regexp_extract(path, '[^/]*$') AS package_name FROM nsi_packages),
+v AS (SELECT path, modification_time,
+             regexp_extract(package_name, '(?i)^NSI([0-9]{4})([0-9]{1,3})\\.zip$', 1) AS nsi_ot_per,
+             regexp_extract(package_name, '(?i)^NSI([0-9]{4})([0-9]{1,3})\\.zip$', 2) AS nsi_number
+      FROM n WHERE regexp_full_match(package_name, '(?i)NSI[0-9]{4}[0-9]{1,3}\\.zip'))
+"""
+
+LOAD_KEYS_SQL = _VALID_PACKAGES + "SELECT DISTINCT nsi_ot_per, nsi_number FROM v"
+
+PERIOD_STAMP_SQL = _VALID_PACKAGES + """
+SELECT path, substr(nsi_ot_per, 3, 2) AS ot_per_y, substr(nsi_ot_per, 1, 2) AS ot_per_m, nsi_number AS ot_per_n FROM v
+"""
+
+REDELIVERED_FILES_SQL = """
+SELECT sha256(content) AS sha256, count(*) AS files, list_sort(list(path)) AS paths,
+       min(modification_time) AS first_time
+FROM nsi_packages GROUP BY 1 HAVING count(*) >= 2
+"""
+
+LATE_PACKAGES_SQL = _VALID_PACKAGES + """,
+k AS (SELECT *, '20' || substr(nsi_ot_per, 3, 2) || substr(nsi_ot_per, 1, 2) AS pk FROM v)
+SELECT a.path, a.nsi_ot_per, a.nsi_number, a.modification_time, count(*) AS overtaken_by
+FROM k a JOIN k b ON b.pk > a.pk AND b.modification_time < a.modification_time
+GROUP BY 1, 2, 3, 4
+"""
+
+UPDATE_GAPS_SQL = _VALID_PACKAGES + """,
+p AS (SELECT nsi_ot_per, CAST(nsi_number AS INTEGER) AS n FROM v),
+t AS (SELECT nsi_ot_per, max(n) AS top FROM p GROUP BY 1),
+c AS (SELECT nsi_ot_per, unnest(range(1, top)) AS m FROM t)
+SELECT nsi_ot_per, CAST(m AS INTEGER) AS missing_number FROM c
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.nsi_ot_per = c.nsi_ot_per AND p.n = c.m)
+"""
+
+NOTICE_LATENCY_SQL = """
+SELECT f.path, f.modification_time, min(d.event_time) AS first_notice,
+       CAST(floor(epoch_us(min(d.event_time)) / 1e6 - epoch_us(f.modification_time) / 1e6) AS BIGINT) AS latency_seconds
+FROM nsi_packages f JOIN delivery_log d ON d.path = f.path
+GROUP BY f.path, f.modification_time
+"""

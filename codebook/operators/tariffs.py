@@ -161,3 +161,56 @@ def replace_by_load_key(target: DataFrame, batch: DataFrame) -> DataFrame:
     keys = batch.select(*LOAD_KEY).distinct()
     kept = target.join(keys, LOAD_KEY, "left_anti")
     return kept.select(*TARGET_COLUMNS).unionByName(batch.select(*TARGET_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) stating what the tariff-target queries return.
+
+LOAD_HISTORY_SQL = """
+SELECT nsi_ot_per, nsi_number, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM loaded_tariffs x
+                              WHERE x.nsi_ot_per = t.nsi_ot_per AND x.nsi_number = t.nsi_number)) AS distinct_rows,
+       count(DISTINCT code_lpu) AS providers, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM loaded_tariffs t GROUP BY nsi_ot_per, nsi_number
+"""
+
+PROVIDER_SUMMARY_SQL = """
+SELECT nsi_ot_per, nsi_number, code_lpu, count(*) AS rows, count(DISTINCT code_usl) AS services,
+       count(*) FILTER (WHERE tarif IS NULL) AS null_tarifs, min(tarif) AS min_tarif, max(tarif) AS max_tarif,
+       CAST(sum(tarif) AS DECIMAL(20, 2)) AS sum_tarif
+FROM loaded_tariffs GROUP BY 1, 2, 3
+"""
+
+CONFLICTING_TARIFFS_SQL = """
+SELECT nsi_ot_per, nsi_number, code_lpu, vid_mp, usl_ok, NULLIF(vozr, '') AS vozr, profil, code_usl,
+       count(DISTINCT tarif) AS n_values, min(tarif) AS min_tarif, max(tarif) AS max_tarif
+FROM loaded_tariffs GROUP BY 1, 2, 3, 4, 5, 6, 7, 8 HAVING count(DISTINCT tarif) >= 2
+"""
+
+TARIFF_CHANGES_SQL = """
+WITH per AS (
+  SELECT nsi_ot_per, nsi_number, code_lpu, vid_mp, usl_ok, NULLIF(vozr, '') AS vozr, profil, code_usl,
+         max(tarif) AS tarif
+  FROM loaded_tariffs GROUP BY 1, 2, 3, 4, 5, 6, 7, 8),
+ord AS (
+  SELECT nsi_ot_per, nsi_number,
+         row_number() OVER (ORDER BY '20' || substr(nsi_ot_per, 3, 2) || substr(nsi_ot_per, 1, 2),
+                                     TRY_CAST(nsi_number AS INTEGER), nsi_number) AS seq
+  FROM (SELECT DISTINCT nsi_ot_per, nsi_number FROM loaded_tariffs)),
+cur AS (SELECT per.*, ord.seq FROM per JOIN ord USING (nsi_ot_per, nsi_number)),
+pairs AS (
+  SELECT COALESCE(c.seq, p.seq + 1) AS seq,
+         COALESCE(c.code_lpu, p.code_lpu) AS code_lpu, COALESCE(c.vid_mp, p.vid_mp) AS vid_mp,
+         COALESCE(c.usl_ok, p.usl_ok) AS usl_ok, COALESCE(c.vozr, p.vozr) AS vozr,
+         COALESCE(c.profil, p.profil) AS profil, COALESCE(c.code_usl, p.code_usl) AS code_usl,
+         CASE WHEN p.seq IS NULL THEN 'added' WHEN c.seq IS NULL THEN 'removed'
+              WHEN p.tarif IS DISTINCT FROM c.tarif THEN 'changed' END AS change,
+         p.tarif AS old_tarif, c.tarif AS new_tarif
+  FROM cur c FULL OUTER JOIN cur p
+    ON c.seq = p.seq + 1 AND c.code_lpu IS NOT DISTINCT FROM p.code_lpu AND c.vid_mp IS NOT DISTINCT FROM p.vid_mp
+   AND c.usl_ok IS NOT DISTINCT FROM p.usl_ok AND c.vozr IS NOT DISTINCT FROM p.vozr
+   AND c.profil IS NOT DISTINCT FROM p.profil AND c.code_usl IS NOT DISTINCT FROM p.code_usl)
+SELECT o.nsi_ot_per, o.nsi_number, q.nsi_ot_per AS prev_ot_per, q.nsi_number AS prev_number,
+       code_lpu, vid_mp, usl_ok, vozr, profil, code_usl, change, old_tarif, new_tarif
+FROM pairs JOIN ord o ON o.seq = pairs.seq JOIN ord q ON q.seq = pairs.seq - 1
+WHERE change IS NOT NULL
+"""

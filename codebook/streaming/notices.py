@@ -89,3 +89,24 @@ def size_mismatches(spark: SparkSession, source: str, files: DataFrame, work_dir
              .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.schema("event_id long, path string, size_bytes long, length long").parquet(f"{work_dir}/out")
+
+
+# Reference SQL (DuckDB dialect) stating the final result of each notice stream.
+
+ARRIVALS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, status, count(*) AS notices,
+       count(DISTINCT path) AS packages, sum(size_bytes) AS bytes
+FROM delivery_log GROUP BY 1, 2
+"""
+
+FIRST_NOTICES_SQL = """
+SELECT path, arg_min(event_id, (event_time, event_id)) AS event_id, min(event_time) AS event_time,
+       arg_min(status, (event_time, event_id)) AS status
+FROM delivery_log GROUP BY path
+"""
+
+SIZE_MISMATCH_SQL = """
+SELECT d.event_id, d.path, d.size_bytes, f.length
+FROM delivery_log d JOIN nsi_packages f ON f.path = d.path
+WHERE d.size_bytes IS NOT NULL AND d.size_bytes <> f.length
+"""
