@@ -105,7 +105,7 @@ def fingerprint_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SHA-256 and stored time of every readable, non-directory archive entry."""
     entries = Delivery(_packages(spark, tables_dir)).entries
     return (entries.filter(F.col("opened") & F.col("readable") & ~F.col("is_dir"))
-            .select("path", "entry_index", F.sha2("content", 256).alias("sha256"), "modified"))
+            .select("path", "entry_index", "sha256", "modified"))
 
 
 def latest_member_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def member_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table and delivery: whether the surviving member's bytes changed since the previous delivery."""
     d = _delivery(spark, tables_dir)
     members = d.members.filter("survivor").select("path", "table", "nsi_ot_per", "nsi_number", "modification_time",
-                                                  F.sha2("content", 256).alias("sha256"))
+                                                  "sha256")
     from pyspark.sql import Window
     w = Window.partitionBy("table").orderBy(*audit.delivery_order(members))
     ordered = members.withColumns({"prev_path": F.lag("path").over(w), "prev_sha": F.lag("sha256").over(w)})

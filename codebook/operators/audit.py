@@ -55,7 +55,7 @@ def build_manifest(delivery: Delivery) -> DataFrame:
     """
     members = delivery.routed.filter(F.col("valid") & F.col("readable"))
     prepared = members.select("path", "entry_index", "package_name", "nsi_ot_per", "nsi_number", "filename",
-                              "basename", "ext", F.sha2("content", 256).alias("sha256"), "modified", "content")
+                              "basename", "ext", "sha256", "modified", "content")
     return _counted(delivery, prepared).select(*MANIFEST_COLUMNS)
 
 

@@ -19,6 +19,7 @@ delivery order.  Running twice over the same input leaves every table as it was.
 from __future__ import annotations
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -144,16 +145,18 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
     package_id = F.substring(F.sha2(F.col("path"), 256), 1, 16).alias("package_id")
     report = converted.select("path", *LOAD_KEY, "table", F.col("ext").alias("format"),
                               F.col("records").alias("rows_loaded"), package_id)
-    replace_partitions(report, f"{target_root}/ingest_report", ["package_id"])
-
     manifest = audit.build_manifest(delivery).withColumn("package_id", package_id)
-    replace_partitions(manifest, f"{target_root}/manifest", ["package_id"])
     rejects = audit.collect_rejects(delivery).withColumn("package_id", package_id)
-    replace_partitions(rejects, f"{target_root}/rejects", ["package_id"])
+    writes = [
+        lambda: replace_partitions(report, f"{target_root}/ingest_report", ["package_id"]),
+        lambda: replace_partitions(manifest, f"{target_root}/manifest", ["package_id"]),
+        lambda: replace_partitions(rejects, f"{target_root}/rejects", ["package_id"]),
+    ]
 
+    delivery.pin_specs()
     survivors = delivery.members.join(converted.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
     previous = _read_or_none(spark, f"{target_root}/sources")
-    winners = new_winners(converted, previous).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = new_winners(converted, previous).checkpoint()
     if previous is not None:
         keys = winners.select(*LOAD_KEY, "table").distinct()
         kept = previous.join(keys, [*LOAD_KEY, "table"], "left_anti").join(
@@ -164,6 +167,9 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
     sources = sources.checkpoint()
     winners = winners.select("path", "entry_index", "table", *LOAD_KEY)
     bundle_of = names.select("path", bundle_name(F.col("nsi_ot_per"), F.col("nsi_number")).alias("bundle"))
+    # Small per-member metadata, pinned once: every per-table job below joins against it.
+    meta = delivery.with_table_schema(survivors.drop("content")).select(
+        "path", "entry_index", "table", "ext", "schema").join(bundle_of, "path").checkpoint()
 
     # XML: one parse of every converting survivor feeds the typed tables and the CSV files.
     xml = delivery.with_table_schema(survivors.filter(F.col("ext") == "xml"))
@@ -171,19 +177,21 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
     dbf = survivors.filter(F.col("ext") == "dbf")
     decoded = decode_dbf(dbf, mode="wide", spread_first=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        specs = schema_specs_of(xml)
+        specs = schema_specs_of(xml).checkpoint()
         leaf_types = {r["schema"]: [(leaf["column"], leaf["xsd_type"]) for leaf in r["leaves"]]
                       for r in delivery.specs.select(F.col("file_name").alias("schema"), "leaves").collect()}
-        xml_winners = winners.join(xml.select("path", "entry_index", "schema"), ["path", "entry_index"])
+        xml_winners = winners.join(meta.filter(F.col("ext") == "xml").select("path", "entry_index", "schema"),
+                                   ["path", "entry_index"])
         for row in xml_winners.select("table", "schema").distinct().collect():
             leaves = leaf_types.get(row["schema"], [])
             records = parsed.filter((F.col("kind") == "record") & F.col("accepted")).join(
                 xml_winners.filter(F.col("table") == row["table"]), ["path", "entry_index", "schema"]).join(specs, "schema")
             cols = [cast_value(F.element_at("values", i + 1), t).alias(c) for i, (c, t) in enumerate(leaves)]
-            _write_table(records, cols, f"{target_root}/tables/{row['table']}")
+            writes.append(_table_write(records, cols, f"{target_root}/tables/{row['table']}"))
 
         files = decoded.filter(F.col("kind") == "file").select("path", "entry_index", "fields")
-        dbf_winners = winners.join(dbf.select("path", "entry_index"), ["path", "entry_index"])
+        dbf_winners = winners.join(meta.filter(F.col("ext") == "dbf").select("path", "entry_index"),
+                                   ["path", "entry_index"])
         layouts = (files.join(dbf_winners, ["path", "entry_index"]).select("table", F.explode("fields").alias("f"))
                    .select("table", F.upper("f.name").alias("name"), "f.type", "f.length", "f.decimals")
                    .distinct().collect())
@@ -196,40 +204,57 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
                 files, ["path", "entry_index"])
             cols = [_typed_dbf_column(F.col("values"), F.col("fields"), name, dbf_spark_type(types)).alias(name.lower())
                     for name, types in sorted(fields.items())]
-            _write_table(records, cols, f"{target_root}/tables/{table}")
+            writes.append(_table_write(records, cols, f"{target_root}/tables/{table}"))
 
         # CSV per converted member, catalogs per converted DBF member, one bundle per package.
         key = F.concat_ws("/", F.col("bundle"), F.lit("csv"), F.concat(F.col("table"), F.lit(".csv")))
-        meta = survivors.select("path", "entry_index", "table").join(bundle_of, "path")
+        meta = meta.select("path", "entry_index", "table", "bundle")
         lines = xml_csv_lines(parsed, xml, F.lit(None)).unionByName(dbf_csv_lines(decoded, F.lit(None))) \
             .drop("file_key").join(meta, ["path", "entry_index"]).withColumn("file_key", key)
-        write_lines(lines, f"{target_root}/csv")
+        writes.append(lambda: write_lines(lines, f"{target_root}/csv"))
         catalogs = decoded.filter((F.col("kind") == "file") & F.col("fields").isNotNull()).join(meta, ["path", "entry_index"]) \
             .select("path", "table", "bundle", field_catalog_json(F.col("fields")).alias("document"))
-        write_documents(catalogs.withColumn("file_key", F.concat_ws("/", "bundle", F.lit("json"),
-                                                                     F.concat(F.col("table"), F.lit(".json")))),
-                        f"{target_root}/json")
-        _write_bundles(delivery, lines, catalogs, target_root)
+        json_docs = catalogs.withColumn("file_key", F.concat_ws("/", "bundle", F.lit("json"),
+                                                                F.concat(F.col("table"), F.lit(".json"))))
+        writes.append(lambda: write_documents(json_docs, f"{target_root}/json"))
+        writes.append(lambda: _write_bundles(delivery, lines, catalogs, target_root))
+        if loaded_tariffs is not None:
+            writes.append(lambda: _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners))
+        run_concurrently(writes)
     finally:
         parsed.unpersist()
         decoded.unpersist()
 
-    if loaded_tariffs is not None:
-        batch = tmu_batch(delivery, loaded_at, winners)
-        current = f"{target_root}/tariffs"
-        if _read_or_none(spark, current) is None:
-            replace_partitions(loaded_tariffs.select(*TARGET_COLUMNS), current)
-        replace_partitions(batch.select(*TARGET_COLUMNS), current)
     # Record what now supplies each key last: a stop before this point re-runs the whole batch.
     replace_partitions(sources, f"{target_root}/sources")
     written = spark.read.parquet(f"{target_root}/ingest_report").drop("package_id")
     return written.join(delivery.files.select("path"), "path", "left_semi")
 
 
-def _write_table(records: DataFrame, cols: list, path: str) -> None:
+def _table_write(records: DataFrame, cols: list, path: str):
     stamps = stamp_columns(F.col("nsi_ot_per"), F.col("nsi_number"))
     out = records.select(*cols, *[v.alias(k) for k, v in stamps.items()], *LOAD_KEY)
-    replace_partitions(out, path)
+    return lambda: replace_partitions(out, path)
+
+
+def _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners) -> None:
+    """Replace the tariff target's load keys that this run's tmu members win."""
+    spark = delivery.files.sparkSession
+    current = f"{target_root}/tariffs"
+    if _read_or_none(spark, current) is None:
+        replace_partitions(loaded_tariffs.select(*TARGET_COLUMNS), current)
+    replace_partitions(tmu_batch(delivery, loaded_at, winners).select(*TARGET_COLUMNS), current)
+
+
+def run_concurrently(writes: list, workers: int = 8) -> None:
+    """Run independent write jobs from several driver threads so their small stages overlap.
+
+    Every write is waited for; the first failure is raised after all have ended.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
 
 
 def _write_bundles(delivery: Delivery, lines: DataFrame, catalogs: DataFrame, target_root: str) -> None:

@@ -4,6 +4,7 @@ Self-contained (standard library and pyarrow only) so that it can be shipped
 to executors by value.
 """
 
+import hashlib
 import io
 import zipfile
 
@@ -17,6 +18,7 @@ ENTRY_FIELDS = [
     ("modified", pa.string()),
     ("size", pa.int64()),
     ("readable", pa.bool_()),
+    ("sha256", pa.string()),
     ("content", pa.binary()),
 ]
 
@@ -88,6 +90,7 @@ def explode(batches, content_exts, cap):
                 cols["modified"].append(f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}")
                 cols["size"].append(None if body is None else len(body))
                 cols["readable"].append(body is not None)
+                cols["sha256"].append(None if body is None else hashlib.sha256(body).hexdigest())
                 cols["content"].append(body if keep else None)
                 held += len(body) if keep else 0
                 if len(cols["opened"]) >= _FLUSH_ROWS or held >= _FLUSH_BYTES:

@@ -18,6 +18,7 @@ ENTRY_FIELDS = T.StructType([
     T.StructField("modified", T.StringType()),
     T.StructField("size", T.LongType()),
     T.StructField("readable", T.BooleanType()),
+    T.StructField("sha256", T.StringType()),
     T.StructField("content", T.BinaryType()),
 ])
 
@@ -32,8 +33,8 @@ def expand_archives(packages: DataFrame, content_exts: tuple[str, ...] | None =
     A file that does not open as a ZIP (empty, truncated, not an archive)
     gives one row with ``opened`` false and null entry columns, so that bad
     archives and entries come out of a single pass.  ``readable`` is false
-    when an entry fails to decompress or its CRC does not match (``size`` is
-    then null).  ``content`` is kept only for readable, non-directory entries
+    when an entry fails to decompress or its CRC does not match (``size`` and
+    ``sha256``, the lower-case hex digest of the uncompressed bytes, are then null).  ``content`` is kept only for readable, non-directory entries
     whose extension is in ``content_exts`` (None: all).
     """
     ship_task_modules()
