@@ -592,4 +592,7 @@ def ingest_packages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = _work_dir(spark, "ingest-stream")
     ingest_stream(spark, f"{tables_dir.rstrip('/')}/nsi_packages.parquet", _table(spark, tables_dir, "xsd_schemas"),
                   f"{work}/target", f"{work}/checkpoint", _target(spark, tables_dir))
-    return spark.read.parquet(f"{work}/target/ingest_report").drop("package_id")
+    from codebook.plans.ingest import REPORT_DDL
+    from codebook.sinks.tables import read_partitioned
+    report = read_partitioned(spark, f"{work}/target/ingest_report", REPORT_DDL + ", package_id string")
+    return report.drop("package_id") if report is not None else spark.createDataFrame([], REPORT_DDL)

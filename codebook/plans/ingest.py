@@ -33,7 +33,7 @@ from codebook.operators.xml_tables import XSD_SPARK_TYPES, cast_value, schema_sp
 from codebook.plans.convert import dbf_csv_lines, xml_csv_lines
 from codebook.sinks.bundles import bundle_name, pack_bundles
 from codebook.sinks.files import field_catalog_json, write_documents, write_lines
-from codebook.sinks.tables import replace_partitions
+from codebook.sinks.tables import read_partitioned, replace_partitions
 from codebook.sources.dbf import decode_dbf
 from codebook.sources.xml import parse_xml
 
@@ -48,14 +48,14 @@ def key_winners(converted: DataFrame) -> DataFrame:
     return converted.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
-SOURCE_COLUMNS = ["nsi_ot_per", "nsi_number", "table", "path", "entry_index", "modification_time"]
-
+REPORT_DDL = "path string, nsi_ot_per string, nsi_number string, table string, format string, rows_loaded long"
 
-def _read_or_none(spark, path):
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+SOURCE_COLUMNS = ["nsi_ot_per", "nsi_number", "table", "path", "entry_index", "modification_time"]
+SOURCE_DDL = ("table string, path string, entry_index int, modification_time timestamp, "
+              "nsi_ot_per string, nsi_number string")
+TARGET_DDL = ("code_lpu string, vid_mp int, usl_ok int, vozr string, profil int, code_usl string, "
+              "tarif decimal(10,2), tarif_d decimal(10,2), ot_per_y string, ot_per_m string, ot_per_n string, "
+              "loaded_at timestamp, nsi_ot_per string, nsi_number string")
 
 
 def new_winners(converted: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -155,7 +155,7 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
 
     delivery.pin_specs()
     survivors = delivery.members.join(converted.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
-    previous = _read_or_none(spark, f"{target_root}/sources")
+    previous = read_partitioned(spark, f"{target_root}/sources", SOURCE_DDL)
     winners = new_winners(converted, previous).checkpoint()
     if previous is not None:
         keys = winners.select(*LOAD_KEY, "table").distinct()
@@ -227,8 +227,10 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
 
     # Record what now supplies each key last: a stop before this point re-runs the whole batch.
     replace_partitions(sources, f"{target_root}/sources")
-    written = spark.read.parquet(f"{target_root}/ingest_report").drop("package_id")
-    return written.join(delivery.files.select("path"), "path", "left_semi")
+    written = read_partitioned(spark, f"{target_root}/ingest_report", REPORT_DDL + ", package_id string")
+    if written is None:
+        return spark.createDataFrame([], REPORT_DDL)
+    return written.drop("package_id").join(delivery.files.select("path"), "path", "left_semi")
 
 
 def _table_write(records: DataFrame, cols: list, path: str):
@@ -241,7 +243,7 @@ def _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners) ->
     """Replace the tariff target's load keys that this run's tmu members win."""
     spark = delivery.files.sparkSession
     current = f"{target_root}/tariffs"
-    if _read_or_none(spark, current) is None:
+    if read_partitioned(spark, current, TARGET_DDL) is None:
         replace_partitions(loaded_tariffs.select(*TARGET_COLUMNS), current)
     replace_partitions(tmu_batch(delivery, loaded_at, winners).select(*TARGET_COLUMNS), current)
 

@@ -1,12 +1,18 @@
 """Continuous package ingest: package files as a stream, each micro-batch ingested like a batch run.
 
-The file source's checkpoint records every processed file, so a file is never
-processed twice, even after a restart.  Each micro-batch runs the batch
-ingest, which replaces whole load-key partitions and records which package
-supplies each key; a batch interrupted mid-write is re-run from the
-checkpoint and rewrites the same partitions, so no key is left with the rows
-of two packages.  Because the latest package per key wins by modification
-time, the final tables equal a batch ingest over all arrived files.
+Two stages, each restartable:
+
+1. Landing: a file stream (checkpointed) writes every micro-batch's files to
+   ``landing/batch_id=N``.  The file source's checkpoint records processed
+   files, so a file is never taken twice; a replayed batch overwrites its own
+   folder.
+2. Ingest: landed batches are ingested in batch order by the batch ingest,
+   which replaces whole load-key partitions and records which package
+   supplies each key; a marker per batch is written only after the batch is
+   fully ingested.  A stop at any point re-runs at most the unfinished batch,
+   which rewrites the same partitions, so no key keeps the rows of two
+   packages.  Because the latest package per key wins by modification time,
+   the final tables equal a batch ingest over all arrived files.
 """
 
 from __future__ import annotations
@@ -32,22 +38,53 @@ def read_package_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.parquet(location)
 
 
-def ingest_stream(spark: SparkSession, source: str, xsd_schemas: DataFrame, target_root: str, checkpoint: str,
-                  loaded_tariffs: DataFrame | None = None, fmt: str = "parquet",
-                  max_files_per_trigger: int | None = None, max_batches: int | None = None) -> None:
-    """Ingest arriving package files until the source is drained (or ``max_batches`` batches ran)."""
-    done = []
+def land_stream(spark: SparkSession, source: str, landing: str, checkpoint: str, fmt: str = "parquet",
+                max_files_per_trigger: int | None = None, max_batches: int | None = None) -> None:
+    """Land arriving package files batch by batch until the source is drained (or max_batches batches)."""
+    landed = []
 
-    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_packages(Delivery(batch, xsd_schemas), f"{target_root}", loaded_tariffs)
-        done.append(batch_id)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
+        landed.append(batch_id)
 
     stream = read_package_stream(spark, source, fmt, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     if max_batches is None:
         query.awaitTermination()
         return
-    while query.isActive and len(done) < max_batches:
+    while query.isActive and len(landed) < max_batches:
         query.awaitTermination(1)
     query.stop()
+
+
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    try:
+        return sorted(r[0] for r in spark.read.parquet(folder).select("batch_id").distinct().collect())
+    except Exception:
+        return []
+
+
+def ingest_landed(spark: SparkSession, landing: str, xsd_schemas: DataFrame, target_root: str,
+                  loaded_tariffs: DataFrame | None = None, max_batches: int | None = None) -> int:
+    """Ingest landed batches not yet marked done, in batch order; returns how many were ingested."""
+    progress = f"{target_root}/_ingested_batches"
+    done = set(_batch_ids(spark, progress))
+    pending = [b for b in _batch_ids(spark, landing) if b not in done]
+    if max_batches is not None:
+        pending = pending[:max_batches]
+    for batch_id in pending:
+        files = spark.read.parquet(f"{landing}/batch_id={batch_id}")
+        ingest_packages(Delivery(files, xsd_schemas), target_root, loaded_tariffs)
+        spark.createDataFrame([(batch_id,)], "ingested int").write.mode("overwrite").parquet(
+            f"{progress}/batch_id={batch_id}")
+    return len(pending)
+
+
+def ingest_stream(spark: SparkSession, source: str, xsd_schemas: DataFrame, target_root: str, checkpoint: str,
+                  loaded_tariffs: DataFrame | None = None, fmt: str = "parquet",
+                  max_files_per_trigger: int | None = None, max_batches: int | None = None) -> None:
+    """Land and ingest arriving package files; ``max_batches`` stops early (as an interruption would)."""
+    landing = f"{checkpoint}/landing"
+    land_stream(spark, source, landing, f"{checkpoint}/stream", fmt, max_files_per_trigger, max_batches)
+    ingest_landed(spark, landing, xsd_schemas, target_root, loaded_tariffs, max_batches)
