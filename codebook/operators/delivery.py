@@ -106,10 +106,6 @@ class Delivery:
     def specs(self) -> DataFrame:
         return schema_specs(self.xsd_schemas)
 
-    def pin_specs(self) -> None:
-        """Materialize the schema catalog once (it is read by every per-table job of a run)."""
-        self.specs = self.specs.checkpoint()
-
     def with_table_schema(self, members: DataFrame) -> DataFrame:
         """XML members joined to the schema their file name asks for (first four characters + '.xsd')."""
         specs = self.specs.select(

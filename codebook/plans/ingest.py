@@ -19,13 +19,14 @@ delivery order.  Running twice over the same input leaves every table as it was.
 from __future__ import annotations
 
 import datetime
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codebook.functions.periods import stamp_columns
+from codebook.session import remove_own_folder, stage
 from codebook.operators import audit, dbf_tables
 from codebook.operators.delivery import Delivery
 from codebook.operators.tariffs import LOAD_KEY, TARGET_COLUMNS, replace_by_load_key
@@ -128,17 +129,18 @@ def ingest_packages(delivery: Delivery, target_root: str, loaded_tariffs: DataFr
                     loaded_at: datetime.datetime | None = None) -> DataFrame:
     """Ingest every package; returns one row per converted (package, table) with the rows it holds."""
     loaded_at = loaded_at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    entries = delivery.entries.persist(StorageLevel.MEMORY_AND_DISK)
-    outcomes = audit.member_outcomes(delivery).persist(StorageLevel.MEMORY_AND_DISK)
+    work = f"{target_root}/_work/{uuid.uuid4().hex[:12]}"
+    # Expand archives once; every later step reads the staged members.
     try:
-        report = _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at)
+        delivery.entries = stage(delivery.entries, f"{work}/entries")
+        delivery.specs = stage(delivery.specs, f"{work}/specs")
+        outcomes = stage(audit.member_outcomes(delivery), f"{work}/outcomes")
+        return _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work)
     finally:
-        outcomes.unpersist()
-        entries.unpersist()
-    return report
+        remove_own_folder(delivery.files.sparkSession, work)
 
 
-def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
+def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work):
     spark = delivery.files.sparkSession
     names = delivery.names.select("path", "nsi_ot_per", "nsi_number", "modification_time", "package_name")
     converted = outcomes.filter(F.col("reason").isNull()).join(names, "path")
@@ -153,10 +155,9 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
         lambda: replace_partitions(rejects, f"{target_root}/rejects", ["package_id"]),
     ]
 
-    delivery.pin_specs()
     survivors = delivery.members.join(converted.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
     previous = read_partitioned(spark, f"{target_root}/sources", SOURCE_DDL)
-    winners = new_winners(converted, previous).checkpoint()
+    winners = stage(new_winners(converted, previous), f"{work}/winners")
     if previous is not None:
         keys = winners.select(*LOAD_KEY, "table").distinct()
         kept = previous.join(keys, [*LOAD_KEY, "table"], "left_anti").join(
@@ -164,66 +165,63 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at):
         sources = kept.select(*SOURCE_COLUMNS).unionByName(winners.select(*SOURCE_COLUMNS))
     else:
         sources = winners.select(*SOURCE_COLUMNS)
-    sources = sources.checkpoint()
+    sources = stage(sources, f"{work}/sources")
     winners = winners.select("path", "entry_index", "table", *LOAD_KEY)
     bundle_of = names.select("path", bundle_name(F.col("nsi_ot_per"), F.col("nsi_number")).alias("bundle"))
     # Small per-member metadata, pinned once: every per-table job below joins against it.
     meta = delivery.with_table_schema(survivors.drop("content")).select(
-        "path", "entry_index", "table", "ext", "schema").join(bundle_of, "path").checkpoint()
+        "path", "entry_index", "table", "ext", "schema").join(bundle_of, "path")
+    meta = stage(meta, f"{work}/meta")
 
     # XML: one parse of every converting survivor feeds the typed tables and the CSV files.
     xml = delivery.with_table_schema(survivors.filter(F.col("ext") == "xml"))
-    parsed = parse_xml(xml, mode="records", spread_first=False).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = stage(parse_xml(xml, mode="records", spread_first=False), f"{work}/parsed")
     dbf = survivors.filter(F.col("ext") == "dbf")
-    decoded = decode_dbf(dbf, mode="wide", spread_first=False).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        specs = schema_specs_of(xml).checkpoint()
-        leaf_types = {r["schema"]: [(leaf["column"], leaf["xsd_type"]) for leaf in r["leaves"]]
-                      for r in delivery.specs.select(F.col("file_name").alias("schema"), "leaves").collect()}
-        xml_winners = winners.join(meta.filter(F.col("ext") == "xml").select("path", "entry_index", "schema"),
-                                   ["path", "entry_index"])
-        for row in xml_winners.select("table", "schema").distinct().collect():
-            leaves = leaf_types.get(row["schema"], [])
-            records = parsed.filter((F.col("kind") == "record") & F.col("accepted")).join(
-                xml_winners.filter(F.col("table") == row["table"]), ["path", "entry_index", "schema"]).join(specs, "schema")
-            cols = [cast_value(F.element_at("values", i + 1), t).alias(c) for i, (c, t) in enumerate(leaves)]
-            writes.append(_table_write(records, cols, f"{target_root}/tables/{row['table']}"))
-
-        files = decoded.filter(F.col("kind") == "file").select("path", "entry_index", "fields")
-        dbf_winners = winners.join(meta.filter(F.col("ext") == "dbf").select("path", "entry_index"),
-                                   ["path", "entry_index"])
-        layouts = (files.join(dbf_winners, ["path", "entry_index"]).select("table", F.explode("fields").alias("f"))
-                   .select("table", F.upper("f.name").alias("name"), "f.type", "f.length", "f.decimals")
-                   .distinct().collect())
-        per_table: dict[str, dict[str, list]] = {}
-        for r in layouts:
-            per_table.setdefault(r["table"], {}).setdefault(r["name"], []).append((r["type"], r["length"], r["decimals"]))
-        for table, fields in sorted(per_table.items()):
-            records = decoded.filter(F.col("kind") == "record").drop("fields").join(
-                dbf_winners.filter(F.col("table") == table), ["path", "entry_index"]).join(
-                files, ["path", "entry_index"])
-            cols = [_typed_dbf_column(F.col("values"), F.col("fields"), name, dbf_spark_type(types)).alias(name.lower())
-                    for name, types in sorted(fields.items())]
-            writes.append(_table_write(records, cols, f"{target_root}/tables/{table}"))
-
-        # CSV per converted member, catalogs per converted DBF member, one bundle per package.
-        key = F.concat_ws("/", F.col("bundle"), F.lit("csv"), F.concat(F.col("table"), F.lit(".csv")))
-        meta = meta.select("path", "entry_index", "table", "bundle")
-        lines = xml_csv_lines(parsed, xml, F.lit(None)).unionByName(dbf_csv_lines(decoded, F.lit(None))) \
-            .drop("file_key").join(meta, ["path", "entry_index"]).withColumn("file_key", key)
-        writes.append(lambda: write_lines(lines, f"{target_root}/csv"))
-        catalogs = decoded.filter((F.col("kind") == "file") & F.col("fields").isNotNull()).join(meta, ["path", "entry_index"]) \
-            .select("path", "table", "bundle", field_catalog_json(F.col("fields")).alias("document"))
-        json_docs = catalogs.withColumn("file_key", F.concat_ws("/", "bundle", F.lit("json"),
-                                                                F.concat(F.col("table"), F.lit(".json"))))
-        writes.append(lambda: write_documents(json_docs, f"{target_root}/json"))
-        writes.append(lambda: _write_bundles(delivery, lines, catalogs, target_root))
-        if loaded_tariffs is not None:
-            writes.append(lambda: _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners))
-        run_concurrently(writes)
-    finally:
-        parsed.unpersist()
-        decoded.unpersist()
+    decoded = stage(decode_dbf(dbf, mode="wide", spread_first=False), f"{work}/decoded")
+    specs = stage(schema_specs_of(xml), f"{work}/xml_specs")
+    leaf_types = {r["schema"]: [(leaf["column"], leaf["xsd_type"]) for leaf in r["leaves"]]
+                  for r in delivery.specs.select(F.col("file_name").alias("schema"), "leaves").collect()}
+    xml_winners = winners.join(meta.filter(F.col("ext") == "xml").select("path", "entry_index", "schema"),
+                               ["path", "entry_index"])
+    for row in xml_winners.select("table", "schema").distinct().collect():
+        leaves = leaf_types.get(row["schema"], [])
+        records = parsed.filter((F.col("kind") == "record") & F.col("accepted")).join(
+            xml_winners.filter(F.col("table") == row["table"]), ["path", "entry_index", "schema"]).join(specs, "schema")
+        cols = [cast_value(F.element_at("values", i + 1), t).alias(c) for i, (c, t) in enumerate(leaves)]
+        writes.append(_table_write(records, cols, f"{target_root}/tables/{row['table']}"))
+
+    files = decoded.filter(F.col("kind") == "file").select("path", "entry_index", "fields")
+    dbf_winners = winners.join(meta.filter(F.col("ext") == "dbf").select("path", "entry_index"),
+                               ["path", "entry_index"])
+    layouts = (files.join(dbf_winners, ["path", "entry_index"]).select("table", F.explode("fields").alias("f"))
+               .select("table", F.upper("f.name").alias("name"), "f.type", "f.length", "f.decimals")
+               .distinct().collect())
+    per_table: dict[str, dict[str, list]] = {}
+    for r in layouts:
+        per_table.setdefault(r["table"], {}).setdefault(r["name"], []).append((r["type"], r["length"], r["decimals"]))
+    for table, fields in sorted(per_table.items()):
+        records = decoded.filter(F.col("kind") == "record").drop("fields").join(
+            dbf_winners.filter(F.col("table") == table), ["path", "entry_index"]).join(
+            files, ["path", "entry_index"])
+        cols = [_typed_dbf_column(F.col("values"), F.col("fields"), name, dbf_spark_type(types)).alias(name.lower())
+                for name, types in sorted(fields.items())]
+        writes.append(_table_write(records, cols, f"{target_root}/tables/{table}"))
+
+    # CSV per converted member, catalogs per converted DBF member, one bundle per package.
+    key = F.concat_ws("/", F.col("bundle"), F.lit("csv"), F.concat(F.col("table"), F.lit(".csv")))
+    meta = meta.select("path", "entry_index", "table", "bundle")
+    lines = xml_csv_lines(parsed, xml, F.lit(None)).unionByName(dbf_csv_lines(decoded, F.lit(None))) \
+        .drop("file_key").join(meta, ["path", "entry_index"]).withColumn("file_key", key)
+    writes.append(lambda: write_lines(lines, f"{target_root}/csv"))
+    catalogs = decoded.filter((F.col("kind") == "file") & F.col("fields").isNotNull()).join(meta, ["path", "entry_index"]) \
+        .select("path", "table", "bundle", field_catalog_json(F.col("fields")).alias("document"))
+    json_docs = catalogs.withColumn("file_key", F.concat_ws("/", "bundle", F.lit("json"),
+                                                            F.concat(F.col("table"), F.lit(".json"))))
+    writes.append(lambda: write_documents(json_docs, f"{target_root}/json"))
+    writes.append(lambda: _write_bundles(delivery, lines, catalogs, target_root))
+    if loaded_tariffs is not None:
+        writes.append(lambda: _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners))
+    run_concurrently(writes)
 
     # Record what now supplies each key last: a stop before this point re-runs the whole batch.
     replace_partitions(sources, f"{target_root}/sources")

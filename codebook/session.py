@@ -41,3 +41,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/codebook-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, path: str):
+    """Write an intermediate table to the shared folder once and read it back.
+
+    Later jobs then plan against a short Parquet scan instead of the whole
+    lineage, nothing is computed twice, and a lost executor does not lose it.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staging), through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
