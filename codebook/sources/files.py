@@ -29,7 +29,7 @@ def scan_packages(files: DataFrame) -> DataFrame:
         "path",
         file_name(F.col("path")).alias("package_name"),
         "modification_time",
-        F.coalesce(F.col("length"), F.length("content").cast("long")).alias("length"),
+        "length",
     )
 
 
