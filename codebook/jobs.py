@@ -478,8 +478,7 @@ def code_table_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     prev = snap.select((F.col("seq") + 1).alias("seq"), F.col("path").alias("prev_path_row"), "idpr",
                        F.col("r").alias("old"))
     both = cur.join(prev, ["seq", "idpr"], "full_outer")
-    last = order.agg(F.max("seq").alias("last"))
-    both = both.crossJoin(last).filter((F.col("seq") > 1) & (F.col("seq") <= F.col("last")))
+    # The inner joins with this and the previous snapshot keep only real pairs (no first, no past-last).
     paths = order.select("seq", F.col("path").alias("cur_path"))
     prev_paths = order.select((F.col("seq") + 1).alias("seq"), F.col("path").alias("prev_path"))
     both = both.join(paths, "seq").join(prev_paths, "seq")
@@ -561,7 +560,9 @@ def bundle_converted_packages(spark: SparkSession, tables_dir: str) -> DataFrame
     from codebook.plans.ingest import ingest_packages as run
     out = _work_dir(spark, "bundles")
     run(_delivery(spark, tables_dir), out)
-    return spark.read.parquet(f"{out}/bundle_entries")
+    from codebook.plans.ingest import BUNDLE_ENTRY_DDL
+    from codebook.sinks.tables import read_partitioned
+    return read_partitioned(spark, f"{out}/bundle_entries", BUNDLE_ENTRY_DDL).drop("package_id")
 
 
 # ---- streams ------------------------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codebook.functions.periods import period_sort_key, stamp_columns
@@ -30,19 +30,33 @@ def duplicate_deliveries(files: DataFrame) -> DataFrame:
 def late_packages(names: DataFrame) -> DataFrame:
     """Valid packages overtaken by an earlier-arriving package of a later period.
 
-    Per period: the number of valid packages of later periods that arrived
-    strictly earlier.  Computed with a sort over (period, time) aggregates
-    rather than pairs: per period the arrival times of all later periods are
-    counted with a range join on one row per (period, time).
+    overtaken_by(p) counts valid packages q with a later period and a strictly
+    earlier modification time.  Exact, without pairing packages: every q
+    becomes a counter for each earlier period that occurs (a bounded number),
+    and each package counts the counters of its own period that arrived
+    before it with prefix sums partitioned by (period, arrival day) - a day
+    total over earlier days plus a running count within the day.
     """
     valid = names.filter("valid").select("path", "nsi_ot_per", "nsi_number", "modification_time",
                                           period_sort_key(F.col("nsi_ot_per")).alias("pk"))
-    per_time = valid.groupBy("pk", "modification_time").agg(F.count(F.lit(1)).alias("n"))
-    later = per_time.select(F.col("pk").alias("lpk"), F.col("modification_time").alias("lt"), F.col("n").alias("ln"))
-    counted = valid.join(later, (later["lpk"] > valid["pk"]) & (later["lt"] < valid["modification_time"]), "left") \
-        .groupBy("path", "nsi_ot_per", "nsi_number", "modification_time").agg(
-            F.coalesce(F.sum("ln"), F.lit(0)).cast("long").alias("overtaken_by"))
-    return counted.filter(F.col("overtaken_by") > 0)
+    periods = valid.select("pk").distinct().withColumn("pi", F.dense_rank().over(Window.orderBy("pk")) - 1)
+    indexed = valid.join(periods, "pk")
+    micros = F.unix_micros("modification_time")
+    probes = indexed.select("path", F.col("pi").alias("x"), micros.alias("t"), F.lit(0).alias("c"))
+    counters = indexed.filter(F.col("pi") > 0).select(
+        F.lit(None).cast("string").alias("path"), F.explode(F.sequence(F.lit(0), F.col("pi") - 1)).alias("x"),
+        micros.alias("t"), F.lit(1).alias("c"))
+    events = probes.unionByName(counters).withColumn("day", F.floor(F.col("t") / F.lit(86400 * 1000000)))
+    per_day = events.groupBy("x", "day").agg(F.sum("c").alias("n"))
+    before_day = per_day.withColumn(
+        "earlier", F.coalesce(F.sum("n").over(Window.partitionBy("x").orderBy("day")
+                                              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    within = Window.partitionBy("x", "day").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    counted = events.withColumn("same_day", F.coalesce(F.sum("c").over(within), F.lit(0))).filter(F.col("c") == 0)
+    totals = counted.join(before_day.select("x", "day", "earlier"), ["x", "day"]).select(
+        "path", (F.col("earlier") + F.col("same_day")).cast("long").alias("overtaken_by"))
+    return valid.join(totals, "path").filter(F.col("overtaken_by") > 0).select(
+        "path", "nsi_ot_per", "nsi_number", "modification_time", "overtaken_by")
 
 
 def update_number_gaps(names: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from codebook.operators.delivery import Delivery
 from codebook.operators.tariffs import LOAD_KEY, TARGET_COLUMNS, replace_by_load_key
 from codebook.operators.xml_tables import XSD_SPARK_TYPES, cast_value, schema_specs_of
 from codebook.plans.convert import dbf_csv_lines, xml_csv_lines
-from codebook.sinks.bundles import bundle_name, pack_bundles
+from codebook.sinks.bundles import bundle_name, pack_bundles, shared_entries
 from codebook.sinks.files import field_catalog_json, write_documents, write_lines
 from codebook.sinks.tables import read_partitioned, replace_partitions
 from codebook.sources.dbf import decode_dbf
@@ -49,6 +49,7 @@ def key_winners(converted: DataFrame) -> DataFrame:
     return converted.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
+BUNDLE_ENTRY_DDL = "path string, bundle_name string, entry string, kind string, package_id string"
 REPORT_DDL = "path string, nsi_ot_per string, nsi_number string, table string, format string, rows_loaded long"
 
 SOURCE_COLUMNS = ["nsi_ot_per", "nsi_number", "table", "path", "entry_index", "modification_time"]
@@ -271,12 +272,15 @@ def _write_bundles(delivery: Delivery, lines: DataFrame, catalogs: DataFrame, ta
                                    F.lit("json").alias("kind"), F.lit(2).alias("ord"),
                                    F.encode("document", "UTF-8").alias("data"))
     xsd = delivery.xsd_schemas.select(F.concat(F.lit("xsd/"), F.col("file_name")).alias("entry"),
-                                      F.lit("xsd").alias("kind"), F.lit(3).alias("ord"),
-                                      F.encode("content", "UTF-8").alias("data"))
-    xsd_entries = packages.select("path").crossJoin(F.broadcast(xsd))
+                                      F.lit(3).alias("ord"), F.encode("content", "UTF-8").alias("data"))
+    shared = shared_entries(xsd)
     source = delivery.files.select("path", F.concat(F.lit("source/"), F.substring_index("path", "/", -1)).alias("entry"),
                                    F.lit("source").alias("kind"), F.lit(4).alias("ord"), F.col("content").alias("data"))
-    entries = csv_entries.unionByName(json_entries).unionByName(xsd_entries).unionByName(source) \
-        .join(packages, "path")
-    entries.select("path", "bundle_name", "entry", "kind").write.mode("overwrite").parquet(f"{target_root}/bundle_entries")
-    pack_bundles(entries).write.mode("overwrite").parquet(f"{target_root}/bundles")
+    entries = csv_entries.unionByName(json_entries).unionByName(source).join(packages, "path")
+    names = F.array(*[F.lit(e) for e, _, _ in shared]) if shared else F.array().cast("array<string>")
+    xsd_listed = packages.select("path", "bundle_name", F.explode(names).alias("entry"), F.lit("xsd").alias("kind"))
+    package_id = F.substring(F.sha2(F.col("path"), 256), 1, 16).alias("package_id")
+    listed = entries.select("path", "bundle_name", "entry", "kind").unionByName(xsd_listed)
+    replace_partitions(listed.withColumn("package_id", package_id), f"{target_root}/bundle_entries", ["package_id"])
+    replace_partitions(pack_bundles(entries, shared).withColumn("package_id", package_id),
+                       f"{target_root}/bundles", ["package_id"])

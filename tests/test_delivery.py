@@ -78,3 +78,32 @@ def test_survivors_manifest_and_rejects(spark):
                    if r.path == "/in/a/NSI01251.zip"}
     assert unconverted == {0: "superseded", 1: "root mismatch", 4: "bad member name", 5: "bad member name",
                            8: "no schema"}
+
+
+def test_late_packages_against_brute_force(spark):
+    import datetime
+    import random
+
+    from codebook.operators.packages import late_packages
+
+    rng = random.Random(7)
+    base = datetime.datetime(2025, 1, 1)
+    rows = []
+    for i in range(60):
+        period = f"{rng.randint(1, 4):02d}25"
+        # Made-up arrival times: a few days, with repeated instants to exercise ties.
+        t = base + datetime.timedelta(days=rng.randint(0, 3), hours=rng.choice([0, 0, 5, 13]))
+        rows.append((f"/in/{i}/NSI{period}{rng.randint(1, 3)}.zip", t))
+    names = parse_package_names(spark.createDataFrame(rows, "path string, modification_time timestamp"))
+    got = {r.path: r.overtaken_by for r in late_packages(names).collect()}
+
+    def key(p):
+        mmyy = p.split("NSI")[1][:4]
+        return mmyy[2:] + mmyy[:2]
+
+    want = {}
+    for p, t in rows:
+        n = sum(1 for q, u in rows if key(q) > key(p) and u < t)
+        if n:
+            want[p] = n
+    assert got == want and want
