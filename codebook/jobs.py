@@ -36,7 +36,9 @@ def _staged(spark, tables_dir) -> DataFrame:
 
 
 def _delivery(spark, tables_dir) -> Delivery:
-    return Delivery(_packages(spark, tables_dir), _table(spark, tables_dir, "xsd_schemas"))
+    """The delivered packages; expanded members and outcomes are staged once in a fresh shared folder."""
+    return Delivery(_packages(spark, tables_dir), _table(spark, tables_dir, "xsd_schemas"),
+                    work_dir=_work_dir(spark, "delivery"))
 
 
 # ---- packages and names -------------------------------------------------------------------------
@@ -103,7 +105,7 @@ def resolve_table_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fingerprint_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SHA-256 and stored time of every readable, non-directory archive entry."""
-    entries = Delivery(_packages(spark, tables_dir)).entries
+    entries = Delivery(_packages(spark, tables_dir), work_dir=_work_dir(spark, "delivery")).entries
     return (entries.filter(F.col("opened") & F.col("readable") & ~F.col("is_dir"))
             .select("path", "entry_index", "sha256", "modified"))
 

@@ -60,6 +60,11 @@ def build_manifest(delivery: Delivery) -> DataFrame:
 
 
 def member_outcomes(delivery: Delivery) -> DataFrame:
+    """Conversion outcome of every routed member of every valid package (see ``_member_outcomes``)."""
+    return delivery.staged("outcomes", lambda: _member_outcomes(delivery))
+
+
+def _member_outcomes(delivery: Delivery) -> DataFrame:
     """Conversion outcome of every routed member of every valid package that opens.
 
     Columns: path, entry_index, filename, ext, basename, table, readable,

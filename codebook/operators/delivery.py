@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codebook.functions.names import file_name, member_basename, member_ext, member_table, package_key, schema_file_for
+from codebook.session import stage
 from codebook.sources.archive import expand_archives
 from codebook.sources.files import spread
 from codebook.sources.xsd import schema_specs
@@ -58,11 +59,26 @@ def latest_member_per_table(members: DataFrame) -> DataFrame:
 
 
 class Delivery:
-    """All layers of one set of delivered package files and the schemas that read them."""
+    """All layers of one set of delivered package files and the schemas that read them.
 
-    def __init__(self, files: DataFrame, xsd_schemas: DataFrame | None = None):
+    With ``work_dir`` (a folder below the shared checkpoint folder), the
+    expanded members, the schema catalog and the member outcomes are written
+    there once as Parquet and every later step scans them; without it they
+    stay lazy and each plan recomputes what it uses.
+    """
+
+    def __init__(self, files: DataFrame, xsd_schemas: DataFrame | None = None, work_dir: str | None = None):
         self.files = files
         self.xsd_schemas = xsd_schemas
+        self.work_dir = work_dir
+        self.cache: dict[str, DataFrame] = {}
+
+    def staged(self, name: str, build) -> DataFrame:
+        """``build()`` written once below work_dir (when set) and read back; lazy otherwise."""
+        if name not in self.cache:
+            df = build()
+            self.cache[name] = stage(df, f"{self.work_dir}/{name}") if self.work_dir else df
+        return self.cache[name]
 
     @cached_property
     def names(self) -> DataFrame:
@@ -76,8 +92,7 @@ class Delivery:
         Carries the package columns; ``opened`` false marks a file that is not a readable ZIP.
         """
         packages = parse_package_names(self.files.select("path", "modification_time", "content"))
-        expanded = expand_archives(packages)
-        return spread(expanded, "path", "entry_index")
+        return self.staged("entries", lambda: spread(expand_archives(packages), "path", "entry_index"))
 
     @cached_property
     def routed(self) -> DataFrame:
@@ -104,7 +119,7 @@ class Delivery:
 
     @cached_property
     def specs(self) -> DataFrame:
-        return schema_specs(self.xsd_schemas)
+        return self.staged("specs", lambda: schema_specs(self.xsd_schemas))
 
     def with_table_schema(self, members: DataFrame) -> DataFrame:
         """XML members joined to the schema their file name asks for (first four characters + '.xsd')."""

@@ -132,11 +132,10 @@ def ingest_packages(delivery: Delivery, target_root: str, loaded_tariffs: DataFr
     loaded_at = loaded_at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     work = f"{target_root}/_work/{uuid.uuid4().hex[:12]}"
     # Expand archives once; every later step reads the staged members.
+    staged = Delivery(delivery.files, delivery.xsd_schemas, work_dir=f"{work}/delivery")
     try:
-        delivery.entries = stage(delivery.entries, f"{work}/entries")
-        delivery.specs = stage(delivery.specs, f"{work}/specs")
-        outcomes = stage(audit.member_outcomes(delivery), f"{work}/outcomes")
-        return _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work)
+        outcomes = audit.member_outcomes(staged)
+        return _ingest(staged, target_root, outcomes, loaded_tariffs, loaded_at, work)
     finally:
         remove_own_folder(delivery.files.sparkSession, work)
 
