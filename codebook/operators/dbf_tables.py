@@ -10,8 +10,8 @@ from codebook.functions.periods import period_label, period_sort_key
 from codebook.functions.text import clean_text as clean_expr
 from codebook.sources.dbf import code_page_name, decode_dbf
 
-# A plain decimal number: optional sign, digits, optional point and fraction.
-PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# A plain decimal number: optional sign, digits, then an optional point and fraction digits.
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 # Logical values a DBF L field may hold.
 LOGICAL_VALUES = ["T", "F", "Y", "N", "t", "f", "y", "n", "?"]
 

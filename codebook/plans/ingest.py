@@ -29,8 +29,8 @@ from codebook.functions.periods import stamp_columns
 from codebook.session import remove_own_folder, stage
 from codebook.operators import audit, dbf_tables
 from codebook.operators.delivery import Delivery
-from codebook.operators.tariffs import LOAD_KEY, TARGET_COLUMNS, replace_by_load_key
-from codebook.operators.xml_tables import XSD_SPARK_TYPES, cast_value, schema_specs_of
+from codebook.operators.tariffs import LOAD_KEY, TARGET_COLUMNS
+from codebook.operators.xml_tables import cast_value, schema_specs_of
 from codebook.plans.convert import dbf_csv_lines, xml_csv_lines
 from codebook.sinks.bundles import bundle_name, pack_bundles, shared_entries
 from codebook.sinks.files import field_catalog_json, write_documents, write_lines

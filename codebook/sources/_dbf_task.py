@@ -99,7 +99,7 @@ def iter_records(data, fields, header_len, record_len, count, codec, keep):
             if f["type"] == "M":
                 values.append(None)
                 continue
-            raw = raw.rstrip(b" \x00") if f["type"] == "C" else raw.strip(b" \x00")
+            raw = raw.rstrip(b" \x00") if f["type"] == "C" else raw.strip(b" ")
             values.append(raw.decode(codec, "replace") if raw else None)
         yield live, values
         live += 1
