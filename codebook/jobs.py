@@ -519,7 +519,7 @@ def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     from codebook.sinks.files import write_lines
     from pyspark import StorageLevel
     files = _staged_xml(spark, tables_dir).filter(F.col("schema").isNotNull())
-    from codebook.sources.xml import parse_xml
+    from codebook.sources.xml_members import parse_xml
     parsed = parse_xml(files, mode="records").persist(StorageLevel.MEMORY_AND_DISK)
     out = _work_dir(spark, "write-csv")
     try:

@@ -11,7 +11,7 @@ from codebook.operators.delivery import Delivery
 from codebook.session import ship_task_modules
 from codebook.sources import _audit_task
 from codebook.sources.dbf import decode_dbf
-from codebook.sources.xml import parse_xml
+from codebook.sources.xml_members import parse_xml
 
 MANIFEST_COLUMNS = ["path", "entry_index", "package_name", "nsi_ot_per", "nsi_number", "filename", "basename",
                     "ext", "sha256", "modified", "records_read"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codebook.functions.names import member_table, schema_file_for
-from codebook.sources.xml import parse_xml
+from codebook.sources.xml_members import parse_xml
 from codebook.sources.xsd import schema_specs
 
 # Spark type for each XSD type; anything else is read as a string.

@@ -36,7 +36,7 @@ from codebook.sinks.bundles import bundle_name, pack_bundles, shared_entries
 from codebook.sinks.files import field_catalog_json, write_documents, write_lines
 from codebook.sinks.tables import read_partitioned, replace_partitions
 from codebook.sources.dbf import decode_dbf
-from codebook.sources.xml import parse_xml
+from codebook.sources.xml_members import parse_xml
 
 # Fields of the tmu tariff table and the types the tariff target holds them as.
 TMU_COLUMNS = [("CODE_LPU", "string"), ("VID_MP", "int"), ("USL_OK", "int"), ("VOZR", "string"),

@@ -87,24 +87,38 @@ def _group(record, steps, leaves):
     return out
 
 
+def _stream(data):
+    """(event, element, parent) for start and end events; each element is detached from its parent
+    right after its end event has been handled, so memory stays bounded by the open path."""
+    stack = []
+    pending = None
+    for event, element in ET.iterparse(io.BytesIO(data), events=("start", "end")):
+        if pending is not None:
+            pending[1].remove(pending[0])
+            pending = None
+        if event == "start":
+            yield event, element, stack[-1] if stack else None
+            stack.append(element)
+        else:
+            stack.pop()
+            parent = stack[-1] if stack else None
+            yield event, element, parent
+            if parent is not None:
+                pending = (element, parent)
+
+
 def count_exact(data, record_tag):
     """Elements below the root named exactly record_tag (no namespace); the root's children when no tag."""
-    depth = 0
     count = 0
     root = None
-    for event, element in ET.iterparse(io.BytesIO(data), events=("start", "end")):
-        if event == "start":
-            if root is None:
-                root = element
-            elif record_tag is not None and element.tag == record_tag:
-                count += 1
-            depth += 1
-        else:
-            depth -= 1
-            if record_tag is None and depth == 1:
-                count += 1
-            if depth >= 1:
-                element.clear()
+    for event, element, parent in _stream(data):
+        if root is None:
+            root = element
+            continue
+        if record_tag is None:
+            count += event == "end" and parent is root
+        elif event == "start" and element.tag == record_tag:
+            count += 1
     return count
 
 
@@ -112,20 +126,15 @@ def inspect(data, record_tag):
     """(root_local, records ignoring case and namespace, root included); raises when not well-formed."""
     tag_lc = record_tag.lower() if record_tag else None
     root = None
-    depth = 0
     n = 0
-    for event, element in ET.iterparse(io.BytesIO(data), events=("start", "end")):
-        if event == "start":
-            depth += 1
-            if root is None:
-                root = element
-            if tag_lc is not None and _local(element.tag).lower() == tag_lc:
-                n += 1
-        else:
-            depth -= 1
-            if depth == 1:
-                root.remove(element)
-    return _local(root.tag), n
+    for event, element, parent in _stream(data):
+        if event != "start":
+            continue
+        if root is None:
+            root = _local(element.tag)
+        if tag_lc is not None and _local(element.tag).lower() == tag_lc:
+            n += 1
+    return root, n
 
 
 def records(data, record_tag, steps, group_specs):

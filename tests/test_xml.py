@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from codebook.operators import xml_tables
-from codebook.sources.xml import parse_xml
+from codebook.sources.xml_members import parse_xml
 from tests.builders import NAMESPACED_DOC, NO_RECORD_XSD, V016_DOC, V016_XSD, listing, schemas
 
 
