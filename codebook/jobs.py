@@ -250,7 +250,7 @@ def xml_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One string value per record and schema leaf of accepted staged XML files."""
-    return xml_tables.flatten_records(_staged_xml(spark, tables_dir))
+    return xml_tables.flatten_records(_staged_xml(spark, tables_dir)).drop("entry_index")
 
 
 def missing_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -599,3 +599,40 @@ def ingest_packages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from codebook.sinks.tables import read_partitioned
     report = read_partitioned(spark, f"{work}/target/ingest_report", REPORT_DDL + ", package_id string")
     return report.drop("package_id") if report is not None else spark.createDataFrame([], REPORT_DDL)
+
+
+# ---- further views of the delivered code tables -------------------------------------------------
+
+def code_table_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current snapshot of every code table as long rows: table, path, record_index, column, value.
+
+    XML tables give their flattened values; DBF tables their decoded field
+    values with text cleaned as in conversion.  Lets users look up current
+    codes without knowing each table's schema.
+    """
+    d = _delivery(spark, tables_dir)
+    current = audit.latest_snapshot_per_table(d).select("table", "path")
+    chosen = d.survivors.join(current, ["path", "table"]).select("path", "entry_index", "table")
+    members = d.members.join(chosen.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
+    xml = xml_tables.flatten_records(_member_xml(d, members))
+    dbf = dbf_tables.dbf_records(members.filter(F.col("ext") == "dbf"))
+    dbf = dbf.select("path", "entry_index", "record_index", F.col("field").alias("column"),
+                     F.when(F.col("type") == "C", dbf_tables.clean_expr(F.col("value"))).otherwise(F.col("value"))
+                     .alias("value"))
+    return xml.unionByName(dbf).join(chosen, ["path", "entry_index"]).select(
+        "table", "path", "record_index", "column", "value")
+
+
+def profile_code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per profile code of the current v002 snapshot: its name and how much of the tariff target uses it."""
+    codes = _current_v002(spark, tables_dir).select("record_index", _ascii_int(F.col("idpr")).alias("profil"),
+                                                     "prname")
+    names = codes.filter("profil is not null").groupBy("profil").agg(
+        F.min_by("prname", "record_index").alias("prname"))
+    usage = _target(spark, tables_dir).filter(F.col("profil").isNotNull()).groupBy("profil").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("code_lpu").alias("providers"),
+        F.count_distinct(F.struct("nsi_ot_per", "nsi_number")).alias("loads"))
+    zero = F.lit(0).cast("long")
+    return names.join(usage, "profil", "left").select(
+        "profil", "prname", F.coalesce("rows", zero).alias("rows"), F.coalesce("providers", zero).alias("providers"),
+        F.coalesce("loads", zero).alias("loads"))

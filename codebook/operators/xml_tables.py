@@ -86,8 +86,10 @@ def xml_records(xml_files: DataFrame) -> DataFrame:
 def flatten_records(xml_files: DataFrame) -> DataFrame:
     """One row per record of accepted files and schema column: the first-match value, stripped, '' when missing."""
     records = parsed_records(xml_files).filter("accepted")
-    return records.select("path", "record_index", F.posexplode(F.arrays_zip("columns", "values")).alias("pos", "cv")) \
-        .select("path", "record_index", F.col("cv.columns").alias("column"), F.col("cv.values").alias("value"))
+    exploded = records.select("path", "entry_index", "record_index",
+                              F.posexplode(F.arrays_zip("columns", "values")).alias("pos", "cv"))
+    return exploded.select("path", "entry_index", "record_index", F.col("cv.columns").alias("column"),
+                           F.col("cv.values").alias("value"))
 
 
 def wide_records(xml_files: DataFrame, schema: str, names: list[str]) -> DataFrame:
