@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codebook.functions.names import DBF_MEMBER_PATTERN
@@ -88,10 +88,17 @@ def replacement_character_report(files: DataFrame) -> DataFrame:
 
 def duplicate_records_within_member(files: DataFrame) -> DataFrame:
     """Live records equal in every field (nulls equal) to an earlier record of the same file."""
-    wide = decode_dbf(files, mode="wide").filter(F.col("kind") == "record")
-    w = Window.partitionBy("path", "entry_index", "values")
-    first = wide.withColumn("first_index", F.min("record_index").over(w))
-    return first.filter(F.col("record_index") > F.col("first_index")).select("path", "record_index", "first_index")
+    wide = decode_dbf(files, mode="wide").filter(F.col("kind") == "record").select(
+        "path", "entry_index", "record_index", "values")
+    # A partial aggregation collapses even a file of identical records before the shuffle; the join
+    # back is an equi-join that AQE can split when one record value is hot.
+    key = ["path", "entry_index", "values"]
+    first = wide.groupBy(*key).agg(F.min("record_index").alias("first_index"), F.count(F.lit(1)).alias("n")) \
+        .filter(F.col("n") > 1).select(*[F.col(k).alias(f"k_{k}") for k in key], "first_index")
+    # Staged files have no entry index (null), so keys compare null-safely.
+    on = [wide[k].eqNullSafe(first[f"k_{k}"]) for k in key]
+    return wide.join(first, on).filter(F.col("record_index") > F.col("first_index")).select(
+        "path", "record_index", "first_index")
 
 
 def typed_dbf_value(value: Column, meta: Column, target: str) -> tuple[Column, Column]:

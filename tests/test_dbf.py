@@ -95,3 +95,26 @@ def test_duplicate_records(spark):
     files = staged(spark, [("/s/DRG0425.dbf", dbf(FIELDS, RECORDS, deleted={1}))])
     rows = [(r.record_index, r.first_index) for r in dbf_tables.duplicate_records_within_member(files).collect()]
     assert rows == [(2, 0)]
+
+
+def test_converted_csv_and_catalog_round_trip(spark):
+    import csv
+    import glob
+    import io
+    import json
+    import tempfile
+
+    from codebook.plans.convert import convert_staged_dbf
+
+    files = staged(spark, [("/s/DRG0425.dbf", dbf(FIELDS, RECORDS, deleted={1})), ("/s/U0425.dbf", b"x")])
+    out = tempfile.mkdtemp(prefix="codebook-convert-")
+    report = {r.path: (r.table, r.status, r.rows, r.fields) for r in convert_staged_dbf(files, out).collect()}
+    assert report == {"/s/DRG0425.dbf": ("drg", "converted", 3, 5), "/s/U0425.dbf": (None, "bad member name", None, None)}
+    [written] = glob.glob(f"{out}/csv/*/*.txt")
+    rows = list(csv.reader(io.StringIO(open(written, encoding="utf-8").read(), newline="")))
+    assert rows[0] == ["NAME", "NUM", "DAY", "FLAG", "MEMO"]
+    assert rows[1:] == [["Ab�c", "12.50", "20240131", "T", ""], ["a b c", "******", "20240230", "x", ""],
+                        ["Ab�c", "12.50", "20240131", "T", ""]]
+    [catalog] = glob.glob(f"{out}/json/*/*.txt")
+    columns = json.loads(open(catalog, encoding="utf-8").read())["columns"]
+    assert [(c["name"], c["type"], c["length"], c["decimal"]) for c in columns] == list(FIELDS)
