@@ -72,3 +72,23 @@ def test_truncated_wrong_root_and_bad_schema(spark):
 def test_no_schema_files_are_not_checked(spark):
     xml = staged(spark, [("/s/q0150101.xml", b"<packet/>")])
     assert xml_tables.check_xml_root(xml).count() == 0
+
+
+def test_converted_csv_quotes_every_field(spark):
+    import csv
+    import glob
+    import io
+    import tempfile
+
+    from codebook.plans.convert import convert_staged_xml
+
+    xml = staged(spark, [("/s/v0160125.xml", V016_DOC.replace(b"Alpha", b'Al"pha, x')),
+                         ("/s/q0150125.xml", b"<packet/>")])
+    out = tempfile.mkdtemp(prefix="codebook-xml-")
+    report = {r.path: (r.table, r.status, r.rows) for r in convert_staged_xml(xml, out).collect()}
+    assert report == {"/s/v0160125.xml": ("v016", "converted", 2), "/s/q0150125.xml": ("q015", "no schema", None)}
+    [written] = glob.glob(f"{out}/csv/*/*.txt")
+    text = open(written, encoding="utf-8").read()
+    assert text.splitlines()[0] == '"iddt","dtname","datebeg","dateend","dtrule-rule"'
+    rows = list(csv.reader(io.StringIO(text, newline="")))
+    assert rows[1] == ["007", 'Al"pha, x', "01.01.2025", "", "a"] and rows[2] == ["8", "Beta", "01.02.2025", "", ""]
