@@ -17,6 +17,14 @@ MANIFEST_COLUMNS = ["path", "entry_index", "package_name", "nsi_ot_per", "nsi_nu
                     "ext", "sha256", "modified", "records_read"]
 
 
+def _member_checks(members: DataFrame) -> DataFrame:
+    """Adds ``check`` (first failing check, null when it converts) and ``records`` to surviving members."""
+    ship_task_modules()
+    carried = [f for f in members.schema.fields if f.name not in _audit_task.CHECK_SPEC]
+    schema = T.StructType(carried + [T.StructField("check", T.StringType()), T.StructField("records", T.LongType())])
+    return members.mapInArrow(_audit_task.check_batches, schema).drop("ext")
+
+
 def _audit_counts(members: DataFrame) -> DataFrame:
     """Adds ``records_read`` (the audit count) to members that carry ext, has_schema, record_tag and content."""
     ship_task_modules()
@@ -76,15 +84,9 @@ def _member_outcomes(delivery: Delivery) -> DataFrame:
     case and namespace, DBF live records.
     """
     members = delivery.members.filter("valid")
-    survivors = members.filter("survivor")
-    xml = delivery.with_table_schema(survivors.filter(F.col("ext") == "xml"))
-    xml_status = parse_xml(xml, mode="status", spread_first=False).select(
-        "path", "entry_index", F.col("status").alias("check"), F.col("n_records").alias("records"))
-    dbf_status = decode_dbf(survivors.filter(F.col("ext") == "dbf"), mode="header", spread_first=False).select(
-        "path", "entry_index",
-        F.when(F.col("fields").isNull(), F.lit("parse error")).alias("check"),
-        F.col("live_count").alias("records"))
-    checks = xml_status.unionByName(dbf_status)
+    survivors = delivery.with_table_schema(members.filter("survivor")).select(
+        "path", "entry_index", "ext", "content", "schema", "root", "record_tag", "steps")
+    checks = _member_checks(survivors)
     meta = members.select("path", "entry_index", "filename", "ext", "basename", "table", "readable", "survivor")
     joined = meta.join(checks, ["path", "entry_index"], "left")
     reason = (F.when(~F.col("readable"), F.lit("bad member"))

@@ -39,3 +39,43 @@ def count_batches(batches):
         counts = [_count(exts[i], data[i].as_py() or b"", has[i], tags[i]) for i in range(batch.num_rows)]
         arrays = [batch.column(n) for n in keep] + [pa.array(counts, pa.int64())]
         yield pa.RecordBatch.from_arrays(arrays, names=keep + ["records_read"])
+
+
+CHECK_SPEC = ("content", "schema", "root", "record_tag", "steps")
+
+
+def _check(ext, data, schema, root, tag, steps):
+    """(check, records) of one member: the first failing check (None when it converts) and its records."""
+    if ext == "dbf":
+        header = _dbf_task.read_header(data)
+        if header is None:
+            return "parse error", None
+        _, header_len, record_len, _, _ = header
+        return None, _dbf_task.live_count(data, header_len, record_len)
+    if schema is None:
+        return "no schema", None
+    if tag is None or not steps:
+        return "bad schema", None
+    try:
+        root_local, n = _xml_task.inspect(data, tag)
+    except Exception:
+        return "parse error", None
+    if root_local.lower() != (root or "").lower():
+        return "root mismatch", None
+    return None, n
+
+
+def check_batches(batches):
+    """Conversion checks of XML and DBF members in one pass; other input columns are carried through."""
+    for batch in batches:
+        keep = [n for n in batch.schema.names if n not in CHECK_SPEC]
+        cols = {n: batch.column(n).to_pylist() for n in ("ext", "schema", "root", "record_tag", "steps")}
+        data = batch.column("content")
+        checks, records = [], []
+        for i in range(batch.num_rows):
+            c, r = _check(cols["ext"][i], data[i].as_py() or b"", cols["schema"][i], cols["root"][i],
+                          cols["record_tag"][i], cols["steps"][i])
+            checks.append(c)
+            records.append(r)
+        arrays = [batch.column(n) for n in keep] + [pa.array(checks, pa.string()), pa.array(records, pa.int64())]
+        yield pa.RecordBatch.from_arrays(arrays, names=keep + ["check", "records"])
