@@ -91,25 +91,23 @@ def tmu_batch(delivery: Delivery, loaded_at=None, winners: DataFrame | None = No
                         *LOAD_KEY, stamp_time.cast("timestamp").alias("loaded_at"))
 
 
-def dbf_spark_type(types: list[tuple[str, int, int]]) -> str:
-    """Spark type of a DBF field over all layouts seen: (type, length, decimals) by the compact profile."""
+def dbf_spark_type(types: list[tuple[str, int, int]], profile: str = "compact") -> str:
+    """Spark type of a DBF field over all layouts seen, by a typing profile; text when layouts disagree."""
+    typed = {dbf_tables.profile_type(profile, t, n, d) for t, n, d in types}
+    if len(typed) == 1 and None not in typed:
+        return typed.pop()
     kinds = {t for t, _, _ in types}
-    if kinds <= {"N"}:
+    if kinds == {"N"} and all(x and (x.startswith("decimal") or x in ("int", "bigint")) for x in typed):
         scale = max(d for _, _, d in types)
         precision = max(n for _, n, _ in types)
-        if scale == 0:
+        if scale == 0 and profile == "compact":
             return "int" if precision <= 9 else "bigint"
         return f"decimal({min(max(precision, scale + 1), 38)},{scale})"
-    if kinds == {"F"}:
-        return "double"
-    if kinds == {"D"}:
-        return "date"
-    if kinds == {"L"}:
-        return "boolean"
     return "string"
 
 
 def _typed_dbf_column(values, fields, name: str, spark_type: str):
+    """One field of wide DBF records typed to ``spark_type`` (values that do not fit become null)."""
     idx = F.array_position(F.transform(fields, lambda f: F.upper(f["name"])), name).cast("int")
     value = F.when(idx > 0, F.element_at(values, idx))
     meta = F.when(idx > 0, F.element_at(fields, idx))
@@ -127,20 +125,23 @@ def _typed_dbf_column(values, fields, name: str, spark_type: str):
 
 
 def ingest_packages(delivery: Delivery, target_root: str, loaded_tariffs: DataFrame | None = None,
-                    loaded_at: datetime.datetime | None = None) -> DataFrame:
-    """Ingest every package; returns one row per converted (package, table) with the rows it holds."""
+                    loaded_at: datetime.datetime | None = None, profile: str = "compact") -> DataFrame:
+    """Ingest every package; returns one row per converted (package, table) with the rows it holds.
+
+    ``profile`` types DBF fields ('strict', 'register' or 'compact', see ``dbf_tables.profile_type``).
+    """
     loaded_at = loaded_at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     work = f"{target_root}/_work/{uuid.uuid4().hex[:12]}"
     # Expand archives once; every later step reads the staged members.
     staged = Delivery(delivery.files, delivery.xsd_schemas, work_dir=f"{work}/delivery")
     try:
         outcomes = audit.member_outcomes(staged)
-        return _ingest(staged, target_root, outcomes, loaded_tariffs, loaded_at, work)
+        return _ingest(staged, target_root, outcomes, loaded_tariffs, loaded_at, work, profile)
     finally:
         remove_own_folder(delivery.files.sparkSession, work)
 
 
-def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work):
+def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work, profile):
     spark = delivery.files.sparkSession
     names = delivery.names.select("path", "nsi_ot_per", "nsi_number", "modification_time", "package_name")
     converted = outcomes.filter(F.col("reason").isNull()).join(names, "path")
@@ -203,7 +204,8 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work):
         records = decoded.filter(F.col("kind") == "record").drop("fields").join(
             dbf_winners.filter(F.col("table") == table), ["path", "entry_index"]).join(
             files, ["path", "entry_index"])
-        cols = [_typed_dbf_column(F.col("values"), F.col("fields"), name, dbf_spark_type(types)).alias(name.lower())
+        cols = [_typed_dbf_column(F.col("values"), F.col("fields"), name, dbf_spark_type(types, profile))
+                .alias(name.lower())
                 for name, types in sorted(fields.items())]
         writes.append(_table_write(records, cols, f"{target_root}/tables/{table}"))
 

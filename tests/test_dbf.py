@@ -118,3 +118,19 @@ def test_converted_csv_and_catalog_round_trip(spark):
     [catalog] = glob.glob(f"{out}/json/*/*.txt")
     columns = json.loads(open(catalog, encoding="utf-8").read())["columns"]
     assert [(c["name"], c["type"], c["length"], c["decimal"]) for c in columns] == list(FIELDS)
+
+
+def test_typing_profiles():
+    from codebook.plans.ingest import dbf_spark_type
+
+    assert dbf_tables.profile_type("compact", "N", 4, 0) == "int"
+    assert dbf_tables.profile_type("compact", "N", 12, 0) == "bigint"
+    assert dbf_tables.profile_type("strict", "N", 4, 0) == "decimal(4,0)"
+    assert dbf_tables.profile_type("register", "N", 12, 8) == "decimal(12,8)"
+    assert dbf_tables.profile_type("register", "L", 1, 0) == "boolean"
+    assert dbf_tables.profile_type("strict", "L", 1, 0) == "string"
+    assert dbf_tables.profile_type("register", "F", 10, 2) == "double"
+    assert dbf_tables.profile_type("strict", "F", 10, 2) is None
+    assert dbf_tables.profile_type("register", "M", 10, 0) == "string"
+    assert dbf_spark_type([("N", 10, 2), ("N", 12, 2)]) == "decimal(12,2)"
+    assert dbf_spark_type([("N", 4, 0), ("C", 4, 0)]) == "string"
