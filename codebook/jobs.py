@@ -35,10 +35,13 @@ def _staged(spark, tables_dir) -> DataFrame:
     return read_files(spark, f"{tables_dir.rstrip('/')}/staged_files.parquet")
 
 
-def _delivery(spark, tables_dir) -> Delivery:
-    """The delivered packages; expanded members and outcomes are staged once in a fresh shared folder."""
+def _delivery(spark, tables_dir, keep_content: bool = True) -> Delivery:
+    """The delivered packages; expanded members and outcomes are staged once in a fresh shared folder.
+
+    Jobs that only look at member metadata pass ``keep_content=False``.
+    """
     return Delivery(_packages(spark, tables_dir), _table(spark, tables_dir, "xsd_schemas"),
-                    work_dir=_work_dir(spark, "delivery"))
+                    work_dir=_work_dir(spark, "delivery"), keep_content=keep_content)
 
 
 # ---- packages and names -------------------------------------------------------------------------
@@ -95,24 +98,24 @@ def explode_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """XML and DBF members with file name, extension and base name."""
-    return _delivery(spark, tables_dir).routed.select("path", "entry_index", "filename", "ext", "basename")
+    return _delivery(spark, tables_dir, keep_content=False).routed.select("path", "entry_index", "filename", "ext", "basename")
 
 
 def resolve_table_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed members with the table they convert to (null when the name does not qualify)."""
-    return _delivery(spark, tables_dir).routed.select("path", "entry_index", "filename", "table")
+    return _delivery(spark, tables_dir, keep_content=False).routed.select("path", "entry_index", "filename", "table")
 
 
 def fingerprint_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SHA-256 and stored time of every readable, non-directory archive entry."""
-    entries = Delivery(_packages(spark, tables_dir), work_dir=_work_dir(spark, "delivery")).entries
+    entries = Delivery(_packages(spark, tables_dir), work_dir=_work_dir(spark, "delivery"), keep_content=False).entries
     return (entries.filter(F.col("opened") & F.col("readable") & ~F.col("is_dir"))
             .select("path", "entry_index", "sha256", "modified"))
 
 
 def latest_member_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The member that supplies each table of each valid package."""
-    return _delivery(spark, tables_dir).survivors
+    return _delivery(spark, tables_dir, keep_content=False).survivors
 
 
 def member_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +143,7 @@ def member_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def member_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member sizes per table and format across valid packages."""
-    members = _delivery(spark, tables_dir).routed.filter(F.col("valid") & F.col("readable") & F.col("table").isNotNull())
+    members = _delivery(spark, tables_dir, keep_content=False).routed.filter(F.col("valid") & F.col("readable") & F.col("table").isNotNull())
     return members.groupBy("table", "ext").agg(
         F.count(F.lit(1)).alias("members"), F.sum("size").alias("total_bytes"), F.min("size").alias("min_bytes"),
         F.max("size").alias("max_bytes"), (F.sum("size") / F.count(F.lit(1))).cast("double").alias("avg_bytes"))
@@ -148,7 +151,7 @@ def member_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def member_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table and delivery: whether the surviving member's bytes changed since the previous delivery."""
-    d = _delivery(spark, tables_dir)
+    d = _delivery(spark, tables_dir, keep_content=False)
     members = d.members.filter("survivor").select("path", "table", "nsi_ot_per", "nsi_number", "modification_time",
                                                   "sha256")
     from pyspark.sql import Window
@@ -182,7 +185,7 @@ def records_per_table_per_period(spark: SparkSession, tables_dir: str) -> DataFr
 
 def attach_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convertible XML members with the schema their name asks for (null when absent)."""
-    d = _delivery(spark, tables_dir)
+    d = _delivery(spark, tables_dir, keep_content=False)
     xml = d.routed.filter((F.col("ext") == "xml") & F.col("table").isNotNull()).drop("content")
     return d.with_table_schema(xml).select("path", "entry_index", "table", "schema")
 

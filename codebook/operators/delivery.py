@@ -61,16 +61,20 @@ def latest_member_per_table(members: DataFrame) -> DataFrame:
 class Delivery:
     """All layers of one set of delivered package files and the schemas that read them.
 
-    With ``work_dir`` (a folder below the shared checkpoint folder), the
+    ``keep_content=False`` keeps only member metadata (names, sizes, times,
+    checksums) for jobs that never read member bytes.  With ``work_dir`` (a
+    folder below the shared checkpoint folder), the
     expanded members, the schema catalog and the member outcomes are written
     there once as Parquet and every later step scans them; without it they
     stay lazy and each plan recomputes what it uses.
     """
 
-    def __init__(self, files: DataFrame, xsd_schemas: DataFrame | None = None, work_dir: str | None = None):
+    def __init__(self, files: DataFrame, xsd_schemas: DataFrame | None = None, work_dir: str | None = None,
+                 keep_content: bool = True):
         self.files = files
         self.xsd_schemas = xsd_schemas
         self.work_dir = work_dir
+        self.keep_content = keep_content
         self.cache: dict[str, DataFrame] = {}
 
     def staged(self, name: str, build) -> DataFrame:
@@ -92,7 +96,8 @@ class Delivery:
         Carries the package columns; ``opened`` false marks a file that is not a readable ZIP.
         """
         packages = parse_package_names(self.files.select("path", "modification_time", "content"))
-        return self.staged("entries", lambda: spread(expand_archives(packages), "path", "entry_index"))
+        exts = ("xml", "dbf") if self.keep_content else ()
+        return self.staged("entries", lambda: spread(expand_archives(packages, content_exts=exts), "path", "entry_index"))
 
     @cached_property
     def routed(self) -> DataFrame:
