@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from codebook.functions.names import file_name
 
 LISTING_COLUMNS = ["path", "modification_time", "length", "content"]
+# Schema of Spark's binaryFile source (a streaming read must name it).
+BINARY_FILE_DDL = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
@@ -19,8 +21,8 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     """
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(location).select(*LISTING_COLUMNS)
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-            .select(*LISTING_COLUMNS))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    return files.withColumnRenamed("modificationTime", "modification_time").select(*LISTING_COLUMNS)
 
 
 def scan_packages(files: DataFrame) -> DataFrame:

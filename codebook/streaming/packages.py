@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codebook.operators.delivery import Delivery
 from codebook.plans.ingest import ingest_packages
+from codebook.sources.files import BINARY_FILE_DDL
 from codebook.streaming.notices import stream_location
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length long, content binary"
@@ -33,7 +34,9 @@ def read_package_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "binaryFile":
-        return reader.format("binaryFile").load(source).select("path", "modification_time", "length", "content")
+        files = reader.format("binaryFile").schema(BINARY_FILE_DDL).option("recursiveFileLookup", "true").load(source)
+        return files.withColumnRenamed("modificationTime", "modification_time").select(
+            "path", "modification_time", "length", "content")
     reader, location = stream_location(reader.schema(LISTING_SCHEMA), source)
     return reader.parquet(location)
 

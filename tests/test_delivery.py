@@ -107,3 +107,23 @@ def test_late_packages_against_brute_force(spark):
         if n:
             want[p] = n
     assert got == want and want
+
+
+def test_read_files_from_a_folder(spark):
+    import os
+    import tempfile
+
+    from codebook.sources.files import read_files
+
+    folder = tempfile.mkdtemp(prefix="codebook-files-")
+    os.makedirs(os.path.join(folder, "sub"))
+    package = zip_bytes([("V0160125.xml", V016_DOC)])
+    for name in ("NSI01251.zip", os.path.join("sub", "NSI02251.zip")):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(package)
+    files = read_files(spark, folder)
+    assert files.columns == ["path", "modification_time", "length", "content"]
+    xsd = schemas(spark, [("v016.xsd", V016_XSD)])
+    manifest = audit.build_manifest(Delivery(files, xsd)).collect()
+    assert sorted((r.package_name, r.nsi_ot_per, r.records_read) for r in manifest) == [
+        ("NSI01251.zip", "0125", 1), ("NSI02251.zip", "0225", 1)]

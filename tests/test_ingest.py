@@ -62,3 +62,29 @@ def test_rerun_and_order(spark):
     run(spark, other, "b")
     run(spark, other, "a")
     assert snapshot(spark, other) == once
+
+
+def test_stream_over_package_files(spark):
+    import os
+
+    from codebook.plans.ingest import REPORT_DDL
+    from codebook.streaming.packages import ingest_stream
+
+    incoming = tempfile.mkdtemp(prefix="codebook-incoming-")
+    for row in files(spark, "ab").collect():
+        folder = os.path.join(incoming, row.path.split("/")[2])
+        os.makedirs(folder)
+        with open(os.path.join(folder, row.path.rsplit("/", 1)[1]), "wb") as fh:
+            fh.write(bytes(row.content))
+    root = tempfile.mkdtemp(prefix="codebook-stream-")
+    xsd = schemas(spark, [("v016.xsd", V016_XSD)])
+    ingest_stream(spark, incoming, xsd, f"{root}/target", f"{root}/checkpoint", target(spark), fmt="binaryFile",
+                  max_files_per_trigger=1)
+    report = read_partitioned(spark, f"{root}/target/ingest_report", REPORT_DDL + ", package_id string")
+    assert sorted((r.path.rsplit("/", 2)[-2], r.table, r.rows_loaded) for r in report.collect()) == [
+        ("a", "tmu", 2), ("a", "v016", 2), ("b", "tmu", 1)]
+    tariffs = read_partitioned(spark, f"{root}/target/tariffs", TARGET_DDL).collect()
+    assert sorted((t.code_lpu, str(t.tarif)) for t in tariffs if t.nsi_ot_per == "0125") == [("500100", "11.00")]
+    # A restart over the same files processes nothing again.
+    ingest_stream(spark, incoming, xsd, f"{root}/target", f"{root}/checkpoint", target(spark), fmt="binaryFile")
+    assert len(read_partitioned(spark, f"{root}/target/tariffs", TARGET_DDL).collect()) == len(tariffs)
