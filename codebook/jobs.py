@@ -639,3 +639,24 @@ def profile_code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.join(usage, "profil", "left").select(
         "profil", "prname", F.coalesce("rows", zero).alias("rows"), F.coalesce("providers", zero).alias("providers"),
         F.coalesce("loads", zero).alias("loads"))
+
+
+def member_history_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every readable member of every code table across valid packages, in delivery order.
+
+    One row per member with a table (survivor or not): table, path, entry_index,
+    nsi_ot_per, nsi_number, sha256, records_read (audit count), survivor and
+    delivery (1-based rank of its package among the table's deliveries by
+    period, update number, file time and path).  Shows redeliveries and
+    superseded duplicates next to the members that were loaded.
+    """
+    from pyspark.sql import Window
+    d = _delivery(spark, tables_dir)
+    manifest = audit.build_manifest(d).select("path", "entry_index", "nsi_ot_per", "nsi_number", "sha256",
+                                             "records_read")
+    members = d.members.filter(F.col("valid") & F.col("readable") & F.col("table").isNotNull()).select(
+        "path", "entry_index", "table", "survivor", "modification_time")
+    joined = members.join(manifest, ["path", "entry_index"])
+    w = Window.partitionBy("table").orderBy(*audit.delivery_order(joined))
+    return joined.withColumn("delivery", F.dense_rank().over(w)).select(
+        "table", "path", "entry_index", "nsi_ot_per", "nsi_number", "sha256", "records_read", "survivor", "delivery")
