@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codebook.llm.flat_text import ASCII_LOWER, SpanHasher, grams, mix, runs, slices, winnow
-from codebook.llm.tables import staged, text_key
+from codebook.llm.tables import in_bitmap, map_batches, slot_bitmap, staged, text_key
 
 #: Bytes that belong to words after lower-casing: digits, a-z and everything beyond ASCII.
 WORD = np.zeros(256, bool)
@@ -65,21 +65,10 @@ def benchmark_prints(benchmark: DataFrame, span: int) -> DataFrame:
                     ["item_id", "print", "size", "item_context"])
 
     rows = benchmark.select("item_id", "text")
-    return rows.mapInArrow(cut, f"item_id {rows.schema['item_id'].dataType.simpleString()}, print long, size long, "
+    return rows.transform(map_batches, cut, f"item_id {rows.schema['item_id'].dataType.simpleString()}, print long, size long, "
                                 "item_context binary").distinct()
 
 
-def _bitmap(prints: DataFrame) -> np.ndarray:
-    """Which of 2**BITMAP_BITS slots the fingerprints fall into; at most that many bits reach the driver."""
-    slot = F.expr(f"print & {(1 << BITMAP_BITS) - 1}")
-    rows = (prints.groupBy((slot / 64).cast("long").alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast((print & {(1 << BITMAP_BITS) - 1}) % 64 as int))"))).collect())
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    for word, bits in rows:
-        bitmap[word] = bits
-    return np.unpackbits(bitmap.astype("<i8").view(np.uint8), bitorder="little").astype(bool)
-
-
 def shared_spans(documents: DataFrame, benchmark: DataFrame, span: int = 10) -> tuple[DataFrame, DataFrame]:
     """All spans of at least ``span`` words that a document shares with a benchmark item.
 
@@ -90,13 +79,13 @@ def shared_spans(documents: DataFrame, benchmark: DataFrame, span: int = 10) ->
     """
     prints = staged(benchmark_prints(benchmark, span), "benchmark-prints")
     short = sorted(-size for (size,) in prints.where("size < 0").select("size").distinct().collect())
-    shared = documents.sparkSession.sparkContext.broadcast(_bitmap(prints))
+    shared = documents.sparkSession.sparkContext.broadcast(slot_bitmap(prints.select("print"), BITMAP_BITS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in slices(batch.column("text")):
                 words, owner, at, size, found, context = _marks(data, offsets, span, short, 1)
-                keep = np.flatnonzero(shared.value[found & np.uint64((1 << BITMAP_BITS) - 1)])
+                keep = np.flatnonzero(in_bitmap(shared.value, found))
                 keep = keep[np.argsort(owner[keep], kind="stable")]
                 marks = pa.StructArray.from_arrays(
                     [pa.array(found[keep].view(np.int64)), pa.array(size[keep]), pa.array(at[keep] - words.first[owner[keep]]),
@@ -124,11 +113,12 @@ def shared_spans(documents: DataFrame, benchmark: DataFrame, span: int = 10) ->
 
     rows = documents.select("doc_id", text_key().alias("text_key"), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    marked = staged(rows.mapInArrow(cut, f"doc_id {kind}, text_key long, n_words long, "
+    marked = staged(rows.transform(map_batches, cut, f"doc_id {kind}, text_key long, n_words long, "
                                          "marks array<struct<print:long,size:long,at:long,context:binary>>"), "document-prints")
     hits = marked.select("doc_id", "text_key", F.inline("marks")).join(prints, ["print", "size"])
     item = prints.schema["item_id"].dataType.simpleString()
-    spans = hits.select("doc_id", "text_key", "item_id", "size", "at", "context", "item_context").mapInArrow(
+    spans = hits.select("doc_id", "text_key", "item_id", "size", "at", "context", "item_context").transform(
+        map_batches,
         extend, f"doc_id {kind}, text_key long, item_id {item}, start long, end long")
     return marked.select("doc_id", "text_key", "n_words"), spans
 

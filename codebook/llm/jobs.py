@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codebook.llm import decontamination, line_dedup, packing, quality, simhash
+from codebook.llm import (decontamination, language, line_dedup, packing, quality, simhash, substring_dedup,
+                          toxicity, url_filters)
 from codebook.llm.tables import table
 
 
@@ -52,3 +53,31 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every tokenised document with its place in a training sequence."""
     return packing.pack(table(spark, tables_dir, "documents"), read_tokenizer())
+
+
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is blocked or allowed, and by which rule."""
+    return url_filters.judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A calibrated toxicity score for every document; a quarter of the ids is held out from learning."""
+    documents, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most likely language of every page, from its text, markup, address and host."""
+    return language.page_languages(table(spark, tables_dir, "pages"), table(spark, tables_dir, "documents"))
+
+
+def repeated_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes each document loses to repeated strings of 200 bytes, and a digest of what it keeps."""
+    kept = substring_dedup.remove_repeats(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

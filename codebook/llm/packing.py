@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codebook.llm.flat_text import slices
-from codebook.llm.tables import staged
+from codebook.llm.tables import map_batches, staged
 from codebook.llm.tokens import word_encoder
 
 
@@ -114,7 +114,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = 2048, end_i
 
     rows = documents.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, nth long, part int")
+    return rows.transform(map_batches, cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, nth long, part int")
 
 
 def pack(documents: DataFrame, tokenizer: str, capacity: Capacity = Capacity(), select: str = "norm") -> DataFrame:
@@ -148,4 +148,4 @@ def pack(documents: DataFrame, tokenizer: str, capacity: Capacity = Capacity(),
 
     numbered = pieces.join(offsets, ["part", "length"]).select(*kept, (F.col("nth") + F.col("skip")).alias("number"))
     schema = ", ".join(f"{c} {t}" for c, t in numbered.select(*kept).dtypes)
-    return numbered.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    return numbered.transform(map_batches, place, f"{schema}, sequence_id long, offset long")

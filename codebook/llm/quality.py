@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from codebook.llm import trees
 from codebook.llm.flat_text import SpanHasher, covered, grams, lines, mix, repeated, slices, words
+from codebook.llm.tables import map_batches
 
 SYMBOLS = b"#*$%&|<>"
 #: Statistics a document is judged by, all but the first two as shares; -1: more may only lower the score.
@@ -27,19 +28,19 @@ SAMPLE_ROWS = 20_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _sums(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def sums_between(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``marks`` between consecutive bounds."""
     return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[bounds])
 
 
-def _one_of(characters: bytes) -> np.ndarray:
+def byte_table(characters: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(characters)] = True
     return table
 
 
-_SYMBOL, _DIGIT, _STOP = _one_of(SYMBOLS), _one_of(b"0123456789"), _one_of(b".?!")
-_CAPITAL = _one_of(bytes(range(65, 91)))
+_SYMBOL, _DIGIT, _STOP = byte_table(SYMBOLS), byte_table(b"0123456789"), byte_table(b".?!")
+CAPITAL = byte_table(bytes(range(65, 91)))
 
 
 def statistics(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -62,16 +63,16 @@ def statistics(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndar
     def distinct(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
         return np.bincount(owner[np.unique(keys, return_index=True)[1]], minlength=texts)
 
-    visible = _sums((data & 0xC0) != 0x80, offsets)
-    gaps = _sums((data <= 0x20) & ((data == 0x20) | (data >= 9) & (data <= 13)), offsets)
+    visible = sums_between((data & 0xC0) != 0x80, offsets)
+    gaps = sums_between((data <= 0x20) & ((data == 0x20) | (data >= 9) & (data <= 13)), offsets)
     n_words, line_words = np.diff(word.first), np.bincount(line_owner, minlength=texts)
-    counts = {"n_words": n_words, "word_chars": visible - gaps, "n_symbols": _sums(_SYMBOL[data], offsets),
-              "n_dup_lines": line_words - distinct(keys, line_owner), "n_repeat_words": _sums(again, word.first)}
+    counts = {"n_words": n_words, "word_chars": visible - gaps, "n_symbols": sums_between(_SYMBOL[data], offsets),
+              "n_dup_lines": line_words - distinct(keys, line_owner), "n_repeat_words": sums_between(again, word.first)}
     per_word, per_char, per_line = np.maximum(n_words, 1), np.maximum(visible - gaps, 1), np.diff(line.first)
     features = np.stack([
         np.log1p(n_words), (visible - gaps) / per_word, counts["n_symbols"] / per_char, counts["n_repeat_words"] / per_word,
-        counts["n_dup_lines"] / per_line, _sums(_CAPITAL[data], offsets) / per_char, _sums(data == 33, offsets) / per_char,
-        _sums(_DIGIT[data], offsets) / per_char, _sums(_STOP[data], offsets) / per_word,
+        counts["n_dup_lines"] / per_line, sums_between(CAPITAL[data], offsets) / per_char, sums_between(data == 33, offsets) / per_char,
+        sums_between(_DIGIT[data], offsets) / per_char, sums_between(_STOP[data], offsets) / per_word,
         distinct(hashes ^ own[owner], owner) / per_word, 1 - line_words / per_line], axis=1)
     return counts, features
 
@@ -92,7 +93,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROW
                     [pa.array(list(statistics(data, offsets)[1])), batch.column("label").slice(first, last - first)],
                     ["features", "label"])
 
-    rows = labelled_sample(documents, labels, "quality", limit).mapInArrow(measured, "features array<double>, label int").toArrow()
+    rows = labelled_sample(documents, labels, "quality", limit).transform(map_batches, measured, "features array<double>, label int").toArrow()
     if not rows.num_rows:
         return trees.fit(np.zeros((1, len(FEATURES))), np.ones(1))
     order = np.argsort([repr(x) for x in rows["features"].to_pylist()])
@@ -125,4 +126,4 @@ def judge(documents: DataFrame, model: trees.Forest, threshold: float = 0.5, col
     numbers = ", ".join(f"{c} long" for c in COUNTS)
     verdict_type = T.StructType.fromDDL(f"{numbers}, base_failed boolean, score double, kept boolean")
     schema = T.StructType([*documents.select(*kept).schema, T.StructField("quality", verdict_type)])
-    return documents.select(*dict.fromkeys([*kept, "text"])).mapInArrow(judged, schema)
+    return documents.select(*dict.fromkeys([*kept, "text"])).transform(map_batches, judged, schema)

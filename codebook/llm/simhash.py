@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from codebook.llm.components import connected_components
 from codebook.llm.flat_text import slices
-from codebook.llm.tables import staged
+from codebook.llm.tables import map_batches, staged
 
 BITS = 64
 #: Fingerprints compared with one another in one place.
@@ -68,7 +68,7 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame
                 ["doc_id", "fingerprint"])
 
     rows = documents.select("doc_id", "text")
-    return rows.mapInArrow(hashed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    return rows.transform(map_batches, hashed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint long")
 
 
 def agreement(fingerprints: DataFrame) -> tuple[np.ndarray, int]:
@@ -85,7 +85,7 @@ def agreement(fingerprints: DataFrame) -> tuple[np.ndarray, int]:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BITS * BITS)), pa.array(both.ravel())], ["cell", "n"])
 
     total = fingerprints.count()
-    cells = fingerprints.select("fingerprint").mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n"))
+    cells = fingerprints.select("fingerprint").transform(map_batches, tally, "cell long, n long").groupBy("cell").agg(F.sum("n"))
     both = np.zeros(BITS * BITS)
     for cell, n in cells.collect():
         both[cell] = n / max(total, 1)
@@ -221,7 +221,7 @@ def near_links(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
         keyed = staged(keyed.join(sizes.where("size > 1"), ["mask", "value"]), "simhash-keys")
         small = keyed.where(F.col("size") <= BUCKET_ROWS).select("mask", "value", "fingerprint")
         found.append(small.repartition("mask", "value").sortWithinPartitions("mask", "value")
-                     .mapInArrow(_verified(distance), "a long, b long"))
+                     .transform(map_batches, _verified(distance), "a long, b long"))
         rows = keyed.where(F.col("size") > BUCKET_ROWS).select("fingerprint", "mask")
         masks = [m for (m,) in rows.select("mask").distinct().collect()]
         longer = {m % (1 << BITS): _longer_masks(m % (1 << BITS), order, distance) for m in masks}
