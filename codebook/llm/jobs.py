@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codebook.llm import (decontamination, language, line_dedup, packing, quality, simhash, substring_dedup,
+from codebook.llm import (decontamination, language, language_model, line_dedup, packing, quality, simhash, substring_dedup,
                           toxicity, url_filters)
 from codebook.llm.tables import table
 
@@ -81,3 +81,10 @@ def repeated_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many bytes each document loses to repeated strings of 200 bytes, and a digest of what it keeps."""
     kept = substring_dedup.remove_repeats(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 chance of every document under a Katz backoff model; a seventh of the ids is held out from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = language_model.score(table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("training")))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
