@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,8 @@ from codebook.session import new_work_dir, stage
 CLASSES = 1 << 18
 #: Pair counts up to this one are discounted.
 DISCOUNTED = 5
+#: Training text whose pairs are counted together before they are dealt out.
+PAIR_BYTES = 1 << 22
 _END = np.uint64(0x5E0F7E47)
 _CODEC = "zstd"
 
@@ -95,7 +96,7 @@ def _pack(*columns: np.ndarray) -> bytes:
 
 def _unpack(blob: bytes, rows: int, columns: int) -> list[np.ndarray]:
     planes = np.frombuffer(pa.decompress(blob, rows * columns * 4, codec=_CODEC, asbytes=True), np.uint8)
-    return [np.ascontiguousarray(c.T).view("<u4").ravel().astype(np.int64) for c in planes.reshape(columns, 4, rows)]
+    return [np.ascontiguousarray(c.T).view("<u4").ravel() for c in planes.reshape(columns, 4, rows)]
 
 
 def count_words(rows: DataFrame) -> DataFrame:
@@ -179,7 +180,6 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
     known = word_classes(counts, classes)
     shared, buckets = context.broadcast(known), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbers = ["copies", "n_tokens", "n_known", "base", "score"]
-    sums = f"doc_id {kind}, text_key long, copies long, n_tokens long, n_known long, base double, score double"
 
     def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over words with a class of their own, and the other words for a join."""
@@ -199,72 +199,88 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
                      pa.array(np.bincount(owner[own], base[own], last - row).astype(float)), pa.ListArray.from_arrays(pa.array(bounds), others)],
                     [*keys, "n_tokens", "n_known", "base", "others"])
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of classes in every text, dealt to buckets."""
+    def classed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Class before and class of every token, and the text it is in."""
+        hashes, first = _tokens(data, offsets)
+        word = shared.value.of(hashes)
+        history = np.roll(word, 1)
+        history[first[:-1]] = shared.value.other + 1
+        return history, word, np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+
+    def dealt(history: np.ndarray, word: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each bucket of pairs and the rows that go there."""
+        bucket = (mix((history << 32 | word).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        for part in np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets))):
+            if len(part):
+                yield int(bucket[part[0]]), part
+
+    def training_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in slices(batch.column("text"), PAIR_BYTES):
+                history, word, n = _tally(*classed(data, offsets)[:2])
+                found = [(at, len(part), _pack(history[part], word[part], n[part])) for at, part in dealt(history, word)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["bucket", "size", "pairs"])
+
+    def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds up the counts of a partition's pairs."""
+        parts = [_unpack(blob.as_py(), size.as_py(), 3) for batch in batches for size, blob in zip(batch["size"], batch["pairs"])]
+        if parts:
+            history, word, n = (np.concatenate(c) for c in zip(*parts))
+            del parts
+            history, word, n = _tally(history, word, weights=n.astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (history, word, n)], ["history", "word", "n"])
+
+    def text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             train = batch.column("training").to_numpy(zero_copy_only=False)
             for row, last, data, offsets in slices(batch.column("text")):
-                hashes, first = _tokens(data, offsets)
-                word = shared.value.of(hashes)
-                history = np.roll(word, 1)
-                history[first[:-1]] = shared.value.other + 1
-                history, word, text, n = _tally(history, word, np.repeat(np.arange(last - row), np.diff(first)))
-                bucket = (mix((history << 32 | word).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                parts = [p for p in np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets))) if len(p)]
-                ids = batch.select(keys).slice(row, last - row).to_struct_array()
-                for part in parts:
-                    used, text_at = np.unique(text[part], return_inverse=True)
-                    flags = text_at * 2 + train[row:last][text[part]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(bucket[part[:1]]), pa.array([len(part)]), pa.array([_pack(history[part], word[part], flags, n[part])]),
-                         pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), ids.take(pa.array(used)))],
-                        ["bucket", "size", "pairs", "texts"])
-
-    def counted(batches: Iterator[pa.RecordBatch]):
-        """All pairs of a partition with their training counts."""
+                history, word, text, n = _tally(*classed(data, offsets))
+                ids, found = batch.select(keys).slice(row, last - row).to_struct_array(), []
+                for at, part in dealt(history, word):
+                    used, place = np.unique(text[part], return_inverse=True)
+                    found.append((at, len(part), _pack(history[part], word[part], place * 2 + train[row:last][text[part]], n[part]), used))
+                *columns, used = zip(*found)
+                bounds = pa.array(np.cumsum([0, *map(len, used)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), pa.ListArray.from_arrays(bounds, ids.take(pa.array(np.concatenate(used))))],
+                    ["bucket", "size", "pairs", "texts"])
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores all pairs of a partition, which also holds all their occurrences in training."""
         parts, texts, seen = [], [], 0
         for batch in batches:
             for size, blob, ids in zip(*(batch.column(c) for c in ("size", "pairs", "texts"))):
                 history, word, flags, n = _unpack(blob.as_py(), size.as_py(), 4)
-                parts.append((history << 32 | word, flags // 2 + seen, n, flags % 2))
+                parts.append((history.astype(np.int64) << 32 | word, (flags >> 1) + np.uint32(seen), n, (flags & 1).astype(bool)))
                 texts.append(ids.values)
                 seen += len(ids.values)
         if not parts:
-            return None
+            return
         pair, text, n, train = (np.concatenate(c) for c in zip(*parts))
+        del parts
         distinct, place = np.unique(pair, return_inverse=True)
-        return distinct, np.bincount(place, n * train, len(distinct)).astype(np.int64), place, text, n, pa.concat_arrays(texts)
-
-    def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (found := counted(batches)) is not None:
-            pair, n = found[0][found[1] > 0], found[1][found[1] > 0]
-            yield pa.RecordBatch.from_arrays([pa.array(pair >> 32), pa.array(pair & 0xFFFFFFFF), pa.array(n)], ["history", "word", "n"])
+        del pair
+        count = np.bincount(place[train], n[train], len(distinct)).astype(np.int64)
+        chance = np.log10(pair_chances(distinct >> 32, distinct & 0xFFFFFFFF, count, model.value, chances.value))
+        total = np.bincount(text, chance[place] * n, seen)
+        yield pa.RecordBatch.from_arrays([*pa.concat_arrays(texts).flatten(), pa.array(total)], [*keys, "score"])
 
     single = staged(rows.transform(map_batches, singles, f"doc_id {kind}, text_key long, n_tokens long, n_known long, base double, "
                                                          "others array<struct<word:long,times:long>>"), "single-words")
-    dealt = (rows.transform(map_batches, pairs, f"bucket long, size long, pairs binary, texts array<struct<doc_id:{kind},text_key:long>>")
-             .repartition(buckets, "bucket").persist(StorageLevel.DISK_ONLY))
-    model = context.broadcast(backoff(
-        stage(dealt.transform(map_batches, table, "history long, word long, n long"), f"{path}/words=2"), known))
+    known_pairs = (rows.where("training").select("text").transform(map_batches, training_pairs, "bucket long, size long, pairs binary")
+                   .repartition(buckets, "bucket").transform(map_batches, table, "history long, word long, n long"))
+    model = context.broadcast(backoff(stage(known_pairs, f"{path}/words=2"), known))
     chances = context.broadcast(known.chances())
-
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (found := counted(batches)) is not None:
-            pair, seen, place, text, n, texts = found
-            chance = np.log10(pair_chances(pair >> 32, pair & 0xFFFFFFFF, seen, model.value, chances.value))
-            total = np.bincount(text, chance[place] * n, len(texts))
-            zero = pa.array(np.zeros(len(texts), np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [*texts.flatten(), zero, zero, zero, pa.array(np.zeros(len(texts))), pa.array(total)], [*keys, *numbers])
+    asked = rows.transform(map_batches, text_pairs, f"bucket long, size long, pairs binary, texts array<struct<doc_id:{kind},text_key:long>>")
+    chained = asked.repartition(buckets, "bucket").transform(map_batches, evaluate, f"doc_id {kind}, text_key long, score double").select(
+        *keys, *(F.lit(0).cast("long").alias(c) for c in numbers[:3]), F.lit(0.0).alias("base"), "score")
 
     own = single.select(*keys, F.lit(1).cast("long").alias("copies"), "n_tokens", "n_known", "base", F.lit(0.0).alias("score"))
     rare = (single.select(*keys, F.inline("others")).join(counts, "word", "left")
             .withColumn("log", F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1))
             .select(*keys, F.lit(0).cast("long"), F.lit(0).cast("long"), F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0),
                     "log", F.col("log") - F.col("times") * float(np.log10(known.other_mass()))))
-    chained = staged(dealt.transform(map_batches, evaluate, sums), "pair-scores")
-    dealt.unpersist()
     total = own.union(rare).union(chained).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in numbers))
     each = {c: (F.col(c) / F.col("copies")) for c in numbers}
     scale = float(np.log10(known.tokens + known.distinct + 1))
