@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Package file name: NSI, a four-digit period MMYY, a 1-3 digit update number, .zip (any case).
-PACKAGE_NAME_PATTERN = r"(?i)^NSI([0-9]{4})([0-9]{1,3})\.zip$"
+PACKAGE_NAME_PATTERN = r"(?i)\ANSI([0-9]{4})([0-9]{1,3})\.zip\z"
 # Convertible XML member: four letters or digits naming the table, four digits of period, .xml.
-XML_MEMBER_PATTERN = r"(?i)^([A-Za-z0-9]{4})[0-9]{4}\.xml$"
+XML_MEMBER_PATTERN = r"(?i)\A([A-Za-z0-9]{4})[0-9]{4}\.xml\z"
 # Convertible DBF member: three to six letters or digits naming the table, four digits, .dbf.
-DBF_MEMBER_PATTERN = r"(?i)^([A-Za-z0-9]{3,6})[0-9]{4}\.dbf$"
+DBF_MEMBER_PATTERN = r"(?i)\A([A-Za-z0-9]{3,6})[0-9]{4}\.dbf\z"
 # Converted bundle folder inside an export path: NSI<MMYY><update>_CONVERTED.
 BUNDLE_FOLDER_PATTERN = r"(?:^|/)NSI([0-9]{4})([0-9]{1,3})_CONVERTED/"
 

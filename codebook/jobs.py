@@ -126,7 +126,7 @@ def member_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     members = _delivery(spark, tables_dir).routed.filter("readable")
     xml = members.filter(F.col("ext") == "xml")
-    head = F.decode(F.substring("content", 1, 512), "ISO-8859-1")
+    head = F.substring_index(F.decode("content", "ISO-8859-1"), "?>", 1)
     declared = F.regexp_extract(head, r"^(?:\xEF\xBB\xBF)?<\?xml[^>]*?encoding\s*=\s*[\"']([^\"']+)[\"']", 1)
     xml_out = xml.select(
         "path", "entry_index", "ext",

@@ -133,13 +133,14 @@ def typed_dbf_value(value: Column, meta: Column, target: str) -> tuple[Column, C
 
     N with no decimals becomes int, with decimals decimal(length, decimals)
     (then the target type); values that are not plain numbers fitting the
-    declared precision become null and are flagged; blanks are null, not flagged.
+    declared precision, more decimals than declared included, become null and are flagged; blanks are null, not flagged.
     """
     v = F.nullif(F.trim(value), F.lit(""))
     ftype, length, decimals = meta["type"], meta["length"], meta["decimals"]
     if target == "string":
         return value, F.lit(False)
-    ok = fits_number(v, length, decimals)
+    fraction = F.rtrim(F.translate(F.regexp_extract(v, r"\.([0-9]*)", 1), "0", " "))
+    ok = fits_number(v, length, decimals) & (F.length(fraction) <= decimals)
     as_decimal = v.try_cast("decimal(38,10)")
     typed = F.when(ok, as_decimal.try_cast(target))
     bad = v.isNotNull() & (ftype.isin("N", "F")) & ~F.coalesce(ok, F.lit(False))

@@ -53,6 +53,13 @@ def stage(df, path: str):
     return df.sparkSession.read.parquet(path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any of Hadoop's file systems is one file (a pattern or a folder is not)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hpath) and files.getFileStatus(hpath).isFile()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging), through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm

@@ -13,6 +13,7 @@ OUT_SCHEMA = pa.schema([
 
 
 def parse_batches(batches):
+    csv.field_size_limit(2**31 - 1)
     cols = {"path": [], "row_index": [], "values": []}
     for batch in batches:
         data_col = batch.column("content")
@@ -26,7 +27,9 @@ def parse_batches(batches):
                     header = row
                     continue
                 if not row:
-                    continue
+                    if len(header) != 1:
+                        continue
+                    row = [""]
                 cols["path"].append(path)
                 cols["row_index"].append(index)
                 cols["values"].append(list(zip(header, row)))

@@ -71,7 +71,7 @@ def describe(text):
     if not unbounded:
         return root, None, [], []
     tag = unbounded[0]
-    record = next(e for e in elements if e.get("name") == tag)
+    record = next(e for e in elements if e.get("maxOccurs") == "unbounded")
     leaves = []
     for position, (steps, element) in enumerate(_leaves_below(record)):
         leaves.append({

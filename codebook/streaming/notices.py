@@ -12,12 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from codebook.session import is_file
+
 NOTICE_SCHEMA = ("event_id long, event_time timestamp, path string, size_bytes long, status string, note string")
 
 
 def stream_location(reader, source: str):
-    """A folder of Parquet files, or one Parquet file read from its folder through a name filter."""
-    if source.rstrip("/").endswith(".parquet"):
+    """A folder of Parquet files, or one Parquet file read from its folder through a name filter.
+
+    Files are taken however old they are: a delivery may arrive long after newer ones.
+    """
+    reader = reader.option("maxFileAge", "36500d")
+    if is_file(SparkSession.getActiveSession(), source):
         folder, _, name = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name), folder
     return reader, source

@@ -17,6 +17,7 @@ Two stages, each restartable:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from codebook.operators.delivery import Delivery
@@ -64,7 +65,9 @@ def land_stream(spark: SparkSession, source: str, landing: str, checkpoint: str,
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     try:
         return sorted(r[0] for r in spark.read.parquet(folder).select("batch_id").distinct().collect())
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return []
 
 
