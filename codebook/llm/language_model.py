@@ -11,11 +11,14 @@ may be broadcast, while counts of words and pairs stay in distributed tables.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,10 @@ from codebook.session import new_work_dir, stage
 CLASSES = 1 << 18
 #: Pair counts up to this one are discounted.
 DISCOUNTED = 5
-#: Training text whose pairs are counted together before they are dealt out.
-PAIR_BYTES = 1 << 22
+#: Tokens of whole texts whose pairs are counted together before they are dealt out.
+GROUP_TOKENS = 1 << 20
+#: Pairs with at least this share of the training tokens, so at most 2**20 of them, are scored where the texts are.
+FREQUENT_SHARE = 2.0 ** -20
 _END = np.uint64(0x5E0F7E47)
 _CODEC = "zstd"
 
@@ -70,6 +75,17 @@ class Backoff(NamedTuple):
     weight: np.ndarray
 
 
+class FrequentPairs(NamedTuple):
+    """Pairs of classes (sorted) and the log10 chance of each; the first pair is one that no text holds."""
+
+    pairs: np.ndarray
+    logs: np.ndarray
+
+
+def _pair(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return history.astype(np.int64) << 32 | word
+
+
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text with an end token after them, and where each text begins."""
     lowered = ASCII_LOWER[data]
@@ -164,6 +180,15 @@ def pair_chances(history: np.ndarray, word: np.ndarray, n: np.ndarray, model: Ba
     return np.where(n > 0, seen, model.weight[history] * chances[word])
 
 
+def frequent_pairs(pairs: DataFrame, classes: Classes, model: Backoff) -> FrequentPairs:
+    """The pairs that make up ``FREQUENT_SHARE`` of the training tokens or more; their number has a bound whatever the corpus."""
+    rows = pairs.where(F.col("n") >= max(1, classes.tokens * FREQUENT_SHARE)).toArrow()
+    history, word, n = (rows[c].to_numpy() for c in ("history", "word", "n"))
+    pair, order = _pair(history, word), np.argsort(_pair(history, word))
+    logs = np.log10(pair_chances(history, word, n, model, classes.chances()))
+    return FrequentPairs(np.append(-1, pair[order]), np.append(0.0, logs[order]))
+
+
 def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Scores whole texts under a model of the training texts.
 
@@ -172,6 +197,8 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
     training), train_tokens, base_score (add-one model of single words) and score
     (this model), both log10 chances of the text.  Null texts count as empty and
     consist of an end.  A row that repeats another counts again in training.
+    ``documents`` must give its rows in the same order when a task is repeated after
+    a lost executor, as a stored table does; if not, the job fails with an error.
     """
     rows = documents.select("doc_id", text_key().alias("text_key"), "text", F.coalesce("training", F.lit(False)).alias("training"))
     kind, keys, context = rows.schema["doc_id"].dataType.simpleString(), ["doc_id", "text_key"], rows.sparkSession.sparkContext
@@ -199,28 +226,37 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
                      pa.array(np.bincount(owner[own], base[own], last - row).astype(float)), pa.ListArray.from_arrays(pa.array(bounds), others)],
                     [*keys, "n_tokens", "n_known", "base", "others"])
 
-    def classed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Class before and class of every token, and the text it is in."""
-        hashes, first = _tokens(data, offsets)
-        word = shared.value.of(hashes)
-        history = np.roll(word, 1)
-        history[first[:-1]] = shared.value.other + 1
-        return history, word, np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Whole texts with about ``GROUP_TOKENS`` tokens: their rows, and the class before, class and text of every token."""
+        texts, parts, count, size = [], [], 0, 0
+        for batch in batches:
+            for row, last, data, offsets in slices(batch.column("text")):
+                hashes, first = _tokens(data, offsets)
+                word = shared.value.of(hashes).astype(np.int32)
+                history = np.roll(word, 1)
+                history[first[:-1]] = shared.value.other + 1
+                parts.append((history, word, np.repeat(np.arange(count, count + last - row, dtype=np.int32), np.diff(first))))
+                texts.append(batch.drop_columns(["text"]).take(pa.array(np.arange(row, last))).to_struct_array())
+                count, size = count + last - row, size + len(word)
+                if size >= GROUP_TOKENS:
+                    yield pa.concat_arrays(texts), *map(np.concatenate, zip(*parts))
+                    texts, parts, count, size = [], [], 0, 0
+        if parts:
+            yield pa.concat_arrays(texts), *map(np.concatenate, zip(*parts))
 
     def dealt(history: np.ndarray, word: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each bucket of pairs and the rows that go there."""
-        bucket = (mix((history << 32 | word).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        bucket = (mix(_pair(history, word).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         for part in np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets))):
             if len(part):
                 yield int(bucket[part[0]]), part
 
     def training_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in slices(batch.column("text"), PAIR_BYTES):
-                history, word, n = _tally(*classed(data, offsets)[:2])
-                found = [(at, len(part), _pack(history[part], word[part], n[part])) for at, part in dealt(history, word)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["bucket", "size", "pairs"])
+        for _, history, word, _ in groups(batches):
+            history, word, n = _tally(history, word)
+            found = [(at, len(part), _pack(history[part], word[part], n[part])) for at, part in dealt(history, word)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["bucket", "size", "pairs"])
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Adds up the counts of a partition's pairs."""
@@ -232,49 +268,81 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (history, word, n)], ["history", "word", "n"])
 
     def text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            train = batch.column("training").to_numpy(zero_copy_only=False)
-            for row, last, data, offsets in slices(batch.column("text")):
-                history, word, text, n = _tally(*classed(data, offsets))
-                ids, found = batch.select(keys).slice(row, last - row).to_struct_array(), []
-                for at, part in dealt(history, word):
-                    used, place = np.unique(text[part], return_inverse=True)
-                    found.append((at, len(part), _pack(history[part], word[part], place * 2 + train[row:last][text[part]], n[part]), used))
-                *columns, used = zip(*found)
-                bounds = pa.array(np.cumsum([0, *map(len, used)]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), pa.ListArray.from_arrays(bounds, ids.take(pa.array(np.concatenate(used))))],
-                    ["bucket", "size", "pairs", "texts"])
+        """Scores frequent pairs at once and deals out the others; a group's first row has its texts and their scores so far."""
+        first = TaskContext.get().partitionId() << 32
+        for group, (texts, history, word, text) in enumerate(groups(batches), first):
+            pair, often = _pair(history, word), frequent.value
+            place = np.minimum(np.searchsorted(often.pairs, pair), len(often.pairs) - 1)
+            known = often.pairs[place] == pair
+            sums = np.bincount(text[known], often.logs[place[known]], len(texts))
+            history, word, text, n = _tally(history[~known], word[~known], text[~known])
+            flags = text * 2 + texts.field("training").to_numpy(zero_copy_only=False)[text]
+            found = [(at, len(part), _pack(history[part], word[part], flags[part], n[part]), None) for at, part in dealt(history, word)]
+            home = pa.StructArray.from_arrays([texts.field(c) for c in keys], keys)
+            found.insert(0, (group % buckets, -len(found), None, sums.tobytes()))
+            bounds = pa.array([0, *[len(home)] * len(found)], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))),
+                 pa.ListArray.from_arrays(bounds, home), pa.array(np.full(len(found), group))],
+                ["bucket", "size", "pairs", "sums", "texts", "group"])
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Scores all pairs of a partition, which also holds all their occurrences in training."""
-        parts, texts, seen = [], [], 0
+        """Scores all pairs of a partition, which also holds all their occurrences in training; one row per group of texts."""
+        parts, asked = [], []
         for batch in batches:
-            for size, blob, ids in zip(*(batch.column(c) for c in ("size", "pairs", "texts"))):
+            home = pc.less_equal(batch["size"], 0)
+            yield batch.filter(home).select(["group", "size", "pairs", "sums", "texts"])
+            for size, blob, group in zip(*(batch.filter(pc.invert(home))[c] for c in ("size", "pairs", "group"))):
                 history, word, flags, n = _unpack(blob.as_py(), size.as_py(), 4)
-                parts.append((history.astype(np.int64) << 32 | word, (flags >> 1) + np.uint32(seen), n, (flags & 1).astype(bool)))
-                texts.append(ids.values)
-                seen += len(ids.values)
+                parts.append((_pair(history, word), flags >> 1, n, (flags & 1).astype(bool)))
+                asked.append(group.as_py())
         if not parts:
             return
+        ends = np.cumsum([len(part[0]) for part in parts])
         pair, text, n, train = (np.concatenate(c) for c in zip(*parts))
         del parts
         distinct, place = np.unique(pair, return_inverse=True)
         del pair
         count = np.bincount(place[train], n[train], len(distinct)).astype(np.int64)
-        chance = np.log10(pair_chances(distinct >> 32, distinct & 0xFFFFFFFF, count, model.value, chances.value))
-        total = np.bincount(text, chance[place] * n, seen)
-        yield pa.RecordBatch.from_arrays([*pa.concat_arrays(texts).flatten(), pa.array(total)], [*keys, "score"])
+        logs = np.log10(pair_chances(distinct >> 32, distinct & 0xFFFFFFFF, count, model.value, chances.value))[place] * n
+        found = []
+        for start, end in zip([0, *ends[:-1]], ends):
+            used, at = np.unique(text[start:end], return_inverse=True)
+            found.append((_pack(used), np.bincount(at, logs[start:end]).tobytes(), len(used)))
+        used, sums, size = zip(*found)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(asked), pa.array(size), pa.array(used, pa.binary()), pa.array(sums, pa.binary()), pa.nulls(len(size), batch["texts"].type)],
+            ["group", "size", "pairs", "sums", "texts"])
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds up what the buckets found for each text of a group."""
+        homes, answers = {}, defaultdict(list)
+        for batch in batches:
+            for group, size, used, sums, texts in zip(*batch.columns):
+                if texts.is_valid:
+                    homes[group.as_py()] = -size.as_py(), np.frombuffer(sums.as_py()).copy(), texts.values
+                else:
+                    answers[group.as_py()].append((size.as_py(), used.as_py(), sums.as_py()))
+        if answers.keys() - homes.keys() or any(len(answers[group]) != asked for group, (asked, *_) in homes.items()):
+            raise RuntimeError("the rows of documents changed their order when a task was repeated; store them as a table first")
+        for group, (_, total, texts) in homes.items():
+            for size, used, sums in answers.pop(group):
+                total[_unpack(used, size, 1)[0]] += np.frombuffer(sums)
+            yield pa.RecordBatch.from_arrays([*texts.flatten(), pa.array(total)], [*keys, "score"])
 
     single = staged(rows.transform(map_batches, singles, f"doc_id {kind}, text_key long, n_tokens long, n_known long, base double, "
                                                          "others array<struct<word:long,times:long>>"), "single-words")
-    known_pairs = (rows.where("training").select("text").transform(map_batches, training_pairs, "bucket long, size long, pairs binary")
+    known_pairs = (rows.where("training").select("training", "text").transform(map_batches, training_pairs, "bucket long, size long, pairs binary")
                    .repartition(buckets, "bucket").transform(map_batches, table, "history long, word long, n long"))
-    model = context.broadcast(backoff(stage(known_pairs, f"{path}/words=2"), known))
-    chances = context.broadcast(known.chances())
-    asked = rows.transform(map_batches, text_pairs, f"bucket long, size long, pairs binary, texts array<struct<doc_id:{kind},text_key:long>>")
-    chained = asked.repartition(buckets, "bucket").transform(map_batches, evaluate, f"doc_id {kind}, text_key long, score double").select(
-        *keys, *(F.lit(0).cast("long").alias(c) for c in numbers[:3]), F.lit(0.0).alias("base"), "score")
+    pairs = stage(known_pairs, f"{path}/words=2")
+    weights = backoff(pairs, known)
+    model, chances = context.broadcast(weights), context.broadcast(known.chances())
+    frequent = context.broadcast(frequent_pairs(pairs, known, weights))
+    answer = f"group long, size long, pairs binary, sums binary, texts array<struct<doc_id:{kind},text_key:long>>"
+    chained = (rows.transform(map_batches, text_pairs, f"bucket long, size long, pairs binary, sums binary, texts array<struct<doc_id:{kind},text_key:long>>, group long")
+               .repartition(buckets, "bucket").transform(map_batches, evaluate, answer)
+               .repartition(buckets, "group").transform(map_batches, assemble, f"doc_id {kind}, text_key long, score double")
+               .select(*keys, *(F.lit(0).cast("long").alias(c) for c in numbers[:3]), F.lit(0.0).alias("base"), "score"))
 
     own = single.select(*keys, F.lit(1).cast("long").alias("copies"), "n_tokens", "n_known", "base", F.lit(0.0).alias("score"))
     rare = (single.select(*keys, F.inline("others")).join(counts, "word", "left")
