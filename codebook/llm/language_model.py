@@ -26,7 +26,7 @@ from codebook.llm.flat_text import ASCII_LOWER, SpanHasher, mix, slices, words
 from codebook.llm.tables import map_batches, staged, text_key
 from codebook.session import new_work_dir, stage
 
-#: Words with a class of their own.
+#: Words with a class of their own (fewer than 2**19).
 CLASSES = 1 << 18
 #: Pair counts up to this one are discounted.
 DISCOUNTED = 5
@@ -83,7 +83,12 @@ class FrequentPairs(NamedTuple):
 
 
 def _pair(history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return history.astype(np.int64) << 32 | word
+    """Both classes, of 19 bits each, as one number."""
+    return history.astype(np.int64) << 19 | word
+
+
+def _classes(pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pair >> 19, pair & (1 << 19) - 1
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,15 +98,22 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.insert(SpanHasher(lowered)(found.starts, found.ends), found.first[1:], _END), found.first + np.arange(len(offsets))
 
 
-def _tally(*keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Distinct combinations of keys and the number (or summed weight) of each."""
-    order = np.lexsort(keys[::-1])
-    keys = tuple(k[order] for k in keys)
+def _tally(texts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct words of each text and the number of each."""
+    order = np.lexsort((words, texts))
+    texts, words = texts[order], words[order]
     new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    new[1:] = (texts[1:] != texts[:-1]) | (words[1:] != words[:-1])
     at = np.flatnonzero(new)
-    sums = np.diff(np.append(at, len(order))) if weights is None else np.add.reduceat(weights[order], at) if len(at) else at
-    return *(k[at] for k in keys), sums
+    return texts[at], words[at], np.diff(np.append(at, len(order)))
+
+
+def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, and the summed weight of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[at], np.add.reduceat(weights[order], at)
 
 
 def _pack(*columns: np.ndarray) -> bytes:
@@ -120,7 +132,7 @@ def count_words(rows: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in slices(batch.column("text")):
-                word, n = _tally(_tokens(data, offsets)[0])
+                word, n = np.unique(_tokens(data, offsets)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
     return (rows.where("training").select("text").transform(map_batches, count, "word long, n long")
@@ -244,9 +256,9 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
         if parts:
             yield pa.concat_arrays(texts), *map(np.concatenate, zip(*parts))
 
-    def dealt(history: np.ndarray, word: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def dealt(pair: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each bucket of pairs and the rows that go there."""
-        bucket = (mix(_pair(history, word).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        bucket = (mix(pair.astype(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         for part in np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets))):
             if len(part):
@@ -254,8 +266,9 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
 
     def training_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, history, word, _ in groups(batches):
-            history, word, n = _tally(history, word)
-            found = [(at, len(part), _pack(history[part], word[part], n[part])) for at, part in dealt(history, word)]
+            pair, n = np.unique(_pair(history, word), return_counts=True)
+            history, word = _classes(pair)
+            found = [(at, len(part), _pack(history[part], word[part], n[part])) for at, part in dealt(pair)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["bucket", "size", "pairs"])
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,8 +277,8 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
         if parts:
             history, word, n = (np.concatenate(c) for c in zip(*parts))
             del parts
-            history, word, n = _tally(history, word, weights=n.astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (history, word, n)], ["history", "word", "n"])
+            pair, n = _sums(_pair(history, word), n.astype(np.int64))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _classes(pair)), pa.array(n)], ["history", "word", "n"])
 
     def text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Scores frequent pairs at once and deals out the others; a group's first row has its texts and their scores so far."""
@@ -275,9 +288,11 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
             place = np.minimum(np.searchsorted(often.pairs, pair), len(often.pairs) - 1)
             known = often.pairs[place] == pair
             sums = np.bincount(text[known], often.logs[place[known]], len(texts))
-            history, word, text, n = _tally(history[~known], word[~known], text[~known])
+            both, n = np.unique(pair[~known] << 25 | text[~known], return_counts=True)
+            pair, text = both >> 25, both & (1 << 25) - 1
+            history, word = _classes(pair)
             flags = text * 2 + texts.field("training").to_numpy(zero_copy_only=False)[text]
-            found = [(at, len(part), _pack(history[part], word[part], flags[part], n[part]), None) for at, part in dealt(history, word)]
+            found = [(at, len(part), _pack(history[part], word[part], flags[part], n[part]), None) for at, part in dealt(pair)]
             home = pa.StructArray.from_arrays([texts.field(c) for c in keys], keys)
             found.insert(0, (group % buckets, -len(found), None, sums.tobytes()))
             bounds = pa.array([0, *[len(home)] * len(found)], pa.int32())
@@ -304,7 +319,7 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
         distinct, place = np.unique(pair, return_inverse=True)
         del pair
         count = np.bincount(place[train], n[train], len(distinct)).astype(np.int64)
-        logs = np.log10(pair_chances(distinct >> 32, distinct & 0xFFFFFFFF, count, model.value, chances.value))[place] * n
+        logs = np.log10(pair_chances(*_classes(distinct), count, model.value, chances.value))[place] * n
         found = []
         for start, end in zip([0, *ends[:-1]], ends):
             used, at = np.unique(text[start:end], return_inverse=True)
