@@ -6,11 +6,13 @@ order, and the repeated groups below the record.
 """
 
 import xml.etree.ElementTree as ET
-from collections import deque
 
 import pyarrow as pa
 
 XS = "{http://www.w3.org/2001/XMLSchema}"
+ELEMENT = f"{XS}element"
+# What may stand between an element and the elements of its content.
+WRAPPERS = {XS + tag for tag in ("complexType", "complexContent", "extension", "sequence", "choice", "all")}
 
 LEAF = pa.struct([
     ("position", pa.int32()),
@@ -32,66 +34,39 @@ SPEC_SCHEMA = pa.schema([
 ])
 
 
-def _children(element):
-    """Element declarations directly in the sequence of an element's complex type."""
-    ctype = element.find(f".//{XS}complexType")
-    if ctype is None:
-        return []
-    seq = ctype.find(f".//{XS}sequence")
-    if seq is None:
-        return []
-    return [e for e in seq.findall(f"{XS}element") if e.get("name")]
+def _declared(node):
+    """Elements declared directly inside a node: its type and model groups are looked through, other elements are not."""
+    for part in node:
+        if part.tag == ELEMENT and part.get("name"):
+            yield part
+        elif part.tag in WRAPPERS:
+            yield from _declared(part)
 
 
-def _is_leaf(element):
-    return element.find(f".//{XS}complexType") is None
-
-
-def _leaves_below(node):
-    """Breadth-first (steps, element) of the leaves below a node."""
-    out = []
-    queue = deque([(node, [])])
-    while queue:
-        current, path = queue.popleft()
-        for child in _children(current):
-            steps = path + [child.get("name")]
-            if _is_leaf(child):
-                out.append((steps, child))
-            else:
-                queue.append((child, steps))
-    return out
+def _levels(record):
+    """(steps, element, is_leaf) of everything declared below a record, one level after the other."""
+    level = [((), record)]
+    while level:
+        below = [((*steps, e.get("name").lower()), e) for steps, parent in level for e in _declared(parent)]
+        yield from ((steps, e, next(_declared(e), None) is None) for steps, e in below)
+        level = below
 
 
 def describe(text):
     """(root, record_tag, leaves, groups) of one XSD; record_tag is None when there is none."""
-    tree = ET.fromstring(text.encode("utf-8") if isinstance(text, str) else text)
-    elements = list(tree.iter(f"{XS}element"))
+    elements = list(ET.fromstring(text.encode("utf-8") if isinstance(text, str) else text).iter(ELEMENT))
     root = elements[0].get("name") if elements else None
-    unbounded = [e.get("name") for e in elements if e.get("maxOccurs") == "unbounded"]
-    if not unbounded:
+    record = next((e for e in elements if e.get("maxOccurs") == "unbounded"), None)
+    if record is None:
         return root, None, [], []
-    tag = unbounded[0]
-    record = next(e for e in elements if e.get("maxOccurs") == "unbounded")
-    leaves = []
-    for position, (steps, element) in enumerate(_leaves_below(record)):
-        leaves.append({
-            "position": position,
-            "column": "-".join(steps).lower(),
-            "steps": [s.lower() for s in steps],
-            "xsd_type": element.get("type") or "xs:string",
-        })
-    groups = []
-    queue = deque([(record, [])])
-    while queue:
-        current, path = queue.popleft()
-        for child in _children(current):
-            steps = path + [child.get("name")]
-            if child.get("maxOccurs") == "unbounded":
-                sub = [[s.lower() for s in st] for st, _ in _leaves_below(child)] if not _is_leaf(child) else []
-                groups.append({"name": "-".join(steps).lower(), "steps": [s.lower() for s in steps], "leaves": sub})
-            if not _is_leaf(child):
-                queue.append((child, steps))
-    return root, tag, leaves, groups
+    declared = list(_levels(record))
+    columns = [(steps, e.get("type") or "xs:string") for steps, e, is_leaf in declared if is_leaf]
+    leaves = [{"position": i, "column": "-".join(steps), "steps": list(steps), "xsd_type": xsd_type}
+              for i, (steps, xsd_type) in enumerate(columns)]
+    groups = [{"name": "-".join(group), "steps": list(group),
+               "leaves": [list(steps[len(group):]) for steps, _ in columns if steps[:len(group)] == group and steps != group]}
+              for group, e, _ in declared if e.get("maxOccurs") == "unbounded"]
+    return root, record.get("name"), leaves, groups
 
 
 def describe_batches(batches):
