@@ -6,7 +6,9 @@ Outputs below ``target_root``:
   (nsi_ot_per, nsi_number); each run replaces only the load keys it carries.
 - ``rejects/``: skipped packages and members with stage and reason.
 - ``csv/`` and ``json/``: one CSV per converted member and one field catalog
-  per converted DBF member; ``bundles/``: one deflated archive per package.
+  per converted DBF member; ``manifest_csv/``: one manifest with a header per
+  package; ``bundles/``: one deflated archive per package.  File keys start with
+  the package's id, as several packages may share a load key.
 - ``tariffs/``: the tariff target, with the rows of every load key that a
   package delivers replaced by that package's tmu records.
 
@@ -33,7 +35,7 @@ from codebook.operators.tariffs import LOAD_KEY, TARGET_COLUMNS
 from codebook.operators.xml_tables import cast_value, schema_specs_of
 from codebook.plans.convert import dbf_csv_lines, xml_csv_lines
 from codebook.sinks.bundles import bundle_name, pack_bundles, shared_entries
-from codebook.sinks.files import field_catalog_json, write_documents, write_lines
+from codebook.sinks.files import csv_line, field_catalog_json, write_documents, write_lines
 from codebook.sinks.tables import read_partitioned, replace_partitions
 from codebook.sources.dbf import decode_dbf
 from codebook.sources.xml_members import parse_xml
@@ -154,10 +156,13 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work, pr
         lambda: replace_partitions(report, f"{target_root}/ingest_report", ["package_id"]),
         lambda: replace_partitions(manifest, f"{target_root}/manifest", ["package_id"]),
         lambda: replace_partitions(rejects, f"{target_root}/rejects", ["package_id"]),
+        lambda: write_lines(_manifest_lines(manifest), f"{target_root}/manifest_csv"),
     ]
 
     survivors = delivery.members.join(converted.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
     previous = read_partitioned(spark, f"{target_root}/sources", SOURCE_DDL)
+    if previous is not None and previous.isEmpty():
+        previous = None  # no run has ended yet
     winners = stage(new_winners(converted, previous), f"{work}/winners")
     if previous is not None:
         keys = winners.select(*LOAD_KEY, "table").distinct()
@@ -168,7 +173,7 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work, pr
         sources = winners.select(*SOURCE_COLUMNS)
     sources = stage(sources, f"{work}/sources")
     winners = winners.select("path", "entry_index", "table", *LOAD_KEY)
-    bundle_of = names.select("path", bundle_name(F.col("nsi_ot_per"), F.col("nsi_number")).alias("bundle"))
+    bundle_of = names.select("path", package_id)
     # Small per-member metadata, pinned once: every per-table job below joins against it.
     meta = delivery.with_table_schema(survivors.drop("content")).select(
         "path", "entry_index", "table", "ext", "schema").join(bundle_of, "path")
@@ -189,7 +194,8 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work, pr
         records = parsed.filter((F.col("kind") == "record") & F.col("accepted")).join(
             xml_winners.filter(F.col("table") == row["table"]), ["path", "entry_index", "schema"]).join(specs, "schema")
         cols = [cast_value(F.element_at("values", i + 1), t).alias(c) for i, (c, t) in enumerate(leaves)]
-        writes.append(_table_write(records, cols, f"{target_root}/tables/{row['table']}"))
+        writes.append(_table_write(records, cols, f"{target_root}/tables/{row['table']}",
+                                   xml_winners.filter(F.col("table") == row["table"])))
 
     files = decoded.filter(F.col("kind") == "file").select("path", "entry_index", "fields")
     dbf_winners = winners.join(meta.filter(F.col("ext") == "dbf").select("path", "entry_index"),
@@ -207,22 +213,22 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work, pr
         cols = [_typed_dbf_column(F.col("values"), F.col("fields"), name, dbf_spark_type(types, profile))
                 .alias(name.lower())
                 for name, types in sorted(fields.items())]
-        writes.append(_table_write(records, cols, f"{target_root}/tables/{table}"))
+        writes.append(_table_write(records, cols, f"{target_root}/tables/{table}", dbf_winners.filter(F.col("table") == table)))
 
     # CSV per converted member, catalogs per converted DBF member, one bundle per package.
-    key = F.concat_ws("/", F.col("bundle"), F.lit("csv"), F.concat(F.col("table"), F.lit(".csv")))
-    meta = meta.select("path", "entry_index", "table", "bundle")
+    key = F.concat_ws("/", F.col("package_id"), F.lit("csv"), F.concat(F.col("table"), F.lit(".csv")))
+    meta = meta.select("path", "entry_index", "table", "package_id")
     lines = xml_csv_lines(parsed, xml, F.lit(None)).unionByName(dbf_csv_lines(decoded, F.lit(None))) \
         .drop("file_key").join(meta, ["path", "entry_index"]).withColumn("file_key", key)
     writes.append(lambda: write_lines(lines, f"{target_root}/csv"))
     catalogs = decoded.filter((F.col("kind") == "file") & F.col("fields").isNotNull()).join(meta, ["path", "entry_index"]) \
-        .select("path", "table", "bundle", field_catalog_json(F.col("fields")).alias("document"))
-    json_docs = catalogs.withColumn("file_key", F.concat_ws("/", "bundle", F.lit("json"),
+        .select("path", "table", "package_id", field_catalog_json(F.col("fields")).alias("document"))
+    json_docs = catalogs.withColumn("file_key", F.concat_ws("/", "package_id", F.lit("json"),
                                                             F.concat(F.col("table"), F.lit(".json"))))
     writes.append(lambda: write_documents(json_docs, f"{target_root}/json"))
     writes.append(lambda: _write_bundles(delivery, lines, catalogs, target_root))
     if loaded_tariffs is not None:
-        writes.append(lambda: _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners))
+        writes.append(lambda: _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners, previous is None))
     run_concurrently(writes)
 
     # Record what now supplies each key last: a stop before this point re-runs the whole batch.
@@ -233,19 +239,32 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work, pr
     return written.drop("package_id").join(delivery.files.select("path"), "path", "left_semi")
 
 
-def _table_write(records: DataFrame, cols: list, path: str):
+def _manifest_lines(manifest: DataFrame) -> DataFrame:
+    """The manifest of every package as CSV lines (file_key, line_no, line), header first."""
+    columns = [c for c in manifest.columns if c != "package_id"]
+    key = F.concat("package_id", F.lit("/manifest.csv")).alias("file_key")
+    texts = F.array(*(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns))
+    header = manifest.select(key, F.lit(-1).alias("line_no"), F.lit(",".join(columns)).alias("line")).distinct()
+    return header.unionByName(manifest.select(key, F.col("entry_index").alias("line_no"), csv_line(texts, quote_all=False).alias("line")))
+
+
+def _table_write(records: DataFrame, cols: list, path: str, delivered: DataFrame):
     stamps = stamp_columns(F.col("nsi_ot_per"), F.col("nsi_number"))
     out = records.select(*cols, *[v.alias(k) for k, v in stamps.items()], *LOAD_KEY)
-    return lambda: replace_partitions(out, path)
+    return lambda: replace_partitions(out, path, delivered=delivered)
 
 
-def _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners) -> None:
-    """Replace the tariff target's load keys that this run's tmu members win."""
+def _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners, first_run) -> None:
+    """Replace the tariff target's load keys that this run's tmu members win.
+
+    Until a run has ended, the target starts from ``loaded_tariffs`` again: a stop may have left it half-written.
+    """
     spark = delivery.files.sparkSession
     current = f"{target_root}/tariffs"
-    if read_partitioned(spark, current, TARGET_DDL) is None:
+    if first_run or read_partitioned(spark, current, TARGET_DDL) is None:
         replace_partitions(loaded_tariffs.select(*TARGET_COLUMNS), current)
-    replace_partitions(tmu_batch(delivery, loaded_at, winners).select(*TARGET_COLUMNS), current)
+    replace_partitions(tmu_batch(delivery, loaded_at, winners).select(*TARGET_COLUMNS), current,
+                       delivered=winners.filter(F.col("table") == "tmu"))
 
 
 def run_concurrently(writes: list, workers: int = 8) -> None:

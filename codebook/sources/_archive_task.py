@@ -32,20 +32,23 @@ def _ext(name):
 
 
 def _read_member(zf, info, cap):
-    """Bytes of one member, or None when it fails to decompress, fails its CRC or exceeds cap."""
+    """(size, hex digest, bytes) of one member; bytes are None beyond ``cap``, all None when it can't be decompressed.
+
+    Members are read in chunks, so size and digest are right however large they are.
+    """
+    digest, size, kept = hashlib.sha256(), 0, []
     try:
-        out = io.BytesIO()
         with zf.open(info) as fh:
-            while True:
-                chunk = fh.read(1 << 20)
-                if not chunk:
-                    break
-                out.write(chunk)
-                if out.tell() > cap:
-                    return None
-        return out.getvalue()
+            while chunk := fh.read(1 << 20):
+                digest.update(chunk)
+                size += len(chunk)
+                if size <= cap:
+                    kept.append(chunk)
+                else:
+                    kept.clear()
     except Exception:
-        return None
+        return None, None, None
+    return size, digest.hexdigest(), b"".join(kept) if size <= cap else None
 
 
 def explode(batches, content_exts, cap):
@@ -78,9 +81,9 @@ def explode(batches, content_exts, cap):
             for index, info in enumerate(infos):
                 name = info.filename
                 is_dir = name.endswith("/")
-                body = _read_member(zf, info, cap)
+                wanted = not is_dir and (content_exts is None or _ext(name) in content_exts)
+                size, digest, body = _read_member(zf, info, cap if wanted else -1)
                 y, mo, d, h, mi, s = info.date_time
-                keep = body is not None and not is_dir and (content_exts is None or _ext(name) in content_exts)
                 for n in passthrough:
                     cols[n].append(row[n])
                 cols["opened"].append(True)
@@ -88,11 +91,11 @@ def explode(batches, content_exts, cap):
                 cols["member_name"].append(name)
                 cols["is_dir"].append(is_dir)
                 cols["modified"].append(f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}")
-                cols["size"].append(None if body is None else len(body))
-                cols["readable"].append(body is not None)
-                cols["sha256"].append(None if body is None else hashlib.sha256(body).hexdigest())
-                cols["content"].append(body if keep else None)
-                held += len(body) if keep else 0
+                cols["size"].append(size)
+                cols["readable"].append(size is not None)
+                cols["sha256"].append(digest)
+                cols["content"].append(body)
+                held += len(body or b"")
                 if len(cols["opened"]) >= _FLUSH_ROWS or held >= _FLUSH_BYTES:
                     yield pa.RecordBatch.from_pydict(cols, schema=schema)
                     cols = {f.name: [] for f in schema}

@@ -34,8 +34,9 @@ def expand_archives(packages: DataFrame, content_exts: tuple[str, ...] | None =
     gives one row with ``opened`` false and null entry columns, so that bad
     archives and entries come out of a single pass.  ``readable`` is false
     when an entry fails to decompress or its CRC does not match (``size`` and
-    ``sha256``, the lower-case hex digest of the uncompressed bytes, are then null).  ``content`` is kept only for readable, non-directory entries
-    whose extension is in ``content_exts`` (None: all).
+    ``sha256``, the lower-case hex digest of the uncompressed bytes, are then
+    null).  ``content`` is kept only for readable, non-directory entries whose
+    extension is in ``content_exts`` (None: all) and that fit in one binary cell.
     """
     ship_task_modules()
     exts = None if content_exts is None else frozenset(content_exts)

@@ -1,10 +1,12 @@
 """Package names, archives, members, survivors, manifests and rejects on made-up packages."""
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from codebook.operators import audit
 from codebook.operators.delivery import Delivery, parse_package_names
-from codebook.sources.archive import explode_archives
+from codebook.sources.archive import expand_archives, explode_archives
 from tests.builders import NO_RECORD_XSD, V016_DOC, V016_XSD, dbf, listing, schemas, zip_bytes
 
 DRG = dbf([("CODE", "C", 4, 0)], [[b"A1"], [b"B2"]], deleted={1})
@@ -127,3 +129,10 @@ def test_read_files_from_a_folder(spark):
     manifest = audit.build_manifest(Delivery(files, xsd)).collect()
     assert sorted((r.package_name, r.nsi_ot_per, r.records_read) for r in manifest) == [
         ("NSI01251.zip", "0125", 1), ("NSI02251.zip", "0225", 1)]
+
+
+def test_size_and_digest_of_members_beyond_one_cell(spark):
+    packages = listing(spark, [("/in/NSI01251.zip", zip_bytes([("a.xml", b"12345678"), ("b.xml", b"123")]))])
+    rows = expand_archives(packages, max_member_bytes=4).orderBy("entry_index").collect()
+    assert [(r.size, r.readable, r.content and bytes(r.content)) for r in rows] == [(8, True, None), (3, True, b"123")]
+    assert rows[0].sha256 == hashlib.sha256(b"12345678").hexdigest()

@@ -64,6 +64,35 @@ def test_rerun_and_order(spark):
     assert snapshot(spark, other) == once
 
 
+def test_a_later_empty_table_empties_its_load(spark):
+    root = tempfile.mkdtemp(prefix="codebook-ingest-")
+    xsd = schemas(spark, [("v016.xsd", V016_XSD)])
+    run(spark, root, "ab")
+    empty = zip_bytes([("tmu0125.dbf", dbf(TMU, [])), ("V0160125.xml", b"<packet/>")])  # made up for the test
+    later = spark.createDataFrame([("/in/c/NSI01251.zip", datetime.datetime(2025, 2, 1), len(empty), bytearray(empty))],
+                                  files(spark, "a").schema)
+    ingest_packages(Delivery(later, xsd), root, target(spark), LOAD)
+    tariffs, tmu, v016, sources = snapshot(spark, root)
+    assert [t[12] for t in tariffs] == ["1224"] and not tmu and not v016
+    assert {s[1] for s in sources} == {"/in/c/NSI01251.zip"}
+
+
+def test_packages_of_one_load_key_have_files_of_their_own(spark):
+    root = tempfile.mkdtemp(prefix="codebook-ingest-")
+    run(spark, root, "ab")
+
+    def texts(kind):
+        rows = spark.read.text(f"{root}/{kind}", wholetext=True).collect()
+        return sorted((r.file_key.split("/", 1)[1], r.value) for r in rows)
+
+    names, csv = zip(*texts("csv"))
+    assert names == ("csv/tmu.csv", "csv/tmu.csv", "csv/v016.csv")
+    assert [text.count("CODE_LPU") for text in csv[:2]] == [1, 1] and sorted(len(text.splitlines()) for text in csv[:2]) == [2, 3]
+    assert [text.count("columns") for _, text in texts("json")] == [1, 1]
+    manifests = [text.splitlines() for _, text in texts("manifest_csv")]
+    assert sorted(map(len, manifests)) == [2, 3] and all("sha256" in lines[0] for lines in manifests)
+
+
 def test_stream_over_package_files(spark):
     import os
 
