@@ -34,7 +34,7 @@ from codebook.operators.delivery import Delivery
 from codebook.operators.tariffs import LOAD_KEY, TARGET_COLUMNS
 from codebook.operators.xml_tables import cast_value, schema_specs_of
 from codebook.plans.convert import dbf_csv_lines, xml_csv_lines
-from codebook.sinks.bundles import bundle_name, pack_bundles, shared_entries
+from codebook.sinks.bundles import bundle_name, pack_bundles
 from codebook.sinks.files import csv_line, field_catalog_json, write_documents, write_lines
 from codebook.sinks.tables import read_partitioned, replace_partitions
 from codebook.sources.dbf import decode_dbf
@@ -293,14 +293,15 @@ def _write_bundles(delivery: Delivery, lines: DataFrame, catalogs: DataFrame, ta
                                    F.encode("document", "UTF-8").alias("data"))
     xsd = delivery.xsd_schemas.select(F.concat(F.lit("xsd/"), F.col("file_name")).alias("entry"),
                                       F.lit(3).alias("ord"), F.encode("content", "UTF-8").alias("data"))
-    shared = shared_entries(xsd)
     source = delivery.files.select("path", F.concat(F.lit("source/"), F.substring_index("path", "/", -1)).alias("entry"),
                                    F.lit("source").alias("kind"), F.lit(4).alias("ord"), F.col("content").alias("data"))
     entries = csv_entries.unionByName(json_entries).unionByName(source).join(packages, "path")
-    names = F.array(*[F.lit(e) for e, _, _ in shared]) if shared else F.array().cast("array<string>")
-    xsd_listed = packages.select("path", "bundle_name", F.explode(names).alias("entry"), F.lit("xsd").alias("kind"))
+    # Only the schemas' names reach the driver; their bytes join each package's entries by name.
+    names = F.array(*(F.lit(r["entry"]) for r in xsd.select("entry").collect())).cast("array<string>")
+    schemas = packages.withColumn("entry", F.explode(names)).withColumn("kind", F.lit("xsd")).join(xsd, "entry")
+    entries = entries.unionByName(schemas)
     package_id = F.substring(F.sha2(F.col("path"), 256), 1, 16).alias("package_id")
-    listed = entries.select("path", "bundle_name", "entry", "kind").unionByName(xsd_listed)
+    listed = entries.select("path", "bundle_name", "entry", "kind")
     replace_partitions(listed.withColumn("package_id", package_id), f"{target_root}/bundle_entries", ["package_id"])
-    replace_partitions(pack_bundles(entries, shared).withColumn("package_id", package_id),
+    replace_partitions(pack_bundles(entries).withColumn("package_id", package_id),
                        f"{target_root}/bundles", ["package_id"])

@@ -8,21 +8,16 @@ import pyarrow as pa
 OUT_SCHEMA = pa.schema([("path", pa.string()), ("bundle_name", pa.string()), ("archive", pa.binary())])
 
 
-def pack(table, shared=()):
-    """One group = one package: rows (path, bundle_name, entry, ord, data) -> one archive row.
-
-    ``shared`` entries (entry, ord, data) go into every bundle, in ``ord`` order with the rest.
-    """
+def pack(table):
+    """One group = one package: rows (path, bundle_name, entry, ord, data) -> one archive row, entries in ``ord`` order."""
     entries = table.column("entry").to_pylist()
     ords = table.column("ord").to_pylist()
     data = table.column("data")
     items = [(ords[i], entries[i], i) for i in range(table.num_rows)]
-    items += [(o, e, -1 - k) for k, (e, o, _) in enumerate(shared)]
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_DEFLATED) as zf:
         for _, entry, i in sorted(items, key=lambda x: (x[0], x[1])):
-            body = data[i].as_py() if i >= 0 else shared[-1 - i][2]
-            zf.writestr(entry, body or b"")
+            zf.writestr(entry, data[i].as_py() or b"")
     path = table.column("path")[0].as_py()
     name = table.column("bundle_name")[0].as_py()
     return pa.table({"path": [path], "bundle_name": [name], "archive": [buf.getvalue()]}, schema=OUT_SCHEMA)

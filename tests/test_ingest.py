@@ -2,7 +2,9 @@
 
 import datetime
 import decimal
+import io
 import tempfile
+import zipfile
 
 from codebook.operators.delivery import Delivery
 from codebook.plans.ingest import SOURCE_DDL, TARGET_DDL, ingest_packages
@@ -89,6 +91,11 @@ def test_packages_of_one_load_key_have_files_of_their_own(spark):
     assert names == ("csv/tmu.csv", "csv/tmu.csv", "csv/v016.csv")
     assert [text.count("CODE_LPU") for text in csv[:2]] == [1, 1] and sorted(len(text.splitlines()) for text in csv[:2]) == [2, 3]
     assert [text.count("columns") for _, text in texts("json")] == [1, 1]
+    bundles = {r.path: zipfile.ZipFile(io.BytesIO(r.archive)) for r in spark.read.parquet(f"{root}/bundles").collect()}
+    first = bundles["/in/a/NSI01251.zip"]
+    assert first.namelist() == ["csv/tmu.csv", "csv/v016.csv", "json/tmu.json", "xsd/v016.xsd", "source/NSI01251.zip"]
+    assert first.read("csv/tmu.csv").decode() in csv and first.read("xsd/v016.xsd").decode() == V016_XSD
+    assert first.read("source/NSI01251.zip") == bytes(files(spark, "a").first().content)
     manifests = [text.splitlines() for _, text in texts("manifest_csv")]
     assert sorted(map(len, manifests)) == [2, 3] and all("sha256" in lines[0] for lines in manifests)
 
