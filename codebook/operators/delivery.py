@@ -115,8 +115,7 @@ class Delivery:
         """Routed members with a ``survivor`` flag.
 
         The survivors are decided on metadata and joined back on (path,
-        entry_index), the keys the members are already partitioned by, so the
-        member bytes are not shuffled again.
+        entry_index).
         """
         flags = self.survivors.select("path", "entry_index", F.lit(True).alias("survivor"))
         joined = self.routed.join(flags, ["path", "entry_index"], "left")
