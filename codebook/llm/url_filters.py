@@ -55,7 +55,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFr
 
     Links come from the pages' own html and, if given, from ``redirects`` (two
     columns of addresses).  A page without a rule is allowed if a rule allows one
-    of its aliases, else blocked if a rule blocks one, else allowed.  Null or
+    of its aliases, else blocked if a rule blocks one, else allowed.  Aliases count
+    whether or not they are pages of the table themselves.  Null or
     malformed addresses have no host, fit no rule, have no alias and are allowed.
     """
     url = F.col("url")
@@ -70,11 +71,14 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFr
     site = F.regexp_extract(start, r"(?s)^(.*?://[^/?#]*)", 1)
     target = F.when(to.startswith("/") & ~to.startswith("//"), F.concat(site, to)).when(
         to.startswith("//"), F.concat(F.lit("http:"), to)).otherwise(to)
-    edges = (links.where((url_host(start) != "") & (url_host(target) != ""))
-             .select(F.xxhash64(address(start)).alias("a"), F.xxhash64(address(target)).alias("b")))
-    groups = connected_components(edges)
+    ends = [F.struct(F.xxhash64(address(end)).alias("node"), best_rule(rules, url_host(end), url_path(end))[1].alias("decision"))
+            for end in (start, target)]
+    edges = staged(links.where((url_host(start) != "") & (url_host(target) != "")).select(ends[0].alias("a"), ends[1].alias("b")), "url-links")
+    groups = connected_components(edges.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
     judged = staged(judged.join(groups, "node", "left").withColumn("page", F.coalesce("component", "node")), "judged-urls")
-    ruled = (judged.where("decision is not null and page is not null").groupBy("page")
+    linked = (edges.select(F.inline(F.array("a", "b"))).where("decision is not null").distinct()
+              .join(groups, "node", "left").select(F.coalesce("component", "node").alias("page"), "decision"))
+    ruled = (judged.where("decision is not null and page is not null").select("page", "decision").union(linked).groupBy("page")
              .agg(F.min("decision").alias("inherited")))
     return judged.join(ruled, "page", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("decision", "inherited", F.lit("allow")).alias("verdict"))

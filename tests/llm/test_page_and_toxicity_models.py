@@ -20,6 +20,17 @@ def test_blocks_and_allows_reach_aliases(spark):
     assert url_filters.judge_urls(pages.limit(0), jobs.URL_RULES).count() == 0
 
 
+def test_rules_reach_pages_through_addresses_outside_the_table(spark):
+    pages = spark.createDataFrame([  # made up for the test
+        (1, "http://a.example.com/1", '<link rel="canonical" href="http://bad.example.net/y">'),
+        (2, "http://b.example.com/2", '<link rel="canonical" href="http://bad.example.net/2">'
+                                      '<meta http-equiv="refresh" content="0; url=http://example.net/en/2">'),
+        (3, "http://c.example.com/3", None), (4, "http://d.example.com/4", None)], "page_id long, url string, html string")
+    redirects = spark.createDataFrame([("http://bad.example.net/z", "http://c.example.com/3")], "start string, target string")
+    got = {r.page_id: r.verdict for r in url_filters.judge_urls(pages, jobs.URL_RULES, redirects).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
 def test_languages_of_odd_pages(spark, data_root):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
