@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codebook.llm import decontamination, jobs, line_dedup, packing, quality, simhash
-from codebook.llm.tables import staged, table
+from codebook.llm.tables import staged, table, text_key
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,10 +27,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).select(F.col("component_id").alias("first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest id of each group of near duplicates; one without an id only if all lack one.
+
+    Documents that share an id, or have none, are told apart by their texts.
+    """
+    keyed = docs.withColumn("text_key", text_key())
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = (simhash.near_duplicates(keyed.select(row.alias("doc_id"), "text"))
+             .select(F.col("component_id.doc_id").alias("first"), F.col("component_id.text_key").alias("first_key")).distinct())
+    kept = keyed.join(first, F.col("doc_id").eqNullSafe(F.col("first")) & (F.col("text_key") == F.col("first_key")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
