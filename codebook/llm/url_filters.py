@@ -18,6 +18,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Where a page declares another address: a canonical link, in either attribute order, or an immediate refresh.
 LINKS = [r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""",
          r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""]
+#: Parameters of an address that do not change the page.
+TRACKING = r"^(utm_[^=]*|gclid|fbclid)(=|$)"
 
 
 def url_host(url: Column) -> Column:
@@ -45,9 +47,17 @@ def best_rule(rules: list[tuple[str, str]], host: Column, path: Column) -> tuple
     return rule, verdict
 
 
+def url_query(url: Column) -> Column:
+    """What follows the first question mark up to a hash, without parameters that only track visitors; else empty."""
+    parts = F.split(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), "&")
+    return F.coalesce(F.array_join(F.filter(parts, lambda part: (part != "") & ~part.rlike(TRACKING)), "&"), F.lit(""))
+
+
 def address(url: Column) -> Column:
-    """One form for addresses that serve one page: no scheme, www., m., query, hash, .html or final slash."""
-    return F.concat(F.regexp_replace(url_host(url), r"^(www|m)\.", ""), F.regexp_replace(url_path(url), r"(\.html?|/+)$", ""))
+    """One form for addresses that serve one page: no scheme, www., m., hash, .html, final slash or tracking parameters."""
+    query = url_query(url)
+    return F.concat(F.regexp_replace(url_host(url), r"^(www|m)\.", ""), F.regexp_replace(url_path(url), r"(\.html?|/+)$", ""),
+                    F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFrame | None = None) -> DataFrame:
@@ -64,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFr
     rule, decision = best_rule(rules, url_host(url), url_path(url))
     judged = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), rule.alias("rule"),
                           decision.alias("decision"), key.alias("node"))
-    links = pages.select(url, F.explode(F.array(*(F.regexp_extract("html", p, 1) for p in LINKS))).alias("to"))
+    links = pages.select(url, F.explode(F.array(*(F.replace(F.regexp_extract("html", p, 1), F.lit("&amp;"), F.lit("&")) for p in LINKS))).alias("to"))
     if redirects is not None:
         links = links.union(redirects)
     start, to = F.col("url"), F.col("to")

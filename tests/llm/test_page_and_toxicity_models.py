@@ -31,6 +31,16 @@ def test_rules_reach_pages_through_addresses_outside_the_table(spark):
     assert got == {1: "block", 2: "allow", 3: "block", 4: "allow"}
 
 
+def test_pages_told_apart_by_their_query_are_judged_apart(spark):
+    pages = spark.createDataFrame([  # made up for the test
+        (1, "http://a.example.com/view?id=1", '<link rel="canonical" href="http://bad.example.net/y">'),
+        (2, "http://a.example.com/view?id=2", None), (3, "http://www.a.example.com/view?utm_source=x&id=1#top", None),
+        (4, "http://b.example.com/", '<link rel="canonical" href="http://a.example.com/view?id=1&amp;utm_medium=y">'),
+        (5, "http://a.example.com/view", None)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filters.judge_urls(pages, jobs.URL_RULES).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "allow"}
+
+
 def test_languages_of_odd_pages(spark, data_root):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
