@@ -3,10 +3,12 @@
 The model is a recursion: the chance of a word after another comes from
 Good-Turing discounted pair counts; what discounting frees goes to unseen pairs
 in proportion to the single-word model, scaled so that each history sums to one.
-The single-word model knows the ``CLASSES`` most frequent words one by one; all
-others form one class, within which a word's own count decides.  That class also
-holds the word never seen.  So tables kept per word class have a fixed size and
-may be broadcast, while counts of words and pairs stay in distributed tables.
+Every word seen in training counts by itself, as history and after one; all words
+never seen share one place.  The ``CLASSES`` most frequent words have a number each.
+Tables by number have a fixed size and are broadcast, and pairs of two such words
+take a short way.  Pairs with any other word, and what is known of such words as
+histories, stay in distributed tables keyed by hash.  The number of classes changes
+what a run costs, not the scores.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codebook.llm.flat_text import ASCII_LOWER, SpanHasher, mix, slices, words
@@ -34,7 +36,9 @@ DISCOUNTED = 5
 GROUP_TOKENS = 1 << 20
 #: Pairs with at least this share of the training tokens, so at most 2**20 of them, are scored where the texts are.
 FREQUENT_SHARE = 2.0 ** -20
-_END = np.uint64(0x5E0F7E47)
+#: Set in the hash of every word; as signed numbers hashes are negative and classes are not.
+_HASHED = np.uint64(1 << 63)
+_END = np.uint64(0x5E0F7E47) | _HASHED
 _CODEC = "zstd"
 
 
@@ -95,7 +99,7 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Hashes of the words of each text with an end token after them, and where each text begins."""
     lowered = ASCII_LOWER[data]
     found = words(lowered, offsets)
-    return np.insert(SpanHasher(lowered)(found.starts, found.ends), found.first[1:], _END), found.first + np.arange(len(offsets))
+    return np.insert(SpanHasher(lowered)(found.starts, found.ends) | _HASHED, found.first[1:], _END), found.first + np.arange(len(offsets))
 
 
 def _tally(texts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -161,9 +165,26 @@ def good_turing(count_of_counts: np.ndarray, limit: int = DISCOUNTED) -> np.ndar
     return np.append(1.0, np.where((factor > 0) & (factor < 1), factor, r / (r + 1)))
 
 
-def backoff(pairs: DataFrame, classes: Classes) -> Backoff:
-    """Weights from the table of pair counts; what reaches the driver has one row per word class at most."""
-    sizes = {r.n: r.pairs for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()}
+def history_sums(pairs: DataFrame, discount: np.ndarray) -> DataFrame:
+    """Per history its tokens, what discounting keeps of them, and the single-word model's chance of all words seen after it."""
+    return (pairs.withColumn("kept", kept_count(discount)).groupBy("history")
+            .agg(F.sum("n").cast("double").alias("total"), F.sum("kept").alias("kept"), F.sum("chance").alias("seen")))
+
+
+def kept_count(discount: np.ndarray) -> Column:
+    """The discounted count of a pair that occurs n times."""
+    factors = F.array(*map(F.lit, [*discount.tolist(), 1.0]))
+    return F.col("n") * F.get(factors, F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+
+
+def backoff(pairs: DataFrame, classes: Classes, apart: DataFrame | None = None) -> Backoff:
+    """Weights from the table of pair counts; what reaches the driver has one row per word class at most.
+
+    ``apart`` has the pairs with a word outside the classes (by its hash) and the
+    single-word model's chance of each pair's second word.
+    """
+    counted = pairs.select("n") if apart is None else pairs.select("n").union(apart.select("n"))
+    sizes = {r.n: r.pairs for r in counted.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()}
     discount = good_turing(np.array([sizes.get(r, 0) for r in range(1, DISCOUNTED + 2)]))
     chance = pairs.sparkSession.sparkContext.broadcast(classes.chances())
 
@@ -176,11 +197,13 @@ def backoff(pairs: DataFrame, classes: Classes) -> Backoff:
                 [pa.array(at), *(pa.array(np.bincount(place, x, len(at))) for x in (n, kept, chance.value[word]))],
                 ["history", "total", "kept", "seen"])
 
-    rows = (pairs.select("history", "word", "n").transform(map_batches, sums, "history long, total double, kept double, seen double")
-            .groupBy("history").agg(*(F.sum(c).alias(c) for c in ("total", "kept", "seen"))).toArrow())
+    rows = pairs.select("history", "word", "n").transform(map_batches, sums, "history long, total double, kept double, seen double")
+    if apart is not None:
+        rows = rows.union(history_sums(apart.where("history >= 0"), discount))
+    rows = (rows.groupBy("history").agg(*(F.sum(c).alias(c) for c in ("total", "kept", "seen"))).toArrow())
     at, (total, kept, seen) = rows["history"].to_numpy(), (rows[c].to_numpy() for c in ("total", "kept", "seen"))
     totals, weight = np.ones(classes.other + 2), np.ones(classes.other + 2)
-    free = 1 - seen > 1e-9
+    free = 1 - seen > 0.5 / (classes.tokens + classes.distinct + 1)
     totals[at] = np.where(free, total + 1, np.maximum(kept, 1e-9))
     weight[at] = np.where(free, (1 - kept / (total + 1)) / np.where(free, 1 - seen, 1), 0)
     return Backoff(discount, totals, weight)
@@ -201,6 +224,37 @@ def frequent_pairs(pairs: DataFrame, classes: Classes, model: Backoff) -> Freque
     return FrequentPairs(np.append(-1, pair[order]), np.append(0.0, logs[order]))
 
 
+def by_word(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
+    """A row per word class, to be broadcast in joins."""
+    size = len(next(iter(columns.values())))
+    return F.broadcast(spark.createDataFrame(pa.table({"class": np.arange(size), **columns})))
+
+
+def with_chances(pairs: DataFrame, counts: DataFrame, classes: Classes) -> DataFrame:
+    """Adds the single-word model's chance of each pair's second word."""
+    scale = float(classes.tokens + classes.distinct + 1)
+    known = by_word(pairs.sparkSession, chance=classes.chances())
+    hashed = counts.select("word", ((F.col("n") + 1) / scale).alias("chance"))
+    columns = ["history", "word", "n", "chance"]
+    return (pairs.where("word >= 0").join(known, F.col("word") == F.col("class")).select(*columns)
+            .union(pairs.where("word < 0").join(hashed, "word").select(*columns)))
+
+
+def histories_apart(apart: DataFrame, discount: np.ndarray) -> DataFrame:
+    """Total and weight, as in ``Backoff``, of each history outside the classes."""
+    return history_sums(apart.where("history < 0"), discount).select(
+        "history", (F.col("total") + 1).alias("total"), ((1 - F.col("kept") / (F.col("total") + 1)) / (1 - F.col("seen"))).alias("weight"))
+
+
+def gains(apart: DataFrame, histories: DataFrame, model: Backoff) -> DataFrame:
+    """How much the log10 chance of each pair lies above what backing off would give it."""
+    known = by_word(apart.sparkSession, total=model.total, weight=model.weight)
+    columns = ["history", "word", "n", "chance", "total", "weight"]
+    rows = (apart.where("history >= 0").join(known, F.col("history") == F.col("class")).select(*columns)
+            .union(apart.where("history < 0").join(histories, "history").select(*columns)))
+    return rows.select("history", "word", F.log10(kept_count(model.discount) / F.col("total") / F.col("weight") / F.col("chance")).alias("gain"))
+
+
 def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Scores whole texts under a model of the training texts.
 
@@ -221,7 +275,7 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
     numbers = ["copies", "n_tokens", "n_known", "base", "score"]
 
     def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over words with a class of their own, and the other words for a join."""
+        """Sums over words with a class of their own, and for joins the other words and the pairs that hold one."""
         for batch in batches:
             for row, last, data, offsets in slices(batch.column("text")):
                 hashes, first = _tokens(data, offsets)
@@ -232,11 +286,22 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
                 texts, word, n = _tally(owner[~own], hashes[~own])
                 bounds = np.searchsorted(texts, np.arange(last - row + 1)).astype(np.int32)
                 others = pa.StructArray.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "times"])
+                word = np.where(own, place, hashes.view(np.int64))
+                history = np.roll(word, 1)
+                history[first[:-1]] = table.other + 1
+                apart = np.flatnonzero((history < 0) | (word < 0))
+                order = apart[np.lexsort((word[apart], history[apart], owner[apart]))]
+                text, history, word = owner[order], history[order], word[order]
+                new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (history[1:] != history[:-1]) | (word[1:] != word[:-1]))[:len(order)])
+                pairs = pa.StructArray.from_arrays(
+                    [pa.array(history[new]), pa.array(word[new]), pa.array(np.diff(np.append(new, len(order))))], ["history", "word", "times"])
+                ends = np.searchsorted(text[new], np.arange(last - row + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(row, last - row) for c in keys), pa.array(np.diff(first)),
+                    [*(batch.column(c).slice(row, last - row) for c in [*keys, "training"]), pa.array(np.diff(first)),
                      pa.array(np.bincount(owner[own], minlength=last - row)),
-                     pa.array(np.bincount(owner[own], base[own], last - row).astype(float)), pa.ListArray.from_arrays(pa.array(bounds), others)],
-                    [*keys, "n_tokens", "n_known", "base", "others"])
+                     pa.array(np.bincount(owner[own], base[own], last - row).astype(float)), pa.ListArray.from_arrays(pa.array(bounds), others),
+                     pa.ListArray.from_arrays(pa.array(ends), pairs)],
+                    [*keys, "training", "n_tokens", "n_known", "base", "others", "pairs"])
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]]:
         """Whole texts with about ``GROUP_TOKENS`` tokens: their rows, and the class before, class and text of every token."""
@@ -266,10 +331,12 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
 
     def training_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, history, word, _ in groups(batches):
-            pair, n = np.unique(_pair(history, word), return_counts=True)
+            own = (history != shared.value.other) & (word != shared.value.other)
+            pair, n = np.unique(_pair(history[own], word[own]), return_counts=True)
             history, word = _classes(pair)
             found = [(at, len(part), _pack(history[part], word[part], n[part])) for at, part in dealt(pair)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["bucket", "size", "pairs"])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["bucket", "size", "pairs"])
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Adds up the counts of a partition's pairs."""
@@ -281,14 +348,22 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*map(pa.array, _classes(pair)), pa.array(n)], ["history", "word", "n"])
 
     def text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Scores frequent pairs at once and deals out the others; a group's first row has its texts and their scores so far."""
+        """Scores frequent pairs at once and deals out the others; a group's first row has its texts and their scores so far.
+
+        Of a pair with one word outside the classes, the other word's part in backing off counts here.
+        """
         first = TaskContext.get().partitionId() << 32
         for group, (texts, history, word, text) in enumerate(groups(batches), first):
             pair, often = _pair(history, word), frequent.value
             place = np.minimum(np.searchsorted(often.pairs, pair), len(often.pairs) - 1)
-            known = often.pairs[place] == pair
-            sums = np.bincount(text[known], often.logs[place[known]], len(texts))
-            both, n = np.unique(pair[~known] << 25 | text[~known], return_counts=True)
+            known, other = often.pairs[place] == pair, shared.value.other
+            before, after, logs = (history != other) & (word == other), (history == other) & (word != other), np.zeros(len(pair))
+            logs[known] = often.logs[place[known]]
+            logs[before] = np.log10(model.value.weight)[history[before]]
+            logs[after] = np.log10(chances.value)[word[after]]
+            sums = np.bincount(text, logs, len(texts))
+            asked = ~known & (history != other) & (word != other)
+            both, n = np.unique(pair[asked] << 25 | text[asked], return_counts=True)
             pair, text = both >> 25, both & (1 << 25) - 1
             history, word = _classes(pair)
             flags = text * 2 + texts.field("training").to_numpy(zero_copy_only=False)[text]
@@ -345,12 +420,16 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
                 total[_unpack(used, size, 1)[0]] += np.frombuffer(sums)
             yield pa.RecordBatch.from_arrays([*texts.flatten(), pa.array(total)], [*keys, "score"])
 
-    single = staged(rows.transform(map_batches, singles, f"doc_id {kind}, text_key long, n_tokens long, n_known long, base double, "
-                                                         "others array<struct<word:long,times:long>>"), "single-words")
+    single = staged(rows.transform(map_batches, singles, f"doc_id {kind}, text_key long, training boolean, n_tokens long, n_known long, base double, "
+                                                         "others array<struct<word:long,times:long>>, "
+                                                         "pairs array<struct<history:long,word:long,times:long>>"), "single-words")
     known_pairs = (rows.where("training").select("training", "text").transform(map_batches, training_pairs, "bucket long, size long, pairs binary")
                    .repartition(buckets, "bucket").transform(map_batches, table, "history long, word long, n long"))
     pairs = stage(known_pairs, f"{path}/words=2")
-    weights = backoff(pairs, known)
+    apart = (single.where("training").select(F.inline("pairs")).groupBy("history", "word").agg(F.sum("times").alias("n"))
+             .transform(with_chances, counts, known).transform(stage, f"{path}/words=2-apart"))
+    weights = backoff(pairs, known, apart)
+    histories = stage(histories_apart(apart, weights.discount), f"{path}/histories")
     model, chances = context.broadcast(weights), context.broadcast(known.chances())
     frequent = context.broadcast(frequent_pairs(pairs, known, weights))
     answer = f"group long, size long, pairs binary, sums binary, texts array<struct<doc_id:{kind},text_key:long>>"
@@ -360,13 +439,16 @@ def score(documents: DataFrame, classes: int = CLASSES) -> DataFrame:
                .select(*keys, *(F.lit(0).cast("long").alias(c) for c in numbers[:3]), F.lit(0.0).alias("base"), "score"))
 
     own = single.select(*keys, F.lit(1).cast("long").alias("copies"), "n_tokens", "n_known", "base", F.lit(0.0).alias("score"))
-    rare = (single.select(*keys, F.inline("others")).join(counts, "word", "left")
+    scale = float(np.log10(known.tokens + known.distinct + 1))
+    after = counts.join(histories.select(F.col("history").alias("word"), "weight"), "word", "left")
+    rare = (single.select(*keys, F.inline("others")).join(after, "word", "left")
             .withColumn("log", F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1))
             .select(*keys, F.lit(0).cast("long"), F.lit(0).cast("long"), F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0),
-                    "log", F.col("log") - F.col("times") * float(np.log10(known.other_mass()))))
-    total = own.union(rare).union(chained).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in numbers))
+                    "log", F.col("log") + F.col("times") * (F.log10(F.coalesce("weight", F.lit(1.0))) - scale)))
+    seen = (single.select(*keys, F.inline("pairs")).join(gains(apart, histories, weights), ["history", "word"])
+            .select(*keys, *(F.lit(0).cast("long") for _ in numbers[:3]), F.lit(0.0), F.col("times") * F.col("gain")))
+    total = own.union(rare).union(seen).union(chained).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in numbers))
     each = {c: (F.col(c) / F.col("copies")) for c in numbers}
-    scale = float(np.log10(known.tokens + known.distinct + 1))
     return total.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
         "doc_id", each["n_tokens"].cast("long").alias("n_tokens"), each["n_known"].cast("long").alias("n_known"),
         F.lit(known.tokens).cast("long").alias("train_tokens"), (each["base"] - each["n_tokens"] * scale).alias("base_score"),

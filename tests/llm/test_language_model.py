@@ -34,15 +34,14 @@ def test_whole_table_beats_single_words_on_held_out_texts(spark, data_root):
     assert sum(r.score for r in got if r.held_out) > sum(r.base_score for r in got if r.held_out)
 
 
-def backoff_scores(rows, limit):
-    """Scores of (doc_id, text, training) rows, worked out token by token; the ``limit`` most frequent words have classes."""
+def backoff_scores(rows):
+    """Scores of (doc_id, text, training) rows, worked out token by token; every word seen in training counts by itself."""
     words = Counter(t for _, text, train in rows if train for t in tokens(text))
-    own, total, distinct = {w for w, _ in words.most_common(limit)}, sum(words.values()), len(words)
-    rest = total - sum(words[w] for w in own) + distinct - len(own) + 1
-    single = {**{w: (words[w] + 1) / (total + distinct + 1) for w in own}, "<other>": rest / (total + distinct + 1)}
+    total, distinct = sum(words.values()), len(words)
+    single = {**{w: (words[w] + 1) / (total + distinct + 1) for w in words}, "<unseen>": 1 / (total + distinct + 1)}
 
     def chain(text):
-        classes = [t if t in own else "<other>" for t in tokens(text)]
+        classes = [t if t in words else "<unseen>" for t in tokens(text)]
         return zip(["<start>", *classes], classes)
 
     pairs = Counter(pair for _, text, train in rows if train for pair in chain(text))
@@ -58,16 +57,15 @@ def backoff_scores(rows, limit):
         return after[word] / size if word in after else (1 - sum(after.values()) / size) / free * single[word]
 
     known = {pair: chance(*pair) for _, text, _ in rows for pair in set(chain(text))}
-    return sorted((str(i), len(tokens(text)), round(sum(math.log10(known[pair]) for pair in chain(text))
-                   + sum(math.log10((words[t] + 1) / rest) for t in tokens(text) if t not in own), 4)) for i, text, _ in rows)
+    return sorted((str(i), len(tokens(text)), round(sum(math.log10(known[pair]) for pair in chain(text)), 4)) for i, text, _ in rows)
 
 
-@pytest.mark.parametrize(("classes", "share"), [(2, 2.0 ** -20), (1000, 2.0 ** -20), (1000, 0.01), (1000, 2.0)])
+@pytest.mark.parametrize(("classes", "share"), [(0, 2.0 ** -20), (2, 2.0 ** -20), (20, 2.0 ** -20), (1000, 2.0 ** -20), (1000, 0.01), (1000, 2.0)])
 def test_scores_equal_those_worked_out_token_by_token(odd_documents, monkeypatch, classes, share):
     monkeypatch.setattr(language_model, "FREQUENT_SHARE", share)
     documents = odd_documents.selectExpr("doc_id", "text", "coalesce(doc_id % 3 > 0, false) as training")
     got = sorted((str(r.doc_id), r.n_tokens, round(r.score, 4)) for r in score(documents, classes).collect())
-    for mine, theirs in zip(got, backoff_scores([tuple(r) for r in documents.collect()], classes), strict=True):
+    for mine, theirs in zip(got, backoff_scores([tuple(r) for r in documents.collect()]), strict=True):
         assert mine[:2] == theirs[:2] and mine[2] == pytest.approx(theirs[2], abs=2e-4)
 
 
