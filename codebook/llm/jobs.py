@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codebook.llm import (decontamination, language, language_model, line_dedup, packing, quality, simhash, substring_dedup,
-                          toxicity, url_filters)
+from codebook.llm import (decontamination, exact_dedup, language, language_model, line_dedup, packing, quality, simhash,
+                          substring_dedup, toxicity, url_filters)
 from codebook.llm.tables import table
 
 
@@ -88,3 +88,9 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scores = language_model.score(table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("training")))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def equal_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the one that stays of all with the same text, and how many these are."""
+    groups = exact_dedup.equal_texts(table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

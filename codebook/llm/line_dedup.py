@@ -24,12 +24,15 @@ def split_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A-Z in lower case and all else as it was."""
+    only_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def line_key(line: Column) -> Column:
     """What two equal lines share: the line without blanks at its ends, A-Z in lower case."""
-    only_ascii = F.octet_length(line) == F.char_length(line)
-    lowered = F.when(only_ascii, F.lower(line)).otherwise(
-        F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
-    return F.btrim(lowered, F.lit(BLANKS))
+    return F.btrim(ascii_lower(line), F.lit(BLANKS))
 
 
 def keep_bitmaps(documents: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
