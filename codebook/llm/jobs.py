@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codebook.llm import (decontamination, exact_dedup, language, language_model, line_dedup, packing, quality, simhash,
-                          substring_dedup, toxicity, url_filters)
+from codebook.llm import (collocations, decontamination, exact_dedup, language, language_model, line_dedup, packing,
+                          quality, simhash, substring_dedup, toxicity, url_filters)
 from codebook.llm.tables import table
 
 
@@ -94,3 +94,8 @@ def equal_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the one that stays of all with the same text, and how many these are."""
     groups = exact_dedup.equal_texts(table(spark, tables_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
