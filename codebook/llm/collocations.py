@@ -5,14 +5,15 @@ the words of a text give the fingerprint of any run of words in one step.  Three
 passes count fingerprints of single words, of pairs of frequent words, and of
 longer runs made of frequent pairs only.  So most runs are never shuffled.
 
-The last pass looks up frequent fingerprints in the texts again.  Each task keeps
-a pointer to the first occurrence of every fingerprint, compares all others with
-the words there, and reads the phrase from the text.  The final counts are those
-of phrases, so fingerprints that collide only cost time.
+Every count comes with a pointer to the text with the smallest hash that holds the
+phrase.  As these are few texts, a last pass reads frequent phrases from them
+alone.  A second, independent fingerprint keeps phrases apart that collide in the
+first; texts that disagree on a phrase with both the same stop the job.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,14 +33,33 @@ GAP[[0x20, 0x09]] = True
 SLICE_BYTES = 4 << 20
 #: Fingerprints that a task adds up before it hands them on.
 TALLY_ROWS = 4 << 20
-#: Phrases that a task holds as text before it hands them on.
-PHRASE_ROWS = 200_000
-#: Slots of a broadcast bitmap: 64 to 128 per frequent fingerprint, but never more than 32 MB.
+#: Slots of a broadcast bitmap: 64 to 128 per entry, but never more than 32 MB.
 MAX_BITMAP_BITS = 28
 
+#: What the last pass gives.
+OUT = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("print", pa.int64()), ("check", pa.int32()),
+                 ("count", pa.int64())])
+
 Bitmaps = list[np.ndarray]
 
 
+#: Another letter for each byte, so that words that collide in one hash don't in the other.
+_OTHER = np.random.default_rng(11).permutation(256).astype(np.uint8)
+
+
+_SAME = np.arange(256, dtype=np.uint8)
+
+
+def text_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash of 31 bits of every text, for pointers to texts."""
+    return (SpanHasher(data)(offsets[:-1], offsets[1:]) >> np.uint64(33)).astype(np.int64)
+
+
+def occurrence(prints: np.ndarray, pointers: np.ndarray) -> np.ndarray:
+    """A hash of a phrase in one text."""
+    return mix(prints ^ pointers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 class Words:
     """The words of a run of texts; phrases of one language have fingerprints of their own."""
 
@@ -48,8 +68,8 @@ class Words:
         spans = runs(~GAP[self.data], offsets)
         self.starts, self.ends, self.owner = spans.starts, spans.ends, spans.owner()
         self.piece = np.cumsum(BREAK[self.data])[self.starts] + self.owner
-        self.hashes = SpanHasher(self.data)(self.starts, self.ends)
-        self.seeds, self.rolling = seeds[self.owner], SpanHasher(self.hashes)
+        self.seeds, self.pointers = seeds[self.owner], text_keys(data, offsets)[self.owner]
+        self.rolling, self.other = (SpanHasher(SpanHasher(table[self.data])(self.starts, self.ends)) for table in (_SAME, _OTHER))
 
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of ``size`` words within one piece begin, and their fingerprints."""
@@ -69,59 +89,48 @@ class Words:
             at, prints = at[fits], prints[fits]
         return at, prints
 
-    def word_ids(self) -> np.ndarray:
-        """Numbers that equal words share; words are compared, not only their hashes."""
-        _, first, ids = np.unique(self.hashes, return_index=True, return_inverse=True)
-        length, twin = self.ends - self.starts, first[ids]
-        same = length == length[twin]
-        at = np.flatnonzero(same)
-        stops = np.cumsum(length[at])
-        inside = np.arange(stops[-1] if len(at) else 0) - np.repeat(stops - length[at], length[at])
-        differs = self.data[np.repeat(self.starts[at], length[at]) + inside] != self.data[np.repeat(self.starts[twin[at]], length[at]) + inside]
-        same[np.repeat(at, length[at])[differs]] = False
-        others: dict[bytes, int] = {}
-        for i in np.flatnonzero(~same):
-            ids[i] = len(first) + others.setdefault(self.data[self.starts[i]:self.ends[i]].tobytes(), len(others))
-        return ids
-
-
-def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[str]]]:
-    """The words of each slice of texts, and the language of each text."""
-    for batch in batches:
-        languages = batch.column("lang").to_pylist()
-        seed = {name: int(mix(SpanHasher(np.frombuffer(name.encode(), np.uint8))(np.array([0]), np.array([len(name.encode())])))[0])
-                for name in set(languages)}
-        for first, last, data, offsets in slices(batch.column("text"), SLICE_BYTES):
-            if len(data):
-                yield Words(data, offsets, np.array([seed[name] for name in languages[first:last]], np.uint64)), languages[first:last]
-
-
-def _summed(prints: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    every, weight = np.concatenate(prints), np.concatenate(counts)
-    order = np.argsort(every)
-    every = every[order]
-    first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else np.empty(0, np.int64)
-    return every[first], np.add.reduceat(weight[order], first) if len(first) else np.empty(0, np.int64)
+    def checks(self, at: np.ndarray, size: int) -> np.ndarray:
+        """The second fingerprint, of 31 bits, of runs of ``size`` words."""
+        return (self.other(at, at + size) >> np.uint64(33)).astype(np.int32)
+
+
+def _seeds(languages: list[str]) -> np.ndarray:
+    """A number for each text's language."""
+    seed = {}
+    for name in set(languages):
+        data = np.frombuffer(name.encode(), np.uint8)
+        seed[name] = SpanHasher(data)(np.array([0]), np.array([len(data)]))[0]
+    return np.array([seed[name] for name in languages], np.uint64)
 
 
 def _tally(sizes: range, frequent: Callable[[], Bitmaps]):
-    """Counts the fingerprints of runs of these sizes that may be frequent."""
+    """Counts the fingerprints of runs of these sizes that may be frequent, each with a pointer to a text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, weights, rows = [], [], 0
+        held: list[tuple[np.ndarray, ...]] = []
 
         def added_up() -> pa.RecordBatch:
-            prints, counts = _summed(held, weights)
-            return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["print", "count"])
-
-        for words, _ in _word_slices(batches):
-            for size in sizes:
-                prints = words.candidates(size, frequent())[1]
-                held.append(prints)
-                weights.append(np.ones(len(prints), np.int64))
-                rows += len(prints)
-            if rows > TALLY_ROWS:
-                yield added_up()
-                held, weights, rows = [], [], 0
+            prints, checks, pointers = (np.concatenate(x) for x in zip(*held))
+            order = np.argsort(prints)
+            prints, checks, pointers = prints[order], checks[order], pointers[order]
+            new = np.ones(len(prints), bool)
+            new[1:] = (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])
+            first = np.flatnonzero(new)
+            least = np.minimum.reduceat(pointers, first) if len(first) else pointers
+            return pa.RecordBatch.from_arrays([pa.array(prints[first].view(np.int64)), pa.array(checks[first]), pa.array(least.astype(np.int32)),
+                                               pa.array(np.diff(np.append(first, len(prints))))], ["print", "check", "pointer", "count"])
+
+        for batch in batches:
+            seeds = _seeds(batch.column("lang").to_pylist())
+            for first, last, data, offsets in slices(batch.column("text"), SLICE_BYTES):
+                if not len(data):
+                    continue
+                words = Words(data, offsets, seeds[first:last])
+                for size in sizes:
+                    at, prints = words.candidates(size, frequent())
+                    held.append((prints, words.checks(at, size), words.pointers[at]))
+                if sum(len(x[0]) for x in held) > TALLY_ROWS:
+                    yield added_up()
+                    held = []
         if held:
             yield added_up()
 
@@ -129,37 +138,41 @@ def _tally(sizes: range, frequent: Callable[[], Bitmaps]):
 
 
 def _phrases(max_words: int, frequent: Callable[[], Bitmaps]):
-    """Counts frequent phrases as text: lang, size, phrase and count; size 0 counts all words."""
+    """Reads phrases where pointers lead: lang, size, phrase and both fingerprints; rows of size 0 count all words instead.
+
+    Besides those of each size, ``frequent`` has bitmaps of the texts and of the occurrences that pointers lead to.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, int, bytes], int] = {}
-
-        def written() -> pa.RecordBatch:
-            languages, sizes, phrases = zip(*found)
-            return pa.RecordBatch.from_arrays([pa.array(languages), pa.array(sizes, pa.int32()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                               pa.array(found.values(), pa.int64())], ["lang", "size", "phrase", "count"])
-
-        for words, languages in _word_slices(batches):
-            text, ids = words.data.tobytes(), words.word_ids()
-            for owner, count in zip(*np.unique(words.owner, return_counts=True)):
-                key = (languages[owner], 0, b"")
-                found[key] = found.get(key, 0) + int(count)
-            for size in range(1, max_words + 1):
-                at, prints = words.candidates(size, frequent())
-                known = in_bitmap(frequent()[min(size, 3) - 1], prints)
-                at, prints = at[known], prints[known]
-                _, pointer, group = np.unique(prints, return_index=True, return_inverse=True)
-                same = np.logical_and.reduce([ids[at + k] == ids[at[pointer[group]] + k] for k in range(size)])
-                counts = np.bincount(group[same], minlength=len(pointer))
-                others = np.flatnonzero(~same)
-                for i, count in zip(np.concatenate([at[pointer], at[others]]).tolist(), [*counts.tolist(), *[1] * len(others)]):
-                    phrase = b" ".join(text[words.starts[i]:words.ends[i + size - 1]].split())
-                    key = (languages[words.owner[i]], size, phrase)
-                    found[key] = found.get(key, 0) + count
-            if len(found) > PHRASE_ROWS:
-                yield written()
-                found = {}
-        if found:
-            yield written()
+        totals: Counter[str] = Counter()
+
+        def written(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), OUT.types)], names=OUT.names)
+
+        for batch in batches:
+            texts, languages = batch.column("text"), batch.column("lang").to_pylist()
+            rows, wanted = [], np.zeros(len(languages), bool)
+            for first, last, data, offsets in slices(texts, SLICE_BYTES):
+                if len(data):
+                    for language, count in zip(languages[first:last], np.diff(runs(~GAP[data], offsets).first).tolist()):
+                        totals[language] += count
+                    wanted[first:last] = in_bitmap(frequent()[-2], text_keys(data, offsets).astype(np.uint64))
+            languages = [languages[i] for i in np.flatnonzero(wanted)]
+            for first, last, data, offsets in slices(texts.filter(pa.array(wanted)), SLICE_BYTES):
+                if not len(data):
+                    continue
+                words = Words(data, offsets, _seeds(languages[first:last]))
+                text = words.data.tobytes()
+                for size in range(1, max_words + 1):
+                    at, prints = words.candidates(size, frequent())
+                    meant = in_bitmap(frequent()[min(size, 3) - 1], prints) & in_bitmap(frequent()[-1], occurrence(prints, words.pointers[at]))
+                    at, prints = at[meant], prints[meant]
+                    for i, value, check in zip(at.tolist(), prints.view(np.int64).tolist(), words.checks(at, size).tolist()):
+                        phrase = b" ".join(text[words.starts[i]:words.ends[i + size - 1]].split())
+                        rows.append((languages[first + words.owner[i]], size, phrase.decode(), value, check, 0))
+            if rows:
+                yield written(list(set(rows)))
+        if totals:
+            yield written([(language, 0, None, None, None, count) for language, count in totals.items()])
 
     return read
 
@@ -176,15 +189,35 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int
     def frequent() -> Bitmaps:
         return [bitmap.value for bitmap in shared]
 
+    def share(hashes: DataFrame, count: int) -> None:
+        bits = max(6, min(MAX_BITMAP_BITS, count.bit_length() + 6))
+        bitmaps.append(spark.sparkContext.broadcast(slot_bitmap(hashes, bits)))
+
+    counted = None
     for sizes in (range(1, 2), range(2, 3), range(3, max_words + 1)):
         shared = list(bitmaps)
-        counted = rows.transform(map_batches, _tally(sizes, frequent), "print long, count long")
-        often = staged(counted.groupBy("print").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count).select("print"), "frequent-prints")
-        bits = min(MAX_BITMAP_BITS, often.count().bit_length() + 6)
-        bitmaps.append(spark.sparkContext.broadcast(slot_bitmap(often, max(bits, 6))))
+        tallied = rows.transform(map_batches, _tally(sizes, frequent), "print long, check int, pointer int, count long")
+        often = staged(tallied.groupBy("print", "check").agg(F.sum("count").alias("count"), F.min("pointer").alias("pointer"))
+                       .where(F.col("count") >= min_count), "frequent-prints")
+        share(often.select("print"), often.count())
+        counted = often if counted is None else counted.union(often)
+
+    def meant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints, pointers = batch.column("print").to_numpy().view(np.uint64), batch.column("pointer").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(occurrence(prints, pointers).view(np.int64))], ["hash"])
+
+    total = counted.count()
+    share(counted.select(F.col("pointer").cast("long")), total)
+    share(counted.select("print", "pointer").transform(map_batches, meant, "hash long"), total)
     shared = list(bitmaps)
-    return (rows.transform(map_batches, _phrases(max_words, frequent), "lang string, size int, phrase string, count long")
-            .groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= min_count) | (F.col("size") == 0)))
+    read = staged(rows.transform(map_batches, _phrases(max_words, frequent), "lang string, size int, phrase string, print long, check int, count long"),
+                  "phrase-texts")
+    texts = read.where("size > 0").groupBy("print", "check").agg(
+        F.min("lang").alias("lang"), F.min("size").alias("size"), F.min("phrase").alias("phrase"), F.max("phrase").alias("other"))
+    phrase = F.when(F.col("phrase") == F.col("other"), F.col("phrase")).otherwise(F.raise_error(F.lit("two phrases share both fingerprints")))
+    words = read.where("size = 0").groupBy("lang", "size").agg(F.lit("").alias("phrase"), F.sum("count").alias("count"))
+    return counted.join(texts, ["print", "check"]).select("lang", "size", phrase.alias("phrase"), "count").unionByName(words)
 
 
 def collocations(documents: DataFrame, min_count: int = 100, max_words: int = 5, top: int = 2000) -> DataFrame:

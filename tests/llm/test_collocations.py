@@ -55,15 +55,13 @@ def test_small_counts_ties_and_odd_texts(spark, odd_documents, no_documents):
     assert collocations.collocations(no_documents.withColumnRenamed("lines", "lang")).count() == 0
 
 
-def test_colliding_fingerprints_change_no_count(monkeypatch):
-    text = pa.array(["one two one two three four three four one two"])
-    batch = pa.RecordBatch.from_arrays([text, pa.array(["en"])], ["text", "lang"])
+def test_phrases_that_collide_in_one_fingerprint_stay_apart(monkeypatch):
+    rows = [("en", "one two three. one two four. five six seven")] * 3
+    batch = pa.RecordBatch.from_pydict({"text": [t for _, t in rows], "lang": ["en"] * 3})
+    monkeypatch.setattr(collocations, "mix", lambda values: values * collocations.np.uint64(0))  # the first is now the same for all
     every = collocations.np.full(8, 255, collocations.np.uint8)
-    # All hashes made equal: only comparing the words can tell phrases apart.
-    monkeypatch.setattr(collocations, "mix", lambda values: values * collocations.np.uint64(0))
-    monkeypatch.setattr(collocations.SpanHasher, "__call__", lambda self, a, b: (a * 0).astype(collocations.np.uint64))
-    counts = Counter()
-    for out in collocations._phrases(2, lambda: [every] * 3)(iter([batch])):
-        for row in out.to_pylist():
-            counts[row["phrase"]] += row["count"]
-    assert counts["one two"] == 3 and counts["three four"] == 2 and counts["one"] == 3 and counts["two one"] == 1
+    (counted,) = collocations._tally(range(2, 3), lambda: [every] * 3)(iter([batch]))
+    found = Counter()
+    for row in counted.to_pylist():
+        found[row["check"]] += row["count"]
+    assert sorted(found.values()) == [3, 3, 3, 3, 6]
