@@ -10,10 +10,12 @@ checkpoint folder and return a report of what they wrote.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codebook.operators import audit, dbf_tables, packages, tariffs, xml_tables
+from codebook.operators import audit, dbf_tables, history, layouts, packages, tariffs, xml_tables
 from codebook.operators.delivery import Delivery
 from codebook.operators.delivery import parse_package_names as package_names
 from codebook.plans.ingest import TMU_COLUMNS
@@ -541,11 +543,24 @@ def write_field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/catalog_table")
 
 
-def replace_by_load_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tariff target after replacing the load keys delivered in packages with their tmu records."""
-    from codebook.plans.ingest import tmu_batch
-    batch = tmu_batch(_delivery(spark, tables_dir))
-    return tariffs.replace_by_load_key(_target(spark, tables_dir), batch)
+def replace_by_load_key(spark: SparkSession, tables_dir: str, loaded_at: datetime.datetime = datetime.datetime(2026, 1, 1)) -> DataFrame:
+    """Tariff target after replacing the load keys delivered in packages with their tmu records, stamped with ``loaded_at`` (UTC)."""
+    from codebook.plans.ingest import reload_tariffs
+    moment = loaded_at.replace(tzinfo=loaded_at.tzinfo or datetime.timezone.utc)
+    return reload_tariffs(_delivery(spark, tables_dir), _target(spark, tables_dir), _work_dir(spark, "tariffs"), moment)
+
+
+def tariff_key_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load key of the tariff target, the package that supplies its rows after an ingest (null if none does)."""
+    from codebook.plans.ingest import tariff_sources
+    return tariffs.key_sources(_target(spark, tables_dir), tariff_sources(_delivery(spark, tables_dir)))
+
+
+def reconcile_tariff_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tariffs that the target holds more or less often than the packages delivered them."""
+    from codebook.plans.ingest import tariff_sources, tmu_batch
+    delivery = _delivery(spark, tables_dir)
+    return tariffs.reconcile(_target(spark, tables_dir), tmu_batch(delivery), tariff_sources(delivery))
 
 
 def reload_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -570,6 +585,27 @@ def bundle_converted_packages(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_partitioned(spark, f"{out}/bundle_entries", BUNDLE_ENTRY_DDL).drop("package_id")
 
 
+def withdraw_packages(spark: SparkSession, tables_dir: str, paths: DataFrame | None = None) -> DataFrame:
+    """Ingest every package, then undo packages: by default, the one delivered last of each load key."""
+    from codebook.plans.ingest import ingest_packages as run
+    from codebook.plans.ingest import withdraw_packages as withdraw
+    delivery, out = _delivery(spark, tables_dir), _work_dir(spark, "withdrawn")
+    run(delivery, out, _target(spark, tables_dir))
+    if paths is None:
+        opened = delivery.names.filter("valid").join(audit.bad_packages(delivery), "path", "left_anti")
+        paths = opened.groupBy("nsi_ot_per", "nsi_number").agg(F.max(F.struct("modification_time", "path"))["path"].alias("path"))
+    return withdraw(out, paths)
+
+
+def migrate_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every package, add earlier CSV exports where no package supplies the load, and compare the others."""
+    from codebook.plans.exports import migrate_csv_exports as migrate
+    from codebook.plans.ingest import ingest_packages as run
+    delivery, out = _delivery(spark, tables_dir), _work_dir(spark, "migrated")
+    run(delivery, out)
+    return migrate(read_files(spark, f"{tables_dir.rstrip('/')}/csv_exports.parquet"), delivery, out, _work_dir(spark, "exports"))
+
+
 # ---- streams ------------------------------------------------------------------------------------
 
 def package_arrivals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -660,3 +696,23 @@ def member_history_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Window.partitionBy("table").orderBy(*audit.delivery_order(joined))
     return joined.withColumn("delivery", F.dense_rank().over(w)).select(
         "table", "path", "entry_index", "nsi_ot_per", "nsi_number", "sha256", "records_read", "survivor", "delivery")
+
+
+def code_table_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code table and column, the type that holds the values of all deliveries, and how many of them have the column."""
+    d = _delivery(spark, tables_dir)
+    members = d.members.join(audit.converted_members(d).select("path", "entry_index"), ["path", "entry_index"], "left_semi")
+    leaves = F.transform("leaves", lambda x: F.struct(x["column"].alias("name"), xml_tables.spark_type_of(x["xsd_type"]).alias("type")))
+    xml = d.with_table_schema(members.filter(F.col("ext") == "xml")).select("table", leaves.cast(layouts.LAYOUT_DDL).alias("layout"))
+    dbf = members.filter(F.col("ext") == "dbf")
+    fields = F.transform("fields", lambda f: F.struct(f["name"].alias("name"), layouts.dbf_type(f).alias("type")))
+    headers = decode_dbf(dbf, mode="header", spread_first=False).join(dbf.select("path", "entry_index", "table"), ["path", "entry_index"])
+    return layouts.merged_layouts(xml.unionByName(headers.select("table", fields.cast(layouts.LAYOUT_DDL).alias("layout"))))
+
+
+def code_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record that any code table ever had, with the deliveries between which it was in force."""
+    d = _delivery(spark, tables_dir)
+    converted = audit.converted_members(d)
+    members = d.members.join(converted.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
+    return history.code_table_history(history.member_records(d, members), converted)

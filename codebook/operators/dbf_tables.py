@@ -16,33 +16,6 @@ PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 LOGICAL_VALUES = ["T", "F", "Y", "N", "t", "f", "y", "n", "?"]
 
 
-# DBF type -> Spark type, per profile.  'strict' leaves unknown types untyped (None: the field is
-# reported and kept as text), 'register' maps logicals to boolean and floats to double, and
-# 'compact' also narrows scale-0 numbers to int (up to 9 digits) or bigint (up to 18).
-PROFILES = ("strict", "register", "compact")
-
-
-def profile_type(profile: str, ftype: str, length: int, decimals: int) -> str | None:
-    """Spark type of one DBF field under a typing profile; None when the profile does not type it."""
-    if profile not in PROFILES:
-        raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
-    if ftype == "C":
-        return "string"
-    if ftype == "D":
-        return "date"
-    if ftype == "N":
-        if profile == "compact" and decimals == 0:
-            return "int" if length <= 9 else "bigint" if length <= 18 else f"decimal({min(length, 38)},0)"
-        return f"decimal({min(max(length, 1), 38)},{min(decimals, 38)})"
-    if profile == "strict":
-        return "string" if ftype == "L" else None
-    if ftype == "L":
-        return "boolean"
-    if ftype == "F":
-        return "double"
-    return "string"
-
-
 def staged_dbf(staged_files: DataFrame) -> DataFrame:
     """Loose DBF files (extension dbf in any case) with their table name, null when the name does not qualify."""
     filename = F.substring_index("path", "/", -1)

@@ -163,6 +163,29 @@ def replace_by_load_key(target: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.select(*TARGET_COLUMNS).unionByName(batch.select(*TARGET_COLUMNS))
 
 
+def key_sources(target: DataFrame, supplied: DataFrame) -> DataFrame:
+    """Per load key of the target or of a package: the package (path, modification_time) that supplies it, else nulls.
+
+    ``supplied`` has one row per load key that a package delivers tariffs for.
+    """
+    keys = target.select(*LOAD_KEY).union(supplied.select(*LOAD_KEY)).distinct()
+    return keys.join(supplied.select(*LOAD_KEY, "path", "modification_time"), LOAD_KEY, "left")
+
+
+def reconcile(target: DataFrame, batch: DataFrame, supplied: DataFrame) -> DataFrame:
+    """Distinct tariffs of which the target holds another number of copies than the packages delivered.
+
+    Only load keys that a package supplies are judged.  Both sides are added up
+    in one pass, so a tariff with many copies never meets its copies in a join.
+    """
+    columns = [*NATURAL_KEY, "tarif", "tarif_d"]
+    held = target.join(supplied.select(*LOAD_KEY), LOAD_KEY, "left_semi")
+    sides = [_natural(rows).select(*LOAD_KEY, *columns, F.lit(mine).alias("mine"), F.lit(1 - mine).alias("theirs"))
+             for rows, mine in ((held, 1), (batch, 0))]
+    return sides[0].unionByName(sides[1]).groupBy(*LOAD_KEY, *columns).agg(
+        F.sum("mine").alias("target_copies"), F.sum("theirs").alias("package_copies")).where("target_copies <> package_copies")
+
+
 # Reference SQL (DuckDB dialect) stating what the tariff-target queries return.
 
 LOAD_HISTORY_SQL = """

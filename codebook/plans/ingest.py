@@ -2,15 +2,14 @@
 
 Outputs below ``target_root``:
 
-- ``manifest/`` and ``tables/<table>/``: Parquet partitioned by load key
-  (nsi_ot_per, nsi_number); each run replaces only the load keys it carries.
-- ``rejects/``: skipped packages and members with stage and reason.
+- ``tables/`` and ``catalog/``: all code tables, and ``tariffs``, the tariff
+  target, as loads that take effect together (see ``sinks.loads``).
+- ``manifest/``: the audit manifest, partitioned by package; ``rejects/``:
+  skipped packages and members with stage and reason.
 - ``csv/`` and ``json/``: one CSV per converted member and one field catalog
   per converted DBF member; ``manifest_csv/``: one manifest with a header per
   package; ``bundles/``: one deflated archive per package.  File keys start with
   the package's id, as several packages may share a load key.
-- ``tariffs/``: the tariff target, with the rows of every load key that a
-  package delivers replaced by that package's tmu records.
 
 When several valid packages share a load key, each table's rows for that key
 come from the latest of them (modification time, then path) that delivers
@@ -28,14 +27,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codebook.functions.periods import stamp_columns
-from codebook.session import remove_own_folder, stage
 from codebook.operators import audit, dbf_tables
 from codebook.operators.delivery import Delivery
+from codebook.operators.layouts import LAYOUT_DDL, dbf_type
 from codebook.operators.tariffs import LOAD_KEY, TARGET_COLUMNS
-from codebook.operators.xml_tables import cast_value, schema_specs_of
+from codebook.operators.xml_tables import cast_value, schema_specs_of, spark_type_of
 from codebook.plans.convert import dbf_csv_lines, xml_csv_lines
+from codebook.session import remove_own_folder, stage
 from codebook.sinks.bundles import bundle_name, pack_bundles
 from codebook.sinks.files import csv_line, field_catalog_json, write_documents, write_lines
+from codebook.sinks.loads import LoadStore, stamped
 from codebook.sinks.tables import read_partitioned, replace_partitions
 from codebook.sources.dbf import decode_dbf
 from codebook.sources.xml_members import parse_xml
@@ -43,6 +44,12 @@ from codebook.sources.xml_members import parse_xml
 # Fields of the tmu tariff table and the types the tariff target holds them as.
 TMU_COLUMNS = [("CODE_LPU", "string"), ("VID_MP", "int"), ("USL_OK", "int"), ("VOZR", "string"),
                ("PROFIL", "int"), ("CODE_USL", "string"), ("TARIF", "decimal(10,2)"), ("TARIF_D", "decimal(10,2)")]
+TARIFF_LAYOUT = [{"name": c.lower(), "type": t} for c, t in TMU_COLUMNS] + [{"name": "loaded_at", "type": "timestamp"}]
+#: The tariff target's name among the tables; tmu is the code table as delivered.
+TARIFFS = "tariffs"
+
+BUNDLE_ENTRY_DDL = "path string, bundle_name string, entry string, kind string, package_id string"
+REPORT_DDL = "path string, nsi_ot_per string, nsi_number string, table string, format string, rows_loaded long"
 
 
 def key_winners(converted: DataFrame) -> DataFrame:
@@ -51,40 +58,14 @@ def key_winners(converted: DataFrame) -> DataFrame:
     return converted.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
-BUNDLE_ENTRY_DDL = "path string, bundle_name string, entry string, kind string, package_id string"
-REPORT_DDL = "path string, nsi_ot_per string, nsi_number string, table string, format string, rows_loaded long"
-
-SOURCE_COLUMNS = ["nsi_ot_per", "nsi_number", "table", "path", "entry_index", "modification_time"]
-SOURCE_DDL = ("table string, path string, entry_index int, modification_time timestamp, "
-              "nsi_ot_per string, nsi_number string")
-TARGET_DDL = ("code_lpu string, vid_mp int, usl_ok int, vozr string, profil int, code_usl string, "
-              "tarif decimal(10,2), tarif_d decimal(10,2), ot_per_y string, ot_per_m string, ot_per_n string, "
-              "loaded_at timestamp, nsi_ot_per string, nsi_number string")
-
-
-def new_winners(converted: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Winners of this run that beat what earlier runs loaded for the same load key and table.
-
-    ``previous`` is the sources table of earlier runs (one row per load key
-    and table).  This makes the result independent of the order in which
-    packages are ingested: a late package never displaces a newer one.
-    """
-    mine = converted.select(*SOURCE_COLUMNS).withColumn("_mine", F.lit(True))
-    if previous is not None:
-        mine = mine.unionByName(previous.select(*SOURCE_COLUMNS).withColumn("_mine", F.lit(False)))
-    # On a tie (the same package ingested again) the earlier load stays, so a rerun writes nothing.
-    w = Window.partitionBy(*LOAD_KEY, "table").orderBy(
-        F.col("modification_time").desc(), F.col("path").desc(), F.col("_mine").asc())
-    ranked = mine.withColumn("_r", F.row_number().over(w))
-    return ranked.filter("_r = 1 AND _mine").drop("_r", "_mine")
+def tariff_sources(delivery: Delivery) -> DataFrame:
+    """The tmu member that supplies each load key of the tariff target."""
+    return key_winners(audit.converted_members(delivery).filter((F.col("table") == "tmu") & (F.col("ext") == "dbf")))
 
 
-def tmu_batch(delivery: Delivery, loaded_at=None, winners: DataFrame | None = None) -> DataFrame:
+def tmu_batch(delivery: Delivery, loaded_at=None) -> DataFrame:
     """Tariff rows a delivery brings: live tmu records of each load key's latest converting package."""
-    if winners is None:
-        converted = audit.converted_members(delivery).filter((F.col("table") == "tmu") & (F.col("ext") == "dbf"))
-        winners = key_winners(converted)
-    winners = winners.filter(F.col("table") == "tmu").select("path", "entry_index", *LOAD_KEY)
+    winners = tariff_sources(delivery).select("path", "entry_index", *LOAD_KEY)
     members = delivery.members.join(winners.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
     typed = dbf_tables.cast_by_dbf(members, TMU_COLUMNS, clean=False).join(winners, ["path", "entry_index"])
     stamps = stamp_columns(F.col("nsi_ot_per"), F.col("nsi_number"))
@@ -93,26 +74,9 @@ def tmu_batch(delivery: Delivery, loaded_at=None, winners: DataFrame | None = No
                         *LOAD_KEY, stamp_time.cast("timestamp").alias("loaded_at"))
 
 
-def dbf_spark_type(types: list[tuple[str, int, int]], profile: str = "compact") -> str:
-    """Spark type of a DBF field over all layouts seen, by a typing profile; text when layouts disagree."""
-    typed = {dbf_tables.profile_type(profile, t, n, d) for t, n, d in types}
-    if len(typed) == 1 and None not in typed:
-        return typed.pop()
-    kinds = {t for t, _, _ in types}
-    if kinds == {"N"} and all(x and (x.startswith("decimal") or x in ("int", "bigint")) for x in typed):
-        scale = max(d for _, _, d in types)
-        precision = max(n for _, n, _ in types)
-        if scale == 0 and profile == "compact":
-            return "int" if precision <= 9 else "bigint"
-        return f"decimal({min(max(precision, scale + 1), 38)},{scale})"
-    return "string"
-
-
-def _typed_dbf_column(values, fields, name: str, spark_type: str):
-    """One field of wide DBF records typed to ``spark_type`` (values that do not fit become null)."""
-    idx = F.array_position(F.transform(fields, lambda f: F.upper(f["name"])), name).cast("int")
-    value = F.when(idx > 0, F.element_at(values, idx))
-    meta = F.when(idx > 0, F.element_at(fields, idx))
+def _typed_field(position: int, fields: list, spark_type: str) -> F.Column:
+    """One field of wide DBF records typed by its header (values that do not fit become null)."""
+    value = F.element_at("values", position + 1)
     v = F.nullif(F.trim(value), F.lit(""))
     if spark_type == "string":
         return dbf_tables.clean_expr(value)
@@ -122,15 +86,18 @@ def _typed_dbf_column(values, fields, name: str, spark_type: str):
         return F.when(v.isin("T", "t", "Y", "y"), True).when(v.isin("F", "f", "N", "n"), False)
     if spark_type == "double":
         return F.when(v.rlike(dbf_tables.PLAIN_NUMBER), v.try_cast("double"))
-    typed, _ = dbf_tables.typed_dbf_value(value, meta, spark_type)
-    return typed
+    return dbf_tables.typed_dbf_value(value, _literal(fields[position]), spark_type)[0]
+
+
+def _literal(field) -> F.Column:
+    return F.struct(*(F.lit(field[c]).alias(c) for c in ("type", "length", "decimals")))
 
 
 def ingest_packages(delivery: Delivery, target_root: str, loaded_tariffs: DataFrame | None = None,
                     loaded_at: datetime.datetime | None = None, profile: str = "compact") -> DataFrame:
     """Ingest every package; returns one row per converted (package, table) with the rows it holds.
 
-    ``profile`` types DBF fields ('strict', 'register' or 'compact', see ``dbf_tables.profile_type``).
+    ``profile`` types DBF fields ('strict', 'register' or 'compact', see ``layouts.dbf_type``).
     """
     loaded_at = loaded_at or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     work = f"{target_root}/_work/{uuid.uuid4().hex[:12]}"
@@ -145,6 +112,7 @@ def ingest_packages(delivery: Delivery, target_root: str, loaded_tariffs: DataFr
 
 def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work, profile):
     spark = delivery.files.sparkSession
+    store = LoadStore(spark, target_root)
     names = delivery.names.select("path", "nsi_ot_per", "nsi_number", "modification_time", "package_name")
     converted = outcomes.filter(F.col("reason").isNull()).join(names, "path")
     package_id = F.substring(F.sha2(F.col("path"), 256), 1, 16).alias("package_id")
@@ -159,66 +127,42 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work, pr
         lambda: write_lines(_manifest_lines(manifest), f"{target_root}/manifest_csv"),
     ]
 
+    # One parse of every converting survivor feeds the typed tables, the CSV files and the bundles.
     survivors = delivery.members.join(converted.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
-    previous = read_partitioned(spark, f"{target_root}/sources", SOURCE_DDL)
-    if previous is not None and previous.isEmpty():
-        previous = None  # no run has ended yet
-    winners = stage(new_winners(converted, previous), f"{work}/winners")
-    if previous is not None:
-        keys = winners.select(*LOAD_KEY, "table").distinct()
-        kept = previous.join(keys, [*LOAD_KEY, "table"], "left_anti").join(
-            winners.select(*LOAD_KEY).distinct(), LOAD_KEY, "left_semi")
-        sources = kept.select(*SOURCE_COLUMNS).unionByName(winners.select(*SOURCE_COLUMNS))
-    else:
-        sources = winners.select(*SOURCE_COLUMNS)
-    sources = stage(sources, f"{work}/sources")
-    winners = winners.select("path", "entry_index", "table", *LOAD_KEY)
-    bundle_of = names.select("path", package_id)
-    # Small per-member metadata, pinned once: every per-table job below joins against it.
-    meta = delivery.with_table_schema(survivors.drop("content")).select(
-        "path", "entry_index", "table", "ext", "schema").join(bundle_of, "path")
-    meta = stage(meta, f"{work}/meta")
-
-    # XML: one parse of every converting survivor feeds the typed tables and the CSV files.
     xml = delivery.with_table_schema(survivors.filter(F.col("ext") == "xml"))
     parsed = stage(parse_xml(xml, mode="records", spread_first=False), f"{work}/parsed")
-    dbf = survivors.filter(F.col("ext") == "dbf")
-    decoded = stage(decode_dbf(dbf, mode="wide", spread_first=False), f"{work}/decoded")
-    specs = stage(schema_specs_of(xml), f"{work}/xml_specs")
-    leaf_types = {r["schema"]: [(leaf["column"], leaf["xsd_type"]) for leaf in r["leaves"]]
-                  for r in delivery.specs.select(F.col("file_name").alias("schema"), "leaves").collect()}
-    xml_winners = winners.join(meta.filter(F.col("ext") == "xml").select("path", "entry_index", "schema"),
-                               ["path", "entry_index"])
-    for row in xml_winners.select("table", "schema").distinct().collect():
-        leaves = leaf_types.get(row["schema"], [])
-        records = parsed.filter((F.col("kind") == "record") & F.col("accepted")).join(
-            xml_winners.filter(F.col("table") == row["table"]), ["path", "entry_index", "schema"]).join(specs, "schema")
-        cols = [cast_value(F.element_at("values", i + 1), t).alias(c) for i, (c, t) in enumerate(leaves)]
-        writes.append(_table_write(records, cols, f"{target_root}/tables/{row['table']}",
-                                   xml_winners.filter(F.col("table") == row["table"])))
-
-    files = decoded.filter(F.col("kind") == "file").select("path", "entry_index", "fields")
-    dbf_winners = winners.join(meta.filter(F.col("ext") == "dbf").select("path", "entry_index"),
-                               ["path", "entry_index"])
-    layouts = (files.join(dbf_winners, ["path", "entry_index"]).select("table", F.explode("fields").alias("f"))
-               .select("table", F.upper("f.name").alias("name"), "f.type", "f.length", "f.decimals")
-               .distinct().collect())
-    per_table: dict[str, dict[str, list]] = {}
-    for r in layouts:
-        per_table.setdefault(r["table"], {}).setdefault(r["name"], []).append((r["type"], r["length"], r["decimals"]))
-    for table, fields in sorted(per_table.items()):
-        records = decoded.filter(F.col("kind") == "record").drop("fields").join(
-            dbf_winners.filter(F.col("table") == table), ["path", "entry_index"]).join(
-            files, ["path", "entry_index"])
-        cols = [_typed_dbf_column(F.col("values"), F.col("fields"), name, dbf_spark_type(types, profile))
-                .alias(name.lower())
-                for name, types in sorted(fields.items())]
-        writes.append(_table_write(records, cols, f"{target_root}/tables/{table}", dbf_winners.filter(F.col("table") == table)))
+    decoded = stage(decode_dbf(survivors.filter(F.col("ext") == "dbf"), mode="wide", spread_first=False), f"{work}/decoded")
+
+    headers = _headers(delivery, parsed, decoded, profile)
+    loads = stage(store.missing(converted.select("path", "entry_index", "table", *LOAD_KEY, "modification_time", F.col("records").alias("rows"))
+                                .join(headers, ["path", "entry_index"])), f"{work}/loads")
+    entries = [loads.select("table", *LOAD_KEY, "path", "modification_time", "rows", "layout", "load")]
+
+    # One write per table and header: as many as there are kinds of header, however many packages there are.
+    for kind in loads.select("table", "layout", "leaves", "fields", "header").distinct().collect():
+        mine = loads.filter((F.col("table") == kind["table"]) & (F.col("header") == kind["header"])).select(
+            "path", "entry_index", *LOAD_KEY, "load")
+        if kind["fields"] is None:
+            rows = stamped(parsed.filter((F.col("kind") == "record") & F.col("accepted")).join(mine, ["path", "entry_index"]))
+            columns = [cast_value(F.element_at("values", i + 1), leaf["xsd_type"]).alias(leaf["column"]) for i, leaf in enumerate(kind["leaves"])]
+            writes.append(_load_write(store, kind["table"], kind["layout"], rows, columns))
+            continue
+        rows = stamped(decoded.filter(F.col("kind") == "record").join(mine, ["path", "entry_index"]))
+        places = {f["name"].lower(): i for i, f in reversed(list(enumerate(kind["fields"])))}
+        columns = [_typed_field(places[c["name"].lower()], kind["fields"], c["type"]).alias(c["name"]) for c in kind["layout"]]
+        writes.append(_load_write(store, kind["table"], kind["layout"], rows, columns))
+        if kind["table"] == "tmu" and loaded_tariffs is not None:
+            writes.append(_load_write(store, TARIFFS, TARIFF_LAYOUT, rows, _tariff_columns(places, kind["fields"], loaded_at)))
+    if loaded_tariffs is not None:
+        base, write = _first_tariffs(store, loaded_tariffs, work)
+        writes.append(write)
+        tmu = loads.filter((F.col("table") == "tmu") & F.col("fields").isNotNull()).select(*entries[0].columns)
+        entries += [base, tmu.withColumns({"table": F.lit(TARIFFS), "layout": _layout_literal(TARIFF_LAYOUT)})]
 
     # CSV per converted member, catalogs per converted DBF member, one bundle per package.
+    meta = stage(converted.select("path", "entry_index", "table", package_id), f"{work}/meta")
     key = F.concat_ws("/", F.col("package_id"), F.lit("csv"), F.concat(F.col("table"), F.lit(".csv")))
-    meta = meta.select("path", "entry_index", "table", "package_id")
-    lines = xml_csv_lines(parsed, xml, F.lit(None)).unionByName(dbf_csv_lines(decoded, F.lit(None))) \
+    lines = xml_csv_lines(parsed, xml, F.lit(None)).unionByName(dbf_csv_lines(decoded, F.lit(None), whole_only=False)) \
         .drop("file_key").join(meta, ["path", "entry_index"]).withColumn("file_key", key)
     writes.append(lambda: write_lines(lines, f"{target_root}/csv"))
     catalogs = decoded.filter((F.col("kind") == "file") & F.col("fields").isNotNull()).join(meta, ["path", "entry_index"]) \
@@ -227,18 +171,98 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work, pr
                                                             F.concat(F.col("table"), F.lit(".json"))))
     writes.append(lambda: write_documents(json_docs, f"{target_root}/json"))
     writes.append(lambda: _write_bundles(delivery, lines, catalogs, target_root))
-    if loaded_tariffs is not None:
-        writes.append(lambda: _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners, previous is None))
     run_concurrently(writes)
 
-    # Record what now supplies each key last: a stop before this point re-runs the whole batch.
-    replace_partitions(sources, f"{target_root}/sources")
+    # All tables change here, in one step: a stop before it leaves them as they were.
+    store.add(entries)
     written = read_partitioned(spark, f"{target_root}/ingest_report", REPORT_DDL + ", package_id string")
     if written is None:
         return spark.createDataFrame([], REPORT_DDL)
     return written.drop("package_id").join(delivery.files.select("path"), "path", "left_semi")
 
 
+def _first_tariffs(store: LoadStore, loaded_tariffs: DataFrame, work: str):
+    """The target's rows from before any package, as loads not yet in the store, and the function that writes them."""
+    loads = stage(store.missing(loaded_tariffs.groupBy(*LOAD_KEY).agg(F.count("*").alias("rows")).select(
+        F.lit(TARIFFS).alias("table"), *LOAD_KEY, F.lit(None).cast("string").alias("path"),
+        F.lit(None).cast("timestamp").alias("modification_time"), "rows", _layout_literal(TARIFF_LAYOUT).alias("layout"))), f"{work}/first-tariffs")
+    rows = loaded_tariffs.join(loads.select(*LOAD_KEY, "load"), LOAD_KEY)
+    return loads, lambda: store.write(TARIFFS, TARIFF_LAYOUT, rows)
+
+
+def reload_tariffs(delivery: Delivery, loaded_tariffs: DataFrame, target_root: str, loaded_at: datetime.datetime) -> DataFrame:
+    """Brings the tariffs of a delivery into the target and returns it; only load keys that the delivery carries are written.
+
+    The target starts as ``loaded_tariffs``.  A delivery that is there already, or an empty one, changes nothing.
+    """
+    store, work = LoadStore(delivery.files.sparkSession, target_root), f"{target_root}/_work/{uuid.uuid4().hex[:12]}"
+    try:
+        base, write = _first_tariffs(store, loaded_tariffs, work)
+        loads = stage(store.missing(tariff_sources(delivery).select(
+            F.lit(TARIFFS).alias("table"), *LOAD_KEY, "path", "modification_time", F.col("records").alias("rows"),
+            _layout_literal(TARIFF_LAYOUT).alias("layout"))), f"{work}/loads")
+        batch = tmu_batch(delivery, loaded_at).join(loads.select(*LOAD_KEY, "load"), LOAD_KEY)
+        run_concurrently([write, lambda: store.write(TARIFFS, TARIFF_LAYOUT, batch)])
+        store.add([base, loads])
+    finally:
+        remove_own_folder(delivery.files.sparkSession, work)
+    return store.read(TARIFFS).select(*TARGET_COLUMNS)
+
+
+def withdraw_packages(target_root: str, paths: DataFrame) -> DataFrame:
+    """Undoes the loads of packages (column path) in all tables of an ingest.
+
+    Returns a row per load key and table whose rows came from one of them: what
+    supplied them, what does now, and how many rows there were and are.  The
+    tariff target is reported as tmu.
+    """
+    store = LoadStore(paths.sparkSession, target_root)
+    columns = ["table", *LOAD_KEY, "path", "rows"]
+    before = store.catalog().where("current").select(*columns)
+    store.withdraw(paths)
+    after = store.catalog().where("current").select(*columns[:3], F.col("path").alias("restored_path"), F.col("rows").alias("rows_after"))
+    gone = before.join(paths.select("path").distinct(), "path", "left_semi").where(F.col("table") != "tmu")
+    return gone.join(after, columns[:3], "left").select(
+        *LOAD_KEY, F.when(F.col("table") == TARIFFS, "tmu").otherwise(F.col("table")).alias("table"), F.col("path").alias("withdrawn_path"),
+        "restored_path", F.col("rows").alias("rows_before"), F.coalesce("rows_after", F.lit(0).cast("long")).alias("rows_after"))
+
+
+def read_tariffs(spark, target_root: str) -> DataFrame:
+    """The tariff target as it stands after the last ingest that ended."""
+    return LoadStore(spark, target_root).read(TARIFFS).select(*TARGET_COLUMNS)
+
+
+def _headers(delivery: Delivery, parsed: DataFrame, decoded: DataFrame, profile: str) -> DataFrame:
+    """What each parsed member says of its columns: ``layout``, the schema's ``leaves`` or the DBF ``fields``, and both as text."""
+    leaf = F.transform("leaves", lambda x: F.struct(x["column"].alias("name"), spark_type_of(x["xsd_type"]).alias("type")))
+    xml = parsed.filter(F.col("kind") == "file").join(delivery.specs, F.col("schema") == F.col("file_name")).select(
+        "path", "entry_index", leaf.cast(LAYOUT_DDL).alias("layout"), "leaves")
+    names = F.transform("fields", lambda f: F.lower(f["name"]))
+    once = F.filter("fields", lambda f, i: F.array_position(names, F.lower(f["name"])) == i + 1)
+    field = F.transform(once, lambda f: F.struct(f["name"].alias("name"), F.coalesce(dbf_type(f, profile), F.lit("string")).alias("type")))
+    dbf = decoded.filter(F.col("kind") == "file").select("path", "entry_index", field.cast(LAYOUT_DDL).alias("layout"), "fields")
+    return xml.unionByName(dbf, allowMissingColumns=True).withColumn("header", F.to_json(F.struct("leaves", "fields")))
+
+
+def _layout_literal(layout: list) -> F.Column:
+    return F.array(*(F.struct(F.lit(c["name"]).alias("name"), F.lit(c["type"]).alias("type")) for c in layout)).cast(LAYOUT_DDL)
+
+
+def _tariff_columns(places: dict[str, int], fields: list, loaded_at) -> list[F.Column]:
+    """The tariff target's columns from wide tmu records; fields that the header lacks give null."""
+    columns = [F.lit(loaded_at).cast("timestamp").alias("loaded_at")]
+    for name, spark_type in TMU_COLUMNS:
+        at = places.get(name.lower())
+        value = F.lit(None) if at is None else dbf_tables.typed_dbf_value(F.element_at("values", at + 1), _literal(fields[at]), spark_type)[0]
+        columns.append(value.cast(spark_type).alias(name.lower()))
+    return columns
+
+
+def _load_write(store: LoadStore, table: str, layout: list, rows: DataFrame, columns: list[F.Column]):
+    out = rows.select(*columns, "ot_per_y", "ot_per_m", "ot_per_n", *LOAD_KEY, "load")
+    return lambda: store.write(table, layout, out)
+
+
 def _manifest_lines(manifest: DataFrame) -> DataFrame:
     """The manifest of every package as CSV lines (file_key, line_no, line), header first."""
     columns = [c for c in manifest.columns if c != "package_id"]
@@ -248,25 +272,6 @@ def _manifest_lines(manifest: DataFrame) -> DataFrame:
     return header.unionByName(manifest.select(key, F.col("entry_index").alias("line_no"), csv_line(texts, quote_all=False).alias("line")))
 
 
-def _table_write(records: DataFrame, cols: list, path: str, delivered: DataFrame):
-    stamps = stamp_columns(F.col("nsi_ot_per"), F.col("nsi_number"))
-    out = records.select(*cols, *[v.alias(k) for k, v in stamps.items()], *LOAD_KEY)
-    return lambda: replace_partitions(out, path, delivered=delivered)
-
-
-def _load_tariffs(delivery, target_root, loaded_tariffs, loaded_at, winners, first_run) -> None:
-    """Replace the tariff target's load keys that this run's tmu members win.
-
-    Until a run has ended, the target starts from ``loaded_tariffs`` again: a stop may have left it half-written.
-    """
-    spark = delivery.files.sparkSession
-    current = f"{target_root}/tariffs"
-    if first_run or read_partitioned(spark, current, TARGET_DDL) is None:
-        replace_partitions(loaded_tariffs.select(*TARGET_COLUMNS), current)
-    replace_partitions(tmu_batch(delivery, loaded_at, winners).select(*TARGET_COLUMNS), current,
-                       delivered=winners.filter(F.col("table") == "tmu"))
-
-
 def run_concurrently(writes: list, workers: int = 8) -> None:
     """Run independent write jobs from several driver threads so their small stages overlap.
 

@@ -50,8 +50,7 @@ def _check(ext, data, schema, root, tag, steps):
         header = _dbf_task.read_header(data)
         if header is None:
             return "parse error", None
-        _, header_len, record_len, _, _ = header
-        return None, _dbf_task.live_count(data, header_len, record_len)
+        return None, _dbf_task.loaded_count(data, *header[:4])
     if schema is None:
         return "no schema", None
     if tag is None or not steps:

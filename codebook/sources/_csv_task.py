@@ -12,7 +12,8 @@ OUT_SCHEMA = pa.schema([
 ])
 
 
-def parse_batches(batches):
+def parse_batches(batches, with_header=False):
+    """One row per data row; ``with_header`` adds one with row_index -1 per file, which maps every name to ''."""
     csv.field_size_limit(2**31 - 1)
     cols = {"path": [], "row_index": [], "values": []}
     for batch in batches:
@@ -25,6 +26,10 @@ def parse_batches(batches):
             for row in reader:
                 if header is None:
                     header = row
+                    if with_header:
+                        cols["path"].append(path)
+                        cols["row_index"].append(-1)
+                        cols["values"].append([(name, "") for name in dict.fromkeys(header)])
                     continue
                 if not row:
                     if len(header) != 1:

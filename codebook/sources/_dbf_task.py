@@ -71,6 +71,16 @@ def live_count(data, header_len, record_len):
     return flags.count(b" ")
 
 
+def loaded_count(data, fields, header_len, record_len, count):
+    """Records that ``iter_records`` yields: up to the header's count, 0x1A or the last whole record, deleted ones aside."""
+    record_len = record_len if record_len > 0 else 1 + sum(f["length"] for f in fields)
+    whole = min(count, max(0, len(data) - header_len) // record_len)
+    flags = data[header_len:header_len + whole * record_len:record_len]
+    end = flags.find(b"\x1a")
+    flags = flags if end < 0 else flags[:end]
+    return len(flags) - flags.count(b"*")
+
+
 def iter_records(data, fields, header_len, record_len, count, codec, keep):
     """Yield (live_index, values) of live records; values in the order of `keep` field positions."""
     widths = [f["length"] for f in fields]

@@ -40,14 +40,28 @@ def _local(tag):
     return tag.rpartition("}")[2]
 
 
-def well_formed(data):
-    """True when the document parses with namespace processing (unbound prefixes are errors)."""
-    parser = xml.parsers.expat.ParserCreate(namespace_separator="}")
+def record_tags(data, record_tag):
+    """Names of all records as the document writes them, prefix included, in document order; None if it is not well-formed.
+
+    Prefixes that no namespace is bound to are errors.
+    """
+    found, wanted = [], (record_tag or "").lower()
+
+    def start(name, _):
+        # A name is 'local', 'uri, local' or 'uri, local, prefix'; a namespace can't hold a line break.
+        parts = name.split("\n")
+        local = parts[min(len(parts) - 1, 1)]
+        if local.lower() == wanted:
+            found.append(f"{parts[2]}:{local}" if len(parts) > 2 else local)
+
+    parser = xml.parsers.expat.ParserCreate(namespace_separator="\n")
+    parser.namespace_prefixes = True
+    parser.StartElementHandler = start
     try:
         parser.Parse(data, True)
-        return True
+        return found
     except Exception:
-        return False
+        return None
 
 
 def _child(element, step):
@@ -138,18 +152,13 @@ def inspect(data, record_tag):
 
 
 def records(data, record_tag, steps, group_specs):
-    """Yield (root_local, record_index, tag_as_written, values, absent, groups) in document order of start."""
+    """Yield ("root", name), then ("record", index in document order of start, values, absent, groups) per record."""
     tag_lc = record_tag.lower()
-    prefixes = {}
     stack = []
     open_records = 0
     next_index = 0
     root_local = None
-    for event, element in ET.iterparse(io.BytesIO(data), events=("start", "end", "start-ns")):
-        if event == "start-ns":
-            prefix, uri = element
-            prefixes[uri] = prefix
-            continue
+    for event, element in ET.iterparse(io.BytesIO(data), events=("start", "end")):
         if event == "start":
             local = _local(element.tag)
             if root_local is None:
@@ -171,10 +180,7 @@ def records(data, record_tag, steps, group_specs):
                 values.append(_text(found))
                 absent.append(missing)
             groups = [_group(element, g_steps, g_leaves) for g_steps, g_leaves in group_specs]
-            uri = element.tag[1:].partition("}")[0] if element.tag.startswith("{") else None
-            prefix = prefixes.get(uri, "") if uri is not None else ""
-            written = f"{prefix}:{_local(element.tag)}" if prefix else _local(element.tag)
-            yield ("record", index, written, values, absent, groups)
+            yield ("record", index, values, absent, groups)
         if open_records == 0 and stack:
             stack[-1][0].remove(element)
 
@@ -217,7 +223,8 @@ def parse_batches(batches, mode):
                     status = "root mismatch"
                 add(path=path, entry_index=entry, kind="file", status=status, root_name=root_local, n_records=n)
                 continue
-            if not well_formed(data):
+            written = record_tags(data, tag)
+            if written is None:
                 add(path=path, entry_index=entry, kind="file", status=status or "parse error")
                 continue
             if tag is None:
@@ -236,9 +243,9 @@ def parse_batches(batches, mode):
                         status = "root mismatch"
                     accepted = status is None
                     continue
-                _, index, written, values, absent, groups = item
+                _, index, values, absent, groups = item
                 n += 1
-                add(path=path, entry_index=entry, kind="record", record_index=index, tag=written,
+                add(path=path, entry_index=entry, kind="record", record_index=index, tag=written[index],
                     accepted=accepted, values=values, absent=absent, groups=groups)
                 if len(cols["path"]) >= _FLUSH_ROWS:
                     yield pa.RecordBatch.from_pydict(cols, schema=OUT_SCHEMA)

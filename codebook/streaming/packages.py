@@ -7,12 +7,11 @@ Two stages, each restartable:
    files, so a file is never taken twice; a replayed batch overwrites its own
    folder.
 2. Ingest: landed batches are ingested in batch order by the batch ingest,
-   which replaces whole load-key partitions and records which package
-   supplies each key; a marker per batch is written only after the batch is
-   fully ingested.  A stop at any point re-runs at most the unfinished batch,
-   which rewrites the same partitions, so no key keeps the rows of two
-   packages.  Because the latest package per key wins by modification time,
-   the final tables equal a batch ingest over all arrived files.
+   whose loads take effect in one step at its end; a marker per batch is
+   written after that.  A stop at any point re-runs at most the unfinished
+   batch.  Until then the tables are as they were, so no key ever has the rows
+   of two packages or none.  Because the latest package per key wins by
+   modification time, the final tables equal a batch ingest over all arrived files.
 """
 
 from __future__ import annotations

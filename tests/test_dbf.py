@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from codebook.operators import dbf_tables
+from codebook.operators.layouts import dbf_type
 from codebook.plans.ingest import TMU_COLUMNS
 from codebook.sources.dbf import decode_dbf
 from tests.builders import dbf, listing
@@ -120,17 +121,19 @@ def test_converted_csv_and_catalog_round_trip(spark):
     assert [(c["name"], c["type"], c["length"], c["decimal"]) for c in columns] == list(FIELDS)
 
 
-def test_typing_profiles():
-    from codebook.plans.ingest import dbf_spark_type
-
-    assert dbf_tables.profile_type("compact", "N", 4, 0) == "int"
-    assert dbf_tables.profile_type("compact", "N", 12, 0) == "bigint"
-    assert dbf_tables.profile_type("strict", "N", 4, 0) == "decimal(4,0)"
-    assert dbf_tables.profile_type("register", "N", 12, 8) == "decimal(12,8)"
-    assert dbf_tables.profile_type("register", "L", 1, 0) == "boolean"
-    assert dbf_tables.profile_type("strict", "L", 1, 0) == "string"
-    assert dbf_tables.profile_type("register", "F", 10, 2) == "double"
-    assert dbf_tables.profile_type("strict", "F", 10, 2) is None
-    assert dbf_tables.profile_type("register", "M", 10, 0) == "string"
-    assert dbf_spark_type([("N", 10, 2), ("N", 12, 2)]) == "decimal(12,2)"
-    assert dbf_spark_type([("N", 4, 0), ("C", 4, 0)]) == "string"
+def test_typing_profiles(spark):
+    def typed(profile, *field):
+        kind, length, decimals = (F.lit(x) for x in field)
+        column = F.struct(kind.alias("type"), length.alias("length"), decimals.alias("decimals"))
+        return spark.range(1).select(dbf_type(column, profile)).first()[0]
+
+    assert typed("compact", "N", 4, 0) == "int"
+    assert typed("compact", "N", 12, 0) == "bigint"
+    assert typed("compact", "N", 20, 0) == "decimal(20,0)"
+    assert typed("strict", "N", 4, 0) == "decimal(4,0)"
+    assert typed("register", "N", 12, 8) == "decimal(12,8)"
+    assert typed("register", "L", 1, 0) == "boolean"
+    assert typed("strict", "L", 1, 0) == "string"
+    assert typed("register", "F", 10, 2) == "double"
+    assert typed("strict", "F", 10, 2) is None
+    assert typed("register", "M", 10, 0) == "string"

@@ -6,8 +6,11 @@ import io
 import tempfile
 import zipfile
 
+import pytest
+
 from codebook.operators.delivery import Delivery
-from codebook.plans.ingest import SOURCE_DDL, TARGET_DDL, ingest_packages
+from codebook.plans.ingest import ingest_packages, read_tariffs
+from codebook.sinks.loads import LoadStore
 from codebook.sinks.tables import read_partitioned
 from tests.builders import V016_DOC, V016_XSD, dbf, schemas, zip_bytes
 
@@ -36,11 +39,11 @@ def target(spark):
 
 
 def snapshot(spark, root):
-    tariffs = sorted(tuple(r) for r in read_partitioned(spark, f"{root}/tariffs", TARGET_DDL).collect())
-    tmu = sorted(tuple(r) for r in spark.read.parquet(f"{root}/tables/tmu").collect())
-    v016 = sorted(tuple(r) for r in spark.read.parquet(f"{root}/tables/v016").collect())
-    sources = sorted(tuple(r) for r in read_partitioned(spark, f"{root}/sources", SOURCE_DDL).collect())
-    return tariffs, tmu, v016, sources
+    """The tariff target, both code tables, and which package supplies what."""
+    store = LoadStore(spark, root)
+    tables = [sorted((tuple(r) for r in t.collect()), key=repr) for t in (read_tariffs(spark, root), store.read("tmu"), store.read("v016"))]
+    sources = sorted((r.table, r.nsi_ot_per, r.nsi_number, r.path) for r in store.catalog().where("current and path is not null").collect())
+    return *tables, sources
 
 
 def run(spark, root, which):
@@ -55,7 +58,7 @@ def test_rerun_and_order(spark):
         ("/in/a/NSI01251.zip", "tmu", 2), ("/in/a/NSI01251.zip", "v016", 2), ("/in/b/NSI01251.zip", "tmu", 1)}
     once = snapshot(spark, root)
     tariffs = once[0]
-    assert [(t[0], str(t[6]), t[12], t[13]) for t in tariffs] == [("400000", "1.00", "1224", "1"),
+    assert [(t[0], str(t[6]), t[11], t[12]) for t in tariffs] == [("400000", "1.00", "1224", "1"),
                                                                    ("500100", "11.00", "0125", "1")]
     run(spark, root, "ab")
     assert snapshot(spark, root) == once
@@ -75,8 +78,8 @@ def test_a_later_empty_table_empties_its_load(spark):
                                   files(spark, "a").schema)
     ingest_packages(Delivery(later, xsd), root, target(spark), LOAD)
     tariffs, tmu, v016, sources = snapshot(spark, root)
-    assert [t[12] for t in tariffs] == ["1224"] and not tmu and not v016
-    assert {s[1] for s in sources} == {"/in/c/NSI01251.zip"}
+    assert [t[11] for t in tariffs] == ["1224"] and not tmu and not v016
+    assert {s[3] for s in sources} == {"/in/c/NSI01251.zip"}
 
 
 def test_packages_of_one_load_key_have_files_of_their_own(spark):
@@ -119,8 +122,78 @@ def test_stream_over_package_files(spark):
     report = read_partitioned(spark, f"{root}/target/ingest_report", REPORT_DDL + ", package_id string")
     assert sorted((r.path.rsplit("/", 2)[-2], r.table, r.rows_loaded) for r in report.collect()) == [
         ("a", "tmu", 2), ("a", "v016", 2), ("b", "tmu", 1)]
-    tariffs = read_partitioned(spark, f"{root}/target/tariffs", TARGET_DDL).collect()
+    tariffs = read_tariffs(spark, f"{root}/target").collect()
     assert sorted((t.code_lpu, str(t.tarif)) for t in tariffs if t.nsi_ot_per == "0125") == [("500100", "11.00")]
     # A restart over the same files processes nothing again.
     ingest_stream(spark, incoming, xsd, f"{root}/target", f"{root}/checkpoint", target(spark), fmt="binaryFile")
-    assert len(read_partitioned(spark, f"{root}/target/tariffs", TARGET_DDL).collect()) == len(tariffs)
+    assert read_tariffs(spark, f"{root}/target").count() == len(tariffs)
+
+
+@pytest.mark.parametrize("stop_at", ["write", "publish"])
+def test_a_stop_shows_whole_loads_only(spark, monkeypatch, stop_at):
+    root = tempfile.mkdtemp(prefix="codebook-ingest-")
+    run(spark, root, "a")
+    before = snapshot(spark, root)
+    calls, real = [], getattr(LoadStore, stop_at)
+
+    def stopped(store, *args):
+        calls.append(args)
+        if stop_at == "publish" or len(calls) == 2:
+            raise KeyboardInterrupt  # as if the writer were stopped here
+        real(store, *args)
+
+    monkeypatch.setattr(LoadStore, stop_at, stopped)
+    with pytest.raises(KeyboardInterrupt):
+        run(spark, root, "b")
+    monkeypatch.undo()
+    assert calls and snapshot(spark, root) == before
+    run(spark, root, "b")
+    whole = tempfile.mkdtemp(prefix="codebook-ingest-")
+    run(spark, whole, "ab")
+    assert snapshot(spark, root) == snapshot(spark, whole)
+
+
+def test_layouts_widen_whatever_the_order(spark):
+    # Made-up tariff files: the second one has a further field, longer codes and larger numbers.
+    old = dbf([("CODE", "N", 4, 0), ("TARIF", "N", 6, 2)], [[b"7", b"10.50"]])
+    new = dbf([("CODE", "C", 6, 0), ("TARIF", "N", 8, 3), ("TARIF_D", "D", 8, 0)], [[b"A1", b"1.125", b"20250101"]])
+    rows = [(f"/in/NSI{period}1.zip", datetime.datetime(2025, 1, day), zip_bytes([(f"DRG{period}.dbf", data)]))
+            for period, day, data in (("0125", 1, old), ("0225", 2, new))]
+    made = [spark.createDataFrame([(p, t, len(c), bytearray(c))], files(spark, "a").schema) for p, t, c in rows]
+    tables = []
+    for batches in ([made[0].union(made[1])], made, made[::-1]):
+        root = tempfile.mkdtemp(prefix="codebook-ingest-")
+        for batch in batches:
+            ingest_packages(Delivery(batch, schemas(spark, [("v016.xsd", V016_XSD)])), root)
+        table = LoadStore(spark, root).read("drg")
+        tables.append((table.dtypes, sorted(table.collect(), key=repr)))
+    assert tables[0] == tables[1] == tables[2]
+    assert tables[0][0][:3] == [("code", "string"), ("tarif", "decimal(8,3)"), ("tarif_d", "date")]
+    assert {(r.code, str(r.tarif), r.nsi_ot_per) for r in tables[0][1]} == {("7", "10.500", "0125"), ("A1", "1.125", "0225")}
+
+
+def test_withdrawn_packages_leave_no_trace(spark):
+    root, without = (tempfile.mkdtemp(prefix="codebook-ingest-") for _ in range(2))
+    run(spark, root, "ab")
+    store = LoadStore(spark, root)
+    for path in ("/in/b/NSI01251.zip", "/in/b/NSI01251.zip", "/in/unknown.zip"):
+        store.withdraw(spark.createDataFrame([(path,)], "path string"))
+        run(spark, without, "a")
+        assert snapshot(spark, root) == snapshot(spark, without)
+    store.withdraw(spark.createDataFrame([("/in/a/NSI01251.zip",)], "path string"))
+    assert {t[0] for t in snapshot(spark, root)[0]} == {"400000", "499999"}
+
+
+def test_records_reported_are_those_loaded(spark):
+    # Made-up files: one whose header promises too few records, and one whose last record is cut off.
+    whole = dbf(TMU, [[b"500100", b"1", b"10.00"], [b"500101", b"2", b"20.00"]])
+    stale = whole[:4] + (1).to_bytes(4, "little") + whole[8:]
+    cut = whole[:-12]
+    root = tempfile.mkdtemp(prefix="codebook-ingest-")
+    data = zip_bytes([("TMU0125.dbf", stale), ("DRG0125.dbf", cut)])
+    batch = spark.createDataFrame([("/in/NSI01251.zip", datetime.datetime(2025, 1, 1), len(data), bytearray(data))], files(spark, "a").schema)
+    report = ingest_packages(Delivery(batch, schemas(spark, [("v016.xsd", V016_XSD)])), root)
+    loaded = {table: LoadStore(spark, root).read(table).count() for table in ("tmu", "drg")}
+    assert {r.table: r.rows_loaded for r in report.collect()} == loaded == {"tmu": 1, "drg": 1}
+    (bundle,) = spark.read.parquet(f"{root}/bundles").collect()
+    assert {"csv/tmu.csv", "csv/drg.csv"} <= set(zipfile.ZipFile(io.BytesIO(bundle.archive)).namelist())
