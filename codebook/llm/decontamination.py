@@ -146,6 +146,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, span: int = 10) ->
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
     """The documents, with all their columns, that share no span with the benchmark."""
-    found = shared_spans(documents, benchmark, span)[1].select(
-        F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
-    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (text_key() == F.col("key")), "left_anti")
+    found = shared_spans(documents, benchmark, span)[1].select(F.struct("doc_id", "text_key").alias("found_row")).distinct()
+    rows = documents.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("found_row.doc_id")) & (text_key(F.col("row.text")) == F.col("found_row.text_key"))
+    return rows.join(found, same, "left_anti").select("row.*")

@@ -21,8 +21,8 @@ from codebook.llm.url_filters import url_host
 
 #: Slots that byte trigrams are hashed into.
 SLOTS = 1 << 14
-#: Languages told apart at most: those with the most documents.
-MAX_LANGUAGES = 200
+#: Languages that a task counts at a time, before it hands their counts on.
+HELD_LANGUAGES = 1000
 #: Pages that an upper level counts as when it smooths the one below.
 SMOOTHING = 20.0
 #: How much one trigram counts against independent evidence; trigrams overlap and repeat.
@@ -39,27 +39,42 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def language_profiles(documents: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and, for each, the log share of every trigram slot, from all documents with a language."""
+    """Languages and, for each, the log share of every trigram slot, from all documents with a language.
+
+    Profiles take 64 kB per language, however many documents there are, and are broadcast.
+    """
     known = documents.where("lang is not null").select("lang", "text")
-    names = sorted(r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
-    place = {name: i for i, name in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(names) * SLOTS, np.int64)
+        totals: dict[str, np.ndarray] = {}
+
+        def held() -> pa.RecordBatch:
+            some = [np.flatnonzero(total) for total in totals.values()]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.array(list(totals), object), [len(x) for x in some]), pa.string()), pa.array(np.concatenate(some)),
+                 pa.array(np.concatenate([total[x] for total, x in zip(totals.values(), some)]))], ["lang", "slot", "n"])
+
         for batch in batches:
-            language = np.array([place.get(x, -1) for x in batch.column("lang").to_pylist()])
+            languages = np.array(batch.column("lang").to_pylist(), object)
             for first, last, data, offsets in slices(batch.column("text")):
                 slot, owner = _trigrams(data, offsets)
-                cell = language[first:last][owner] * SLOTS + slot
-                total += np.bincount(cell[cell >= 0], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "n"])
-
-    counts = known.transform(map_batches, count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.full(len(names) * SLOTS, 0.5)
-    table[counts["cell"].to_numpy()] += counts["n"].to_numpy()
-    table = table.reshape(len(names), SLOTS)
-    return names, np.log(table / table.sum(axis=1, keepdims=True))
+                for name in set(languages[first:last]):
+                    mine = (languages[first:last] == name)[owner]
+                    totals[name] = totals.get(name, 0) + np.bincount(slot[mine], minlength=SLOTS)
+            if len(totals) > HELD_LANGUAGES:
+                yield held()
+                totals = {}
+        if totals:
+            yield held()
+
+    counts = known.transform(map_batches, count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
+    profiles = {}
+    for row in counts.groupBy("lang").agg(F.collect_list("slot").alias("slots"), F.collect_list("n").alias("counts")).toLocalIterator():
+        shares = np.full(SLOTS, 0.5)
+        shares[row.slots] += row.counts
+        profiles[row.lang] = np.log(shares / shares.sum()).astype(np.float32)
+    names = sorted(profiles)
+    return names, np.array([profiles[name] for name in names])
 
 
 def page_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:

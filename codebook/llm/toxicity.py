@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codebook.llm import trees
@@ -60,8 +60,20 @@ def word_hashes(words: list[str]) -> np.ndarray:
 _YOU = word_hashes(SECOND_PERSON)
 
 
-def features(data: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
-    """One row of features for every text in a run of UTF-8 bytes."""
+def spoken(text: str = "text") -> Column:
+    """A text in lower case, with spaces for all beyond ASCII that isn't a letter: what words are taken from."""
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\x00-\x7F]+", " ").alias("spoken")
+
+
+def measured(batch: pa.RecordBatch, lexicon: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Features of runs of rows with the columns text and spoken: first row, end row and a row of features for each."""
+    for first, last, data, offsets in slices(batch.column("text")):
+        (_, _, words, edges), = slices(batch.column("spoken").slice(first, last - first), 1 << 62)
+        yield first, last, features(data, offsets, words, edges, lexicon)
+
+
+def features(written: np.ndarray, edges: np.ndarray, data: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    """One row of features for every text: its UTF-8 bytes as written, and those that words are taken from."""
     def found(table: np.ndarray):
         text = table[data]
         words = runs(_LETTER[text], offsets)
@@ -74,11 +86,11 @@ def features(data: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray) -> np.n
     letters = np.concatenate([[0], np.cumsum(_LETTER[_PLAIN[data]])])
     mixed = (signs[clear.ends] > signs[clear.starts]) & (letters[clear.ends] > letters[clear.starts])
     hidden = mixed & np.isin(clear_hash, lexicon)
-    words, size = np.maximum(np.diff(plain.first), 1), np.maximum(np.diff(offsets), 1)
+    words, size = np.maximum(np.diff(plain.first), 1), np.maximum(np.diff(edges), 1)
     n_hits, n_hidden = sums_between(hits, plain.first), sums_between(hidden, clear.first)
     return np.stack([
         np.log1p(n_hits), n_hits / words, np.log1p(n_hidden), sums_between(near, plain.first) / words,
-        sums_between(CAPITAL[data], offsets) / size, sums_between(_PUNCTUATION[data], offsets) / size,
+        sums_between(CAPITAL[written], edges) / size, sums_between(_PUNCTUATION[written], edges) / size,
         sums_between(mixed, clear.first) / words, np.log1p(words)], axis=1)
 
 
@@ -102,7 +114,7 @@ def learn_lexicon(sample: DataFrame, words: int = LEXICON_WORDS, least_z: float
     if not toxic or toxic == total:
         return []
     rate = toxic / total
-    counts = (sample.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    counts = (sample.select("label", F.explode(F.array_distinct(F.split(spoken(), r"[^\p{L}]+"))).alias("word"))
               .where("word <> ''").groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")))
     z = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
     return [r.word for r in counts.select("word", z.alias("z")).where(F.col("z") >= least_z)
@@ -118,14 +130,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_RO
     sample = labelled_sample(documents, labels, "toxic", limit).persist()
     lexicon = np.sort(word_hashes(learn_lexicon(sample)))
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in slices(batch.column("text")):
+            for first, last, found in measured(batch, lexicon):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(features(data, offsets, lexicon))), batch.column("label").slice(first, last - first)],
+                    [pa.array(list(found)), batch.column("label").slice(first, last - first)],
                     ["features", "label"])
 
-    rows = sample.transform(map_batches, measured, "features array<double>, label int").toArrow()
+    rows = sample.select("text", spoken(), "label").transform(map_batches, labelled, "features array<double>, label int").toArrow()
     sample.unpersist()
     if not rows.num_rows:
         return ToxicityModel(lexicon, trees.fit(np.zeros((0, 8)), np.zeros(0)), np.zeros(1), np.full(1, 0.5))
@@ -142,10 +154,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in slices(batch.column("text")):
-                score = shared.value.scores(features(data, offsets, shared.value.lexicon))
+            for first, last, found in measured(batch, shared.value.lexicon):
+                score = shared.value.scores(found)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, last - first), pa.array(score)], ["doc_id", "score"])
 
-    rows = documents.select("doc_id", "text")
+    rows = documents.select("doc_id", "text", spoken())
     return rows.transform(map_batches, scored, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")

@@ -53,13 +53,34 @@ def url_query(url: Column) -> Column:
     return F.coalesce(F.array_join(F.filter(parts, lambda part: (part != "") & ~part.rlike(TRACKING)), "&"), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """A path with its parts . and .. resolved."""
+    parts = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(part == ".", done).otherwise(F.array_append(done, part)))
+    return F.when(path.contains("/."), F.array_join(parts, "/")).otherwise(path)
+
+
 def address(url: Column) -> Column:
-    """One form for addresses that serve one page: no scheme, www., m., hash, .html, final slash or tracking parameters."""
+    """One form for addresses that serve one page: no scheme, www., m., hash, .html, final slash or tracking parameters.
+
+    www. and m. go only where a whole domain is left.
+    """
     query = url_query(url)
-    return F.concat(F.regexp_replace(url_host(url), r"^(www|m)\.", ""), F.regexp_replace(url_path(url), r"(\.html?|/+)$", ""),
+    return F.concat(F.regexp_replace(url_host(url), r"^(www|m)\.(?=[^.]+\.)", ""),
+                    F.regexp_replace(without_dots(url_path(url)), r"(\.html?|/+)$", ""),
                     F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
+def absolute(link: Column, page: Column) -> Column:
+    """The whole address of a link found on a page: links may leave out the scheme, the host or the page's folder."""
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.concat(site, F.regexp_replace(url_path(page), r"[^/]*$", ""))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link))
+            .when(link.startswith("/"), F.concat(site, link)).when(link.startswith("#"), page)
+            .when(link.startswith("?"), F.concat(site, url_path(page), link))
+            .when(link != "", F.concat(F.when(folder == site, F.concat(site, F.lit("/"))).otherwise(folder), link)))
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) for every page.
 
@@ -77,10 +98,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFr
     links = pages.select(url, F.explode(F.array(*(F.replace(F.regexp_extract("html", p, 1), F.lit("&amp;"), F.lit("&")) for p in LINKS))).alias("to"))
     if redirects is not None:
         links = links.union(redirects)
-    start, to = F.col("url"), F.col("to")
-    site = F.regexp_extract(start, r"(?s)^(.*?://[^/?#]*)", 1)
-    target = F.when(to.startswith("/") & ~to.startswith("//"), F.concat(site, to)).when(
-        to.startswith("//"), F.concat(F.lit("http:"), to)).otherwise(to)
+    start, target = F.col("url"), absolute(F.col("to"), F.col("url"))
     ends = [F.struct(F.xxhash64(address(end)).alias("node"), best_rule(rules, url_host(end), url_path(end))[1].alias("decision"))
             for end in (start, target)]
     edges = staged(links.where((url_host(start) != "") & (url_host(target) != "")).select(ends[0].alias("a"), ends[1].alias("b")), "url-links")
