@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codebook.llm.tables import text_key
+from codebook.llm.tables import staged, text_key
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -45,16 +45,16 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 20, min_documents: int =
     blocks without a lost line are left out.  Rows that repeat an id and text
     share one bitmap.
     """
+    # Hashes are stored once: finding the ranges reads them, and so does the join, which Spark can split at a hot line.
     lines = (documents.select("doc_id", text_key().alias("text_key"), F.posexplode(split_lines(F.col("text"))))
              .select("doc_id", "text_key", "pos", line_key(F.col("col")).alias("key"))
              .where(F.char_length("key") >= min_chars)
              .select(F.xxhash64("key").alias("hash"), F.xxhash64(F.lit("second"), "key").alias("check"),
-                     "doc_id", "text_key", "pos")
-             .repartitionByRange("hash", "check", "doc_id"))
+                     "doc_id", "text_key", "pos").transform(staged, "line-hashes"))
     in_document = Window.partitionBy("hash", "check", "doc_id").orderBy("text_key", "pos")
-    shared = (lines.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
+    shared = (lines.repartitionByRange("hash", "check", "doc_id").withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
               .groupBy("hash", "check").agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"))
-              .where(F.col("holders") >= min_documents))
+              .where(F.col("holders") >= min_documents).transform(staged, "shared-lines"))
     lost = lines.join(shared, ["hash", "check"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     blocks = (lost.groupBy("doc_id", "text_key", F.expr("pos div 64").alias("block"))
               .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("lost")))

@@ -3,7 +3,7 @@
 Suffixes are dealt to tasks by the smallest gram hash of their first ``length``
 bytes, so equal strings meet, and neighbouring suffixes mostly travel together as
 one stretch of text.  Grams that occur once in the corpus cannot begin a repeat
-and are left out.  A task sorts its suffixes in two stages: it sorts only those
+and are left out; of very frequent grams, equal stretches travel once.  A task sorts its suffixes in two stages: it sorts only those
 smaller than their successor directly, and induces the order of the rest by
 scanning the buckets of first bytes.  Common prefixes of neighbours in that order
 then show the repeats.
@@ -24,7 +24,7 @@ from codebook.llm.tables import in_bitmap, map_batches, slot_bitmap, staged, tex
 GRAM_BYTES = 24
 #: Text whose suffixes are sorted together, unless a single gram has more.
 BLOCK_BYTES = 1 << 18
-#: A gram with more occurrences is not sorted in one place; its strings are compared by digests.
+#: Of a gram with more occurrences, equal stretches of text are sorted once, not once each.
 GRAM_ROWS = 20_000
 #: log2 of the size of the bitmaps of repeated grams.
 BITMAP_BITS = 26
@@ -144,26 +144,30 @@ def repeats(documents: DataFrame, length: int = 200) -> DataFrame:
                      pa.array([text[a:b + length] for a, b in zip(first[keep], last[keep])], pa.binary())],
                     ["gram", *keys, "start", "stretch"])
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frequent_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches of very frequent grams by two digests; the bytes come with the first of equal ones only."""
         for batch in batches:
             for row, _, data, offsets in slices(batch.column("text")):
                 gram, owner, first, last = _stretches(data, offsets, length)
                 keep = in_bitmap(hot.value, gram)
-                many = (last - first + 1)[keep]
-                at = np.repeat(first[keep] - np.cumsum(many) + many, many) + np.arange(many.sum())
-                owner = np.repeat(owner[keep], many)
-                digests = [h(at, at + length).view(np.int64) for h in (SpanHasher(data), SpanHasher(SCRAMBLED[data]))]
+                gram, owner, first, last = gram[keep], owner[keep], first[keep], last[keep] + length
+                digest, check = (h(first, last).view(np.int64) for h in (SpanHasher(data), SpanHasher(SCRAMBLED[data])))
+                text, bytes_of = data.tobytes(), np.full(len(first), None, object)
+                for i in np.unique(digest, return_index=True)[1]:
+                    bytes_of[i] = text[first[i]:last[i]]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, digests), *(batch.column(c).take(pa.array(owner + row)) for c in keys),
-                     pa.array(at - offsets[owner])], ["digest", "check", *keys, "start"])
+                    [pa.array(gram.view(np.int64)), pa.array(digest), pa.array(check), *(batch.column(c).take(pa.array(owner + row)) for c in keys),
+                     pa.array(first - offsets[owner]), pa.array(bytes_of, pa.binary())], ["gram", *digests, *keys, "start", "stretch"])
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+        """Repeated ranges of each row's stretch; a row stands for ``n`` equal stretches, or for one."""
         held: list[pa.RecordBatch] = []
 
         def solve(table: pa.Table) -> pa.RecordBatch:
             place: dict[bytes, int] = {}
             string = np.array([place.setdefault(s, len(place)) for s in table["stretch"].to_pylist()], np.int64)
-            ranges, offsets = repeated_ranges(list(place), np.bincount(string).tolist(), length)
+            copies = np.bincount(string, table["n"].to_numpy() if "n" in table.column_names else None).astype(int)
+            ranges, offsets = repeated_ranges(list(place), copies.tolist(), length)
             many = np.diff(ranges.first)[string]
             row = np.repeat(np.arange(len(string)), many)
             at = np.repeat(ranges.first[string] - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -187,15 +191,21 @@ def repeats(documents: DataFrame, length: int = 200) -> DataFrame:
         if held:
             yield solve(pa.Table.from_batches(held))
 
-    keys = ["doc_id", "text_key"]
-    dealt = (rows.transform(map_batches, stretches, f"gram long, doc_id {kind}, text_key long, start long, stretch binary")
-             .withColumn("stretch_bytes", F.octet_length("stretch").cast("long")).repartition("gram").sortWithinPartitions("gram"))
-    found = dealt.transform(map_batches, sort, f"doc_id {kind}, text_key long, start long, end long")
+    def sorted_ranges(dealt: DataFrame, keys: list[str]) -> DataFrame:
+        """Rows of one gram meet in one task, which sorts their stretches."""
+        types = ", ".join(f"{c} {dealt.schema[c].dataType.simpleString()}" for c in keys)
+        rows = dealt.withColumn("stretch_bytes", F.octet_length("stretch").cast("long")).repartition("gram").sortWithinPartitions("gram")
+        return rows.transform(map_batches, lambda batches: sort(batches, keys), f"{types}, start long, end long")
+
+    keys, digests = ["doc_id", "text_key"], ["digest", "check"]
+    place = f"doc_id {kind}, text_key long, start long, stretch binary"
+    found = sorted_ranges(rows.transform(map_batches, stretches, f"gram long, {place}"), keys)
     if often.isEmpty():
         return found
-    single = rows.transform(map_batches, windows, f"digest long, check long, doc_id {kind}, text_key long, start long")
-    twice = single.groupBy("digest", "check").agg(F.count("*").alias("n")).where("n > 1").select("digest", "check")
-    return found.union(single.join(twice, ["digest", "check"]).select(*keys, "start", (F.col("start") + length).alias("end")))
+    marks = staged(rows.transform(map_batches, frequent_stretches, f"gram long, digest long, check long, {place}"), "frequent-stretches")
+    distinct = marks.groupBy("gram", *digests).agg(F.max("stretch").alias("stretch"), F.count("*").alias("n")).withColumn("start", F.lit(0).cast("long"))
+    ranges = staged(sorted_ranges(distinct, ["gram", *digests]), "frequent-ranges").withColumnsRenamed({"start": "first", "end": "last"})
+    return found.union(marks.join(ranges, ["gram", *digests]).select(*keys, F.col("start") + F.col("first"), F.col("start") + F.col("last")))
 
 
 def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
