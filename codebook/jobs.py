@@ -15,7 +15,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codebook.operators import audit, dbf_tables, history, layouts, packages, tariffs, xml_tables
+from codebook.operators import audit, dbf_tables, history, layouts, packages, references, tariffs, xml_tables
 from codebook.operators.delivery import Delivery
 from codebook.operators.delivery import parse_package_names as package_names
 from codebook.plans.ingest import TMU_COLUMNS
@@ -46,6 +46,12 @@ def _delivery(spark, tables_dir, keep_content: bool = True) -> Delivery:
                     work_dir=_work_dir(spark, "delivery"), keep_content=keep_content)
 
 
+def _audited(spark, tables_dir) -> Delivery:
+    """The delivered packages for jobs that read each member once; only facts about members are staged, not their bytes."""
+    return Delivery(_packages(spark, tables_dir), _table(spark, tables_dir, "xsd_schemas"),
+                    work_dir=_work_dir(spark, "delivery"), stage_entries=False)
+
+
 # ---- packages and names -------------------------------------------------------------------------
 
 def scan_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,22 +173,23 @@ def member_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_xml_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit count of every readable XML member."""
-    return audit.count_xml_records(_delivery(spark, tables_dir))
+    return audit.count_xml_records(_audited(spark, tables_dir))
 
 
 def count_dbf_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live records of every readable DBF member."""
-    return audit.count_dbf_records(_delivery(spark, tables_dir))
+    return audit.count_dbf_records(_audited(spark, tables_dir))
 
 
 def build_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audit manifest of every valid package."""
-    return audit.build_manifest(_delivery(spark, tables_dir))
+    """The audit manifest of every valid package, written as a table and as a CSV file per package."""
+    from codebook.plans.ingest import write_manifest
+    return write_manifest(audit.build_manifest(_audited(spark, tables_dir)), _work_dir(spark, "manifest"))
 
 
 def records_per_table_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per package and table: manifest members and records."""
-    return audit.records_per_table_per_period(audit.build_manifest(_delivery(spark, tables_dir)))
+    return audit.records_per_table_per_period(audit.build_manifest(_audited(spark, tables_dir)))
 
 
 def attach_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,12 +201,12 @@ def attach_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected package and member with stage and reason."""
-    return audit.collect_rejects(_delivery(spark, tables_dir))
+    return audit.collect_rejects(_audited(spark, tables_dir))
 
 
 def unconverted_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest members that produce no table, with the reason."""
-    return audit.unconverted_members(_delivery(spark, tables_dir))
+    return audit.unconverted_members(_audited(spark, tables_dir))
 
 
 def package_table_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,8 +216,8 @@ def package_table_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dry-run check of every package file."""
-    return audit.validate_packages(_delivery(spark, tables_dir))
+    """Dry-run check of every package file; nothing is written."""
+    return audit.validate_packages(Delivery(_packages(spark, tables_dir), _table(spark, tables_dir, "xsd_schemas")))
 
 
 def manifest_vs_converted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +232,7 @@ def loadable_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_snapshot_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table, the package delivering its current snapshot."""
-    return audit.latest_snapshot_per_table(_delivery(spark, tables_dir))
+    return audit.latest_snapshot_per_table(_audited(spark, tables_dir))
 
 
 def dbf_layout_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -553,7 +560,7 @@ def replace_by_load_key(spark: SparkSession, tables_dir: str, loaded_at: datetim
 def tariff_key_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load key of the tariff target, the package that supplies its rows after an ingest (null if none does)."""
     from codebook.plans.ingest import tariff_sources
-    return tariffs.key_sources(_target(spark, tables_dir), tariff_sources(_delivery(spark, tables_dir)))
+    return tariffs.key_sources(_target(spark, tables_dir), tariff_sources(_audited(spark, tables_dir)))
 
 
 def reconcile_tariff_target(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -701,18 +708,24 @@ def member_history_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def code_table_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per code table and column, the type that holds the values of all deliveries, and how many of them have the column."""
     d = _delivery(spark, tables_dir)
-    members = d.members.join(audit.converted_members(d).select("path", "entry_index"), ["path", "entry_index"], "left_semi")
+    members = d.members.filter("survivor")
     leaves = F.transform("leaves", lambda x: F.struct(x["column"].alias("name"), xml_tables.spark_type_of(x["xsd_type"]).alias("type")))
-    xml = d.with_table_schema(members.filter(F.col("ext") == "xml")).select("table", leaves.cast(layouts.LAYOUT_DDL).alias("layout"))
-    dbf = members.filter(F.col("ext") == "dbf")
+    xml = d.with_table_schema(members.filter(F.col("ext") == "xml")).select("path", "entry_index", leaves.cast(layouts.LAYOUT_DDL).alias("layout"))
     fields = F.transform("fields", lambda f: F.struct(f["name"].alias("name"), layouts.dbf_type(f).alias("type")))
-    headers = decode_dbf(dbf, mode="header", spread_first=False).join(dbf.select("path", "entry_index", "table"), ["path", "entry_index"])
-    return layouts.merged_layouts(xml.unionByName(headers.select("table", fields.cast(layouts.LAYOUT_DDL).alias("layout"))))
+    dbf = decode_dbf(members.filter(F.col("ext") == "dbf"), mode="header", spread_first=False).select(
+        "path", "entry_index", fields.cast(layouts.LAYOUT_DDL).alias("layout"))
+    converted = audit.converted_members(d).select("path", "entry_index", "table")
+    return layouts.merged_layouts(xml.unionByName(dbf).join(converted, ["path", "entry_index"]).select("table", "layout"))
 
 
 def code_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record that any code table ever had, with the deliveries between which it was in force."""
     d = _delivery(spark, tables_dir)
-    converted = audit.converted_members(d)
-    members = d.members.join(converted.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
-    return history.code_table_history(history.member_records(d, members), converted)
+    return history.code_table_history(history.member_records(d, d.members.filter("survivor")), audit.converted_members(d))
+
+
+def code_table_references(spark: SparkSession, tables_dir: str, share: float = 0.9) -> DataFrame:
+    """Undeclared keys of the current code tables, and the columns with at least ``share`` of their values among them."""
+    from codebook.session import stage
+    rows = stage(code_table_snapshot_rows(spark, tables_dir), _work_dir(spark, "snapshot"))
+    return references.code_table_references(rows, share)

@@ -18,11 +18,11 @@ MANIFEST_COLUMNS = ["path", "entry_index", "package_name", "nsi_ot_per", "nsi_nu
 
 
 def _member_checks(members: DataFrame) -> DataFrame:
-    """Adds ``check`` (first failing check, null when it converts) and ``records`` to surviving members."""
+    """Adds ``check`` (first failing check, null when it converts) and ``records`` to members; both are null unless it survives."""
     ship_task_modules()
     carried = [f for f in members.schema.fields if f.name not in _audit_task.CHECK_SPEC]
     schema = T.StructType(carried + [T.StructField("check", T.StringType()), T.StructField("records", T.LongType())])
-    return members.mapInArrow(_audit_task.check_batches, schema).drop("ext")
+    return members.mapInArrow(_audit_task.check_batches, schema)
 
 
 def _audit_counts(members: DataFrame) -> DataFrame:
@@ -83,12 +83,10 @@ def _member_outcomes(delivery: Delivery) -> DataFrame:
     ``records`` is the converted record count: XML records found ignoring
     case and namespace, DBF live records.
     """
-    members = delivery.members.filter("valid")
-    survivors = delivery.with_table_schema(members.filter("survivor")).select(
-        "path", "entry_index", "ext", "content", "schema", "root", "record_tag", "steps")
-    checks = _member_checks(survivors)
-    meta = members.select("path", "entry_index", "filename", "ext", "basename", "table", "readable", "survivor")
-    joined = meta.join(checks, ["path", "entry_index"], "left")
+    members = delivery.with_table_schema(delivery.members.filter("valid")).select(
+        "path", "entry_index", "filename", "ext", "basename", "table", "readable", "survivor",
+        "content", "schema", "root", "record_tag", "steps")
+    joined = _member_checks(members)
     reason = (F.when(~F.col("readable"), F.lit("bad member"))
               .when(F.col("table").isNull(), F.lit("bad member name"))
               .when(~F.col("survivor"), F.lit("superseded"))
@@ -100,8 +98,7 @@ def _member_outcomes(delivery: Delivery) -> DataFrame:
 def bad_packages(delivery: Delivery) -> DataFrame:
     """Packages rejected as a whole: 'bad package name', else 'bad archive' when it does not open."""
     names = delivery.names.select("path", "valid")
-    unopened = delivery.entries.filter(~F.col("opened")).select("path", F.lit(True).alias("unopened"))
-    joined = names.join(unopened, "path", "left")
+    joined = names.join(delivery.unopened.withColumn("unopened", F.lit(True)), "path", "left")
     reason = (F.when(~F.col("valid"), F.lit("bad package name"))
               .when(F.col("unopened"), F.lit("bad archive")))
     return joined.select("path", reason.alias("reason")).filter(F.col("reason").isNotNull())

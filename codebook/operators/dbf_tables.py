@@ -120,14 +120,14 @@ def typed_dbf_value(value: Column, meta: Column, target: str) -> tuple[Column, C
     return typed, bad
 
 
-def cast_by_dbf(files: DataFrame, columns: list[tuple[str, str]], clean: bool = True) -> DataFrame:
+def cast_by_dbf(files: DataFrame, columns: list[tuple[str, str]], clean: bool = True, spread_first: bool = True) -> DataFrame:
     """Live records typed by the compact profile, with the names of fields whose values did not fit.
 
     ``columns``: [(FIELD_NAME, spark_type), ...]; a field absent from a file's
     header gives null.  ``bad_fields`` lists offending fields in header order.
     """
     names = [n.upper() for n, _ in columns]
-    wide = decode_dbf(files, mode="wide", only_fields=names).filter(F.col("kind") == "record")
+    wide = decode_dbf(files, mode="wide", only_fields=names, spread_first=spread_first).filter(F.col("kind") == "record")
     out = []
     flags = []
     for i, (name, target) in enumerate(columns):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codebook.functions.names import file_name, member_basename, member_ext, member_table, package_key, schema_file_for
@@ -46,18 +46,6 @@ def resolve_table_names(members: DataFrame) -> DataFrame:
     return members.withColumn("table", member_table(F.col("filename"), F.col("ext")))
 
 
-def latest_member_per_table(members: DataFrame) -> DataFrame:
-    """The one member that supplies each (package, table): DBF before XML, then the greatest entry_index.
-
-    Input: member metadata (no bytes needed).  Returns path, table, entry_index, ext of each survivor.
-    """
-    eligible = members.filter(F.col("readable") & F.col("table").isNotNull())
-    w = Window.partitionBy("path", "table").orderBy(
-        F.when(F.col("ext") == "dbf", 0).otherwise(1), F.col("entry_index").desc())
-    return (eligible.select("path", "table", "entry_index", "ext")
-            .withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank"))
-
-
 class Delivery:
     """All layers of one set of delivered package files and the schemas that read them.
 
@@ -66,15 +54,17 @@ class Delivery:
     folder below the shared checkpoint folder), the
     expanded members, the schema catalog and the member outcomes are written
     there once as Parquet and every later step scans them; without it they
-    stay lazy and each plan recomputes what it uses.
+    stay lazy and each plan recomputes what it uses.  ``stage_entries=False``
+    keeps the members lazy in any case: jobs that read them once need no copy of them.
     """
 
     def __init__(self, files: DataFrame, xsd_schemas: DataFrame | None = None, work_dir: str | None = None,
-                 keep_content: bool = True):
+                 keep_content: bool = True, stage_entries: bool = True):
         self.files = files
         self.xsd_schemas = xsd_schemas
         self.work_dir = work_dir
         self.keep_content = keep_content
+        self.stage_entries = stage_entries
         self.cache: dict[str, DataFrame] = {}
 
     def staged(self, name: str, build) -> DataFrame:
@@ -97,29 +87,30 @@ class Delivery:
         """
         packages = parse_package_names(self.files.select("path", "modification_time", "content"))
         exts = ("xml", "dbf") if self.keep_content else ()
-        return self.staged("entries", lambda: spread(expand_archives(packages, content_exts=exts), "path", "entry_index"))
+        expanded = spread(expand_archives(packages, content_exts=exts), "path", "entry_index")
+        return self.staged("entries", lambda: expanded) if self.stage_entries else expanded
+
+    @cached_property
+    def unopened(self) -> DataFrame:
+        """Paths of files that don't open as a ZIP."""
+        if self.stage_entries:
+            return self.entries.filter(~F.col("opened")).select("path")
+        return expand_archives(self.files.select("path", "content"), content_exts=()).filter(~F.col("opened")).select("path")
 
     @cached_property
     def routed(self) -> DataFrame:
         """Routed XML/DBF members of all archives with table names (bytes included)."""
         return resolve_table_names(route_members(self.entries))
 
-    @cached_property
-    def survivors(self) -> DataFrame:
-        """(path, table, entry_index, ext) of the member that supplies each table of each valid package."""
-        meta = self.routed.filter("valid").drop("content")
-        return latest_member_per_table(meta)
-
     @cached_property
     def members(self) -> DataFrame:
-        """Routed members with a ``survivor`` flag.
+        """Routed members; ``survivor`` marks the one that supplies each table of each valid package."""
+        return self.routed.withColumn("survivor", F.col("valid") & F.col("survivor"))
 
-        The survivors are decided on metadata and joined back on (path,
-        entry_index).
-        """
-        flags = self.survivors.select("path", "entry_index", F.lit(True).alias("survivor"))
-        joined = self.routed.join(flags, ["path", "entry_index"], "left")
-        return joined.withColumn("survivor", F.coalesce("survivor", F.lit(False)))
+    @cached_property
+    def survivors(self) -> DataFrame:
+        """(path, table, entry_index, ext) of the member that supplies each table of each valid package."""
+        return self.members.filter("survivor").select("path", "table", "entry_index", "ext")
 
     @cached_property
     def specs(self) -> DataFrame:

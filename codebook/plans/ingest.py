@@ -66,8 +66,9 @@ def tariff_sources(delivery: Delivery) -> DataFrame:
 def tmu_batch(delivery: Delivery, loaded_at=None) -> DataFrame:
     """Tariff rows a delivery brings: live tmu records of each load key's latest converting package."""
     winners = tariff_sources(delivery).select("path", "entry_index", *LOAD_KEY)
-    members = delivery.members.join(winners.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
-    typed = dbf_tables.cast_by_dbf(members, TMU_COLUMNS, clean=False).join(winners, ["path", "entry_index"])
+    # Superseded files are decoded too: their bytes would cost more in a join with the winners.
+    members = delivery.members.filter("survivor AND table = 'tmu' AND ext = 'dbf'")
+    typed = dbf_tables.cast_by_dbf(members, TMU_COLUMNS, clean=False, spread_first=False).join(winners, ["path", "entry_index"])
     stamps = stamp_columns(F.col("nsi_ot_per"), F.col("nsi_number"))
     stamp_time = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
     return typed.select(*[F.col(c.lower()) for c, _ in TMU_COLUMNS], *[v.alias(k) for k, v in stamps.items()],
@@ -118,17 +119,16 @@ def _ingest(delivery, target_root, outcomes, loaded_tariffs, loaded_at, work, pr
     package_id = F.substring(F.sha2(F.col("path"), 256), 1, 16).alias("package_id")
     report = converted.select("path", *LOAD_KEY, "table", F.col("ext").alias("format"),
                               F.col("records").alias("rows_loaded"), package_id)
-    manifest = audit.build_manifest(delivery).withColumn("package_id", package_id)
+    manifest = audit.build_manifest(delivery)
     rejects = audit.collect_rejects(delivery).withColumn("package_id", package_id)
     writes = [
         lambda: replace_partitions(report, f"{target_root}/ingest_report", ["package_id"]),
-        lambda: replace_partitions(manifest, f"{target_root}/manifest", ["package_id"]),
         lambda: replace_partitions(rejects, f"{target_root}/rejects", ["package_id"]),
-        lambda: write_lines(_manifest_lines(manifest), f"{target_root}/manifest_csv"),
+        lambda: write_manifest(manifest, target_root),
     ]
 
-    # One parse of every converting survivor feeds the typed tables, the CSV files and the bundles.
-    survivors = delivery.members.join(converted.select("path", "entry_index"), ["path", "entry_index"], "left_semi")
+    # One parse of every surviving member feeds the typed tables, the CSV files and the bundles.
+    survivors = delivery.members.filter("survivor")
     xml = delivery.with_table_schema(survivors.filter(F.col("ext") == "xml"))
     parsed = stage(parse_xml(xml, mode="records", spread_first=False), f"{work}/parsed")
     decoded = stage(decode_dbf(survivors.filter(F.col("ext") == "dbf"), mode="wide", spread_first=False), f"{work}/decoded")
@@ -263,6 +263,15 @@ def _load_write(store: LoadStore, table: str, layout: list, rows: DataFrame, col
     return lambda: store.write(table, layout, out)
 
 
+def write_manifest(manifest: DataFrame, target_root: str) -> DataFrame:
+    """Keeps the manifest as a table and as one CSV file with a header per package; returns the packages' rows of the table."""
+    keyed = manifest.withColumn("package_id", F.substring(F.sha2(F.col("path"), 256), 1, 16))
+    replace_partitions(keyed, f"{target_root}/manifest", ["package_id"])
+    written = manifest.sparkSession.read.schema(keyed.schema).parquet(f"{target_root}/manifest")
+    write_lines(_manifest_lines(written), f"{target_root}/manifest_csv")
+    return written.drop("package_id")
+
+
 def _manifest_lines(manifest: DataFrame) -> DataFrame:
     """The manifest of every package as CSV lines (file_key, line_no, line), header first."""
     columns = [c for c in manifest.columns if c != "package_id"]

@@ -6,6 +6,7 @@ to executors by value.
 
 import hashlib
 import io
+import re
 import zipfile
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ ENTRY_FIELDS = [
     ("size", pa.int64()),
     ("readable", pa.bool_()),
     ("sha256", pa.string()),
+    ("survivor", pa.bool_()),
     ("content", pa.binary()),
 ]
 
@@ -51,12 +53,21 @@ def _read_member(zf, info, cap):
     return size, digest.hexdigest(), b"".join(kept) if size <= cap else None
 
 
-def explode(batches, content_exts, cap):
+def _table(name, patterns):
+    """The table an entry converts to by its file name, or None; ``patterns`` has a Java pattern per extension."""
+    match = patterns[_ext(name)].match(name.rsplit("/", 1)[-1]) if _ext(name) in patterns else None
+    return match.group(1).lower() if match else None
+
+
+def explode(batches, content_exts, cap, table_patterns):
     """One row per central-directory entry of every input archive that opens as a ZIP.
 
     Input columns other than ``content`` are copied to every entry row.  An
     archive that does not open gives one row with ``opened`` false and no entry.
+    Entries are read DBF first and from the last to the first, so the first one
+    that can be read supplies its table.
     """
+    patterns = {ext: re.compile(p.replace(r"\z", r"\Z"), re.ASCII) for ext, p in table_patterns.items()}
     schema = None
     cols = None
     held = 0
@@ -78,7 +89,8 @@ def explode(batches, content_exts, cap):
                 for n, _ in ENTRY_FIELDS:
                     cols[n].append(False if n == "opened" else None)
                 continue
-            for index, info in enumerate(infos):
+            supplied = set()
+            for index, info in sorted(enumerate(infos), key=lambda x: (_ext(x[1].filename) != "dbf", -x[0])):
                 name = info.filename
                 is_dir = name.endswith("/")
                 wanted = not is_dir and (content_exts is None or _ext(name) in content_exts)
@@ -94,6 +106,9 @@ def explode(batches, content_exts, cap):
                 cols["size"].append(size)
                 cols["readable"].append(size is not None)
                 cols["sha256"].append(digest)
+                table = _table(name, patterns) if size is not None and not is_dir else None
+                cols["survivor"].append(table is not None and table not in supplied)
+                supplied.add(table)
                 cols["content"].append(body)
                 held += len(body or b"")
                 if len(cols["opened"]) >= _FLUSH_ROWS or held >= _FLUSH_BYTES:

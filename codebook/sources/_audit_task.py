@@ -68,10 +68,14 @@ def check_batches(batches):
     """Conversion checks of XML and DBF members in one pass; other input columns are carried through."""
     for batch in batches:
         keep = [n for n in batch.schema.names if n not in CHECK_SPEC]
-        cols = {n: batch.column(n).to_pylist() for n in ("ext", "schema", "root", "record_tag", "steps")}
+        cols = {n: batch.column(n).to_pylist() for n in ("ext", "schema", "root", "record_tag", "steps", "survivor")}
         data = batch.column("content")
         checks, records = [], []
         for i in range(batch.num_rows):
+            if not cols["survivor"][i]:
+                checks.append(None)
+                records.append(None)
+                continue
             c, r = _check(cols["ext"][i], data[i].as_py() or b"", cols["schema"][i], cols["root"][i],
                           cols["record_tag"][i], cols["steps"][i])
             checks.append(c)

@@ -7,6 +7,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from codebook.functions.names import DBF_MEMBER_PATTERN, XML_MEMBER_PATTERN
 from codebook.session import ship_task_modules
 from codebook.sources import _archive_task
 
@@ -19,6 +20,7 @@ ENTRY_FIELDS = T.StructType([
     T.StructField("size", T.LongType()),
     T.StructField("readable", T.BooleanType()),
     T.StructField("sha256", T.StringType()),
+    T.StructField("survivor", T.BooleanType()),
     T.StructField("content", T.BinaryType()),
 ])
 
@@ -35,12 +37,14 @@ def expand_archives(packages: DataFrame, content_exts: tuple[str, ...] | None =
     archives and entries come out of a single pass.  ``readable`` is false
     when an entry fails to decompress or its CRC does not match (``size`` and
     ``sha256``, the lower-case hex digest of the uncompressed bytes, are then
-    null).  ``content`` is kept only for readable, non-directory entries whose
+    null).  ``survivor`` marks the entry that supplies its table in the archive
+    (DBF before XML, then the last one).  ``content`` is kept only for readable, non-directory entries whose
     extension is in ``content_exts`` (None: all) and that fit in one binary cell.
     """
     ship_task_modules()
     exts = None if content_exts is None else frozenset(content_exts)
-    task = functools.partial(_archive_task.explode, content_exts=exts, cap=max_member_bytes)
+    task = functools.partial(_archive_task.explode, content_exts=exts, cap=max_member_bytes,
+                             table_patterns={"xml": XML_MEMBER_PATTERN, "dbf": DBF_MEMBER_PATTERN})
     carried = [f for f in packages.schema.fields if f.name != "content"]
     schema = T.StructType(carried + ENTRY_FIELDS.fields)
     return packages.mapInArrow(task, schema)

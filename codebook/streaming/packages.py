@@ -34,7 +34,8 @@ def read_package_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "binaryFile":
-        files = reader.format("binaryFile").schema(BINARY_FILE_DDL).option("recursiveFileLookup", "true").load(source)
+        # By default the source skips files a week older than the latest; late packages must not be lost.
+        files = reader.option("maxFileAge", "36500d").format("binaryFile").schema(BINARY_FILE_DDL).option("recursiveFileLookup", "true").load(source)
         return files.withColumnRenamed("modificationTime", "modification_time").select(
             "path", "modification_time", "length", "content")
     reader, location = stream_location(reader.schema(LISTING_SCHEMA), source)

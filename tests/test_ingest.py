@@ -110,15 +110,18 @@ def test_stream_over_package_files(spark):
     from codebook.streaming.packages import ingest_stream
 
     incoming = tempfile.mkdtemp(prefix="codebook-incoming-")
-    for row in files(spark, "ab").collect():
+    root = tempfile.mkdtemp(prefix="codebook-stream-")
+    xsd = schemas(spark, [("v016.xsd", V016_XSD)])
+    for row in sorted(files(spark, "ab").collect(), reverse=True):
         folder = os.path.join(incoming, row.path.split("/")[2])
         os.makedirs(folder)
         with open(os.path.join(folder, row.path.rsplit("/", 1)[1]), "wb") as fh:
             fh.write(bytes(row.content))
-    root = tempfile.mkdtemp(prefix="codebook-stream-")
-    xsd = schemas(spark, [("v016.xsd", V016_XSD)])
-    ingest_stream(spark, incoming, xsd, f"{root}/target", f"{root}/checkpoint", target(spark), fmt="binaryFile",
-                  max_files_per_trigger=1)
+        if "/a/" in row.path:  # comes last, though written a month before the other
+            month_ago = os.stat(fh.name).st_mtime - 30 * 86400
+            os.utime(fh.name, (month_ago, month_ago))
+        ingest_stream(spark, incoming, xsd, f"{root}/target", f"{root}/checkpoint", target(spark), fmt="binaryFile",
+                      max_files_per_trigger=1)
     report = read_partitioned(spark, f"{root}/target/ingest_report", REPORT_DDL + ", package_id string")
     assert sorted((r.path.rsplit("/", 2)[-2], r.table, r.rows_loaded) for r in report.collect()) == [
         ("a", "tmu", 2), ("a", "v016", 2), ("b", "tmu", 1)]
