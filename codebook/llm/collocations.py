@@ -37,7 +37,7 @@ TALLY_ROWS = 4 << 20
 MAX_BITMAP_BITS = 28
 
 #: What the last pass gives.
-OUT = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("print", pa.int64()), ("check", pa.int32()),
+OUT = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("print", pa.int64()), ("check", pa.int16()),
                  ("count", pa.int64())])
 
 Bitmaps = list[np.ndarray]
@@ -51,8 +51,8 @@ _SAME = np.arange(256, dtype=np.uint8)
 
 
 def text_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A hash of 31 bits of every text, for pointers to texts."""
-    return (SpanHasher(data)(offsets[:-1], offsets[1:]) >> np.uint64(33)).astype(np.int64)
+    """A hash of 24 bits of every text, for pointers to texts; it is short as it travels with every count."""
+    return (SpanHasher(data)(offsets[:-1], offsets[1:]) >> np.uint64(40)).astype(np.int64)
 
 
 def occurrence(prints: np.ndarray, pointers: np.ndarray) -> np.ndarray:
@@ -90,8 +90,8 @@ class Words:
         return at, prints
 
     def checks(self, at: np.ndarray, size: int) -> np.ndarray:
-        """The second fingerprint, of 31 bits, of runs of ``size`` words."""
-        return (self.other(at, at + size) >> np.uint64(33)).astype(np.int32)
+        """The second fingerprint, of 15 bits, of runs of ``size`` words."""
+        return (self.other(at, at + size) >> np.uint64(49)).astype(np.int16)
 
 
 def _seeds(languages: list[str]) -> np.ndarray:
@@ -196,7 +196,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int
     counted = None
     for sizes in (range(1, 2), range(2, 3), range(3, max_words + 1)):
         shared = list(bitmaps)
-        tallied = rows.transform(map_batches, _tally(sizes, frequent), "print long, check int, pointer int, count long")
+        tallied = rows.transform(map_batches, _tally(sizes, frequent), "print long, check short, pointer int, count long")
         often = staged(tallied.groupBy("print", "check").agg(F.sum("count").alias("count"), F.min("pointer").alias("pointer"))
                        .where(F.col("count") >= min_count), "frequent-prints")
         share(often.select("print"), often.count())
@@ -211,7 +211,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int
     share(counted.select(F.col("pointer").cast("long")), total)
     share(counted.select("print", "pointer").transform(map_batches, meant, "hash long"), total)
     shared = list(bitmaps)
-    read = staged(rows.transform(map_batches, _phrases(max_words, frequent), "lang string, size int, phrase string, print long, check int, count long"),
+    read = staged(rows.transform(map_batches, _phrases(max_words, frequent), "lang string, size int, phrase string, print long, check short, count long"),
                   "phrase-texts")
     texts = read.where("size > 0").groupBy("print", "check").agg(
         F.min("lang").alias("lang"), F.min("size").alias("size"), F.min("phrase").alias("phrase"), F.max("phrase").alias("other"))
