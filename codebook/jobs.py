@@ -729,3 +729,12 @@ def code_table_references(spark: SparkSession, tables_dir: str, share: float = 0
     from codebook.session import stage
     rows = stage(code_table_snapshot_rows(spark, tables_dir), _work_dir(spark, "snapshot"))
     return references.code_table_references(rows, share)
+
+
+def xml_conversion_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered XML member that converts: content of its records that no column takes, by kind and name."""
+    d = _delivery(spark, tables_dir)
+    converted = audit.converted_members(d).filter(F.col("ext") == "xml").select("path", "entry_index", "table")
+    members = d.members.filter("survivor and ext = 'xml'").join(converted.drop("table"), ["path", "entry_index"], "left_semi")
+    return xml_tables.conversion_losses(d.with_table_schema(members)).join(converted, ["path", "entry_index"]).select(
+        "path", "entry_index", "table", "kind", "name", "pieces")

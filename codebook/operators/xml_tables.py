@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codebook.functions.names import member_table, schema_file_for
+from codebook.session import ship_task_modules
+from codebook.sources import _loss_task
 from codebook.sources.xml_members import parse_xml
 from codebook.sources.xsd import schema_specs
 
@@ -156,6 +158,19 @@ def child_table(xml_files: DataFrame, schema: str, group: str, key_column: str)
                            F.col("occurrence").alias("values"))
 
 
+def conversion_losses(members: DataFrame) -> DataFrame:
+    """Per XML member, kind and name: pieces of its records that flattening leaves out.
+
+    ``members`` pass the root check and carry their schema.  A piece is an
+    attribute's value or the text between two tags.  ``name`` is the path of its
+    element below the record, with @ and the attribute's name added.  ``kind`` is
+    'attribute', 'known' for text of a column's element (a repeated one, say) or 'unknown'.
+    """
+    ship_task_modules()
+    return members.select("path", "entry_index", "content", "record_tag", "columns", "steps").mapInArrow(
+        _loss_task.count_losses, "path string, entry_index int, kind string, name string, pieces long")
+
+
 def orphan_parent_codes(entries: DataFrame) -> DataFrame:
     """Entries whose non-empty parent equals no id of the same file (exact comparison)."""
     ids = entries.select("path", F.col("id").alias("parent")).distinct()

@@ -16,10 +16,10 @@ def ship_task_modules() -> None:
         return
     from pyspark import cloudpickle
 
-    from codebook.sources import _archive_task, _audit_task, _csv_task, _dbf_task, _xml_task, _xsd_task
+    from codebook.sources import _archive_task, _audit_task, _csv_task, _dbf_task, _loss_task, _xml_task, _xsd_task
     from codebook.sinks import _bundle_task
 
-    for module in (_archive_task, _audit_task, _csv_task, _dbf_task, _xml_task, _xsd_task, _bundle_task):
+    for module in (_archive_task, _audit_task, _csv_task, _dbf_task, _loss_task, _xml_task, _xsd_task, _bundle_task):
         cloudpickle.register_pickle_by_value(module)
     _SHIPPED = True
 

@@ -92,3 +92,24 @@ def test_converted_csv_quotes_every_field(spark):
     assert text.splitlines()[0] == '"iddt","dtname","datebeg","dateend","dtrule-rule"'
     rows = list(csv.reader(io.StringIO(text, newline="")))
     assert rows[1] == ["007", 'Al"pha, x', "01.01.2025", "", "a"] and rows[2] == ["8", "Beta", "01.02.2025", "", ""]
+
+
+def test_content_that_no_column_takes():
+    from codebook.sources._loss_task import lost_pieces, outermost_records
+
+    # A made-up record with attributes, a repeated field, a new field, text after a child, and a record within it.
+    document = """<p:packet xmlns:p="urn:x" note="outside">text outside
+      <zap id="7" xml:lang="ru" blank=" "><IDDT code="1">1</IDDT><iddt>2</iddt>
+        <DtRule>own text<RULE>a</RULE>after<!-- no tag -->wards<rule>b</rule></DtRule>
+        <NEW><deep>x</deep></NEW><zap><IDDT>inner</IDDT><more>y</more></zap>tail</zap>text outside</p:packet>""".encode()
+    columns = {"iddt": ["iddt"], "dtrule-rule": ["dtrule", "rule"]}
+    (record,) = outermost_records(document, "zap")
+    assert lost_pieces(record, "zap", columns) == {
+        ("attribute", "@id"): 1, ("attribute", "@lang"): 1, ("attribute", "iddt@code"): 1, ("known", "iddt"): 1, ("unknown", "dtrule"): 2,
+        ("known", "dtrule-rule"): 1, ("unknown", "new-deep"): 1, ("unknown", "more"): 1, ("unknown", ""): 1}
+
+
+def test_losses_per_member(spark):
+    files = staged(spark, [("/s/V0160125.xml", V016_DOC)])
+    got = {(r.kind, r.name): r.pieces for r in xml_tables.conversion_losses(files).collect()}
+    assert got == {("known", "dtrule-rule"): 1, ("unknown", "extra"): 1}
