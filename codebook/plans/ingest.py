@@ -31,7 +31,7 @@ from codebook.operators import audit, dbf_tables
 from codebook.operators.delivery import Delivery
 from codebook.operators.layouts import LAYOUT_DDL, dbf_type
 from codebook.operators.tariffs import LOAD_KEY, TARGET_COLUMNS
-from codebook.operators.xml_tables import cast_value, schema_specs_of, spark_type_of
+from codebook.operators.xml_tables import cast_value, spark_type_of
 from codebook.plans.convert import dbf_csv_lines, xml_csv_lines
 from codebook.session import remove_own_folder, stage
 from codebook.sinks.bundles import bundle_name, pack_bundles

@@ -2,9 +2,6 @@
 
 import datetime
 import random
-from collections import Counter
-
-from pyspark.sql import functions as F
 
 from codebook.operators import audit, history, tariffs
 from codebook.operators.delivery import Delivery
