@@ -29,6 +29,17 @@ def shuffles(df) -> int:
     return len(re.findall(r"Exchange (?:hash|range|RoundRobin)", df._jdf.queryExecution().executedPlan().toString()))
 
 
+def test_typing_of_many_columns_stays_compilable(spark, capsys):
+    members = delivery(spark).members.filter("ext = 'dbf'")
+    decoded = stage(decode_dbf(members, mode="wide", spread_first=False), tempfile.mkdtemp(prefix="codebook-moves-"))
+    fields = decoded.filter("kind = 'file'").first()["fields"]
+    types = ["string"] + ["decimal(10,2)"] * 5
+    decoded.select(*(ingest._typed_field(i, fields, t).alias(f"c{i}") for i, t in enumerate(types))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets methods of 8000 bytes or more.
+    assert sizes and max(sizes) < 8000
+
+
 def test_history_moves_records_once(spark):
     records = spark.createDataFrame([("/a", 0, [("x", "1")]), ("/b", 0, [("x", "1")])],
                                     "path string, entry_index int, record array<struct<column:string,value:string>>")
