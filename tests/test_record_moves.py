@@ -29,6 +29,18 @@ def shuffles(df) -> int:
     return len(re.findall(r"Exchange (?:hash|range|RoundRobin)", df._jdf.queryExecution().executedPlan().toString()))
 
 
+def test_a_load_from_one_member_is_written_without_a_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="codebook-moves-")
+    layout = [{"name": "a", "type": "int"}]
+    rows = spark.range(100, numPartitions=1).select(F.col("id").cast("int").alias("a"), *(
+        F.lit("1").alias(c) for c in ("ot_per_y", "ot_per_m", "ot_per_n", "nsi_ot_per", "nsi_number", "load")))
+    before = spark.sparkContext._jsc.sc().dagScheduler().nextJobId()
+    LoadStore(spark, root).write("t", layout, rows)
+    jobs = range(before, spark.sparkContext._jsc.sc().dagScheduler().nextJobId())
+    stages = [s for job in jobs for s in spark.sparkContext.statusTracker().getJobInfo(job).stageIds]
+    assert len(stages) == 1
+
+
 def test_typing_of_many_columns_stays_compilable(spark, capsys):
     members = delivery(spark).members.filter("ext = 'dbf'")
     decoded = stage(decode_dbf(members, mode="wide", spread_first=False), tempfile.mkdtemp(prefix="codebook-moves-"))
