@@ -29,6 +29,16 @@ def shuffles(df) -> int:
     return len(re.findall(r"Exchange (?:hash|range|RoundRobin)", df._jdf.queryExecution().executedPlan().toString()))
 
 
+def test_csv_texts_are_made_where_members_are_decoded(spark):
+    d = delivery(spark, work_dir=tempfile.mkdtemp(prefix="codebook-moves-"))
+    members = d.members.filter("survivor")
+    texts = csv_texts(d.with_table_schema(members.filter("ext = 'xml'")), members.filter("ext = 'dbf'"), d.specs)
+    assert shuffles(texts) == 0
+    found = sorted(r.document.split("\n") for r in texts.collect())
+    assert [len(lines) for lines in found] == [3, 2]
+    assert found[1] == ["CODE_LPU,VID_MP,USL_OK,PROFIL,TARIF,TARIF_D", "500100,1,2,3,10.00,4"]
+
+
 def test_a_load_from_one_member_is_written_without_a_shuffle(spark):
     root = tempfile.mkdtemp(prefix="codebook-moves-")
     layout = [{"name": "a", "type": "int"}]
