@@ -51,6 +51,12 @@ def test_a_load_from_one_member_is_written_without_a_shuffle(spark):
     assert len(stages) == 1
 
 
+def test_a_staged_delivery_is_expanded_once(spark):
+    d = delivery(spark, work_dir=tempfile.mkdtemp(prefix="codebook-moves-"))
+    ingest.ingest_packages(d, tempfile.mkdtemp(prefix="codebook-moves-"))
+    assert {"entries", "outcomes"} <= set(d.cache) and d.entries.count() == 2
+
+
 def test_typing_of_many_columns_stays_compilable(spark, capsys):
     members = delivery(spark).members.filter("ext = 'dbf'")
     decoded = stage(decode_dbf(members, mode="wide", spread_first=False), tempfile.mkdtemp(prefix="codebook-moves-"))
