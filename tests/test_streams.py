@@ -1,10 +1,12 @@
 """Notice streams fed in several micro-batches end equal to a batch computation over all rows."""
 
 import datetime
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from codebook.streaming import packages
 from codebook.streaming.notices import first_notices, package_arrivals, size_mismatches, utc_day
 
 SCHEMA = "event_id long, event_time timestamp, path string, size_bytes long, status string, note string"
@@ -43,3 +45,28 @@ def test_streams_match_batch(spark):
     mismatched = sorted(r.event_id for r in size_mismatches(spark, f"{src}/*", files, tempfile.mkdtemp(),
                                                             max_files_per_trigger=1).collect())
     assert mismatched == [4, 5, 6]
+
+
+def listing(spark, *numbers):
+    """Made-up package files."""
+    return spark.createDataFrame([(f"/in/{i}.zip", datetime.datetime(2025, 1, 1), 1, bytearray(b"x")) for i in numbers], packages.LISTING_SCHEMA)
+
+
+def test_packages_of_one_file_are_spread_when_they_land(spark):
+    root = tempfile.mkdtemp(prefix="codebook-landing-")
+    listing(spark, *range(40)).coalesce(1).write.parquet(f"{root}/in")
+    packages.land_stream(spark, f"{root}/in", f"{root}/landing", f"{root}/checkpoint")
+    assert len([f for f in os.listdir(f"{root}/landing/batch_id=0") if f.endswith(".parquet")]) > 4
+    assert spark.read.parquet(f"{root}/landing").select("path").distinct().count() == 40
+
+
+def test_waiting_batches_are_ingested_together(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(packages, "ingest_packages", lambda delivery, *_: taken.append(sorted(r.path for r in delivery.files.select("path").collect())))
+    for batches, want in (([[1, 2], [3]], [["/in/1.zip", "/in/2.zip", "/in/3.zip"]]), ([[1], [2, 1]], [["/in/1.zip"], ["/in/1.zip", "/in/2.zip"]])):
+        root = tempfile.mkdtemp(prefix="codebook-landed-")
+        for number, batch in enumerate(batches):
+            listing(spark, *batch).write.parquet(f"{root}/landing/batch_id={number}")
+        assert [packages.ingest_landed(spark, f"{root}/landing", None, f"{root}/target") for _ in range(2)] == [2, 0]
+        assert taken == want
+        taken.clear()
