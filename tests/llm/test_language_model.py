@@ -2,11 +2,12 @@ import math
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from codebook.llm import jobs, language_model
+from codebook.llm import jobs, language_model, tables
 from codebook.llm.language_model import Classes, backoff, good_turing, pair_chances, score
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -69,6 +70,24 @@ def test_scores_equal_those_worked_out_token_by_token(odd_documents, monkeypatch
         assert mine[:2] == theirs[:2] and mine[2] == pytest.approx(theirs[2], abs=2e-4)
 
 
+def test_pairs_with_rare_words_take_no_more_disk_than_their_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "new_work_dir", lambda _, name: str(tmp_path / name))
+    monkeypatch.setattr(tables, "new_work_dir", lambda _, name: str(tmp_path / name))
+    # Texts made up for the test, of words that are mostly rare.
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"w{w}" for w in draw.zipf(1.3, 1000) % 10 ** 6) for _ in range(400)]
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").selectExpr("*", "doc_id % 7 > 0 as training")
+    assert score(documents, 10).count() == len(texts)
+    written = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert written < sum(map(len, texts))
+
+
+def test_words_frequent_only_outside_training_have_a_class(spark):
+    rows = spark.createDataFrame([("a b c", True), ("a d", True), ("new new new new", False)], "text string, training boolean")
+    classes = language_model.word_classes(language_model.count_words(rows), 1)
+    assert (classes.counts.tolist(), classes.tokens, classes.distinct) == ([0], 7, 5)
+
+
 @pytest.mark.parametrize("classes", [3, 1000])
 def test_odd_texts(odd_documents, no_documents, classes):
     documents = odd_documents.selectExpr("doc_id", "text", "doc_id % 3 > 0 as training")
