@@ -3,10 +3,11 @@
 Suffixes are dealt to tasks by the smallest gram hash of their first ``length``
 bytes, so equal strings meet, and neighbouring suffixes mostly travel together as
 one stretch of text.  Grams that occur once in the corpus cannot begin a repeat
-and are left out; of very frequent grams, equal stretches travel once.  A task sorts its suffixes in two stages: it sorts only those
-smaller than their successor directly, and induces the order of the rest by
-scanning the buckets of first bytes.  Common prefixes of neighbours in that order
-then show the repeats.
+and are left out; of very frequent grams, equal stretches travel once.  A task
+sorts its suffixes in two stages: it sorts only those smaller than their successor
+directly, and induces the order of the rest by scanning the buckets of first bytes.
+Suffixes too short to hold a repeat are not sorted.  Common prefixes of neighbours
+in that order then show the repeats.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codebook.llm.flat_text import SpanHasher, covered, mix, runs, slices
+from codebook.llm.flat_text import SpanHasher, covered, mix, runs, slices, sliding
 from codebook.llm.tables import in_bitmap, map_batches, slot_bitmap, staged, text_key
 
 GRAM_BYTES = 24
+#: Text whose grams are hashed at once; the hashes of so much fit a processor's cache.
+PIECE_BYTES = 1 << 17
 #: Text whose suffixes are sorted together, unless a single gram has more.
 BLOCK_BYTES = 1 << 18
 #: Of a gram with more occurrences, equal stretches of text are sorted once, not once each.
@@ -32,8 +35,8 @@ BITMAP_BITS = 26
 SCRAMBLED = np.random.default_rng(7).permutation(256).astype(np.uint8)
 
 
-def suffix_array(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
-    """All suffixes of several non-empty strings in order of their first ``depth`` bytes at least.
+def suffix_array(data: np.ndarray, offsets: np.ndarray, depth: int, least: int = 1) -> np.ndarray:
+    """Suffixes of ``least`` bytes or more of several non-empty strings in order of their first ``depth`` bytes at least.
 
     A suffix ends with its string; a prefix comes before what it begins.
     """
@@ -42,6 +45,11 @@ def suffix_array(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarra
     change = np.where(following != data, np.arange(len(data)), len(data))
     rising = (data < following)[np.minimum.accumulate(change[::-1])[::-1]]
     direct = np.flatnonzero(rising)
+    # The order of a suffix follows from the next one that is sorted directly, so shorter ones than that are not needed.
+    shortest = offsets[1:] - least
+    stop = np.minimum(np.append(direct, len(data))[np.searchsorted(direct, shortest)], offsets[1:] - 1)
+    stop[shortest < offsets[:-1]] = -1
+    direct = direct[direct <= np.repeat(stop, np.diff(offsets))[direct]]
     text, ends = data.tobytes(), np.repeat(offsets[1:], np.diff(offsets))
     heads = [text[a:b] for a, b in zip(direct.tolist(), np.minimum(direct + depth, ends[direct]).tolist())]
     direct = direct[sorted(range(len(heads)), key=heads.__getitem__)]
@@ -52,15 +60,18 @@ def suffix_array(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarra
     buckets: list[list[np.ndarray]] = [[] for _ in range(256)]
 
     def induce(found: np.ndarray) -> None:
+        found = found[np.argsort(data[found], kind="stable")]
         heads = data[found]
-        order = np.argsort(heads, kind="stable")
-        used, start = np.unique(heads[order], return_index=True)
-        for byte, part in zip(used.tolist(), np.split(found[order], start[1:]) if len(used) else ()):
-            buckets[byte].append(part)
+        starts = [0, *(np.flatnonzero(heads[1:] != heads[:-1]) + 1).tolist(), len(found)]
+        for start, end in zip(starts[:-1], starts[1:]):
+            if start < end:
+                buckets[heads[start]].append(found[start:end])
 
-    induce(offsets[1:] - 1)
+    induce(stop[stop == offsets[1:] - 1])
     out = []
     for byte in range(256):
+        if not buckets[byte] and edges[byte] == edges[byte + 1]:
+            continue
         layer = np.concatenate([np.empty(0, np.int64), *buckets[byte]])
         whole = [layer]
         while len(layer := layer[induces[layer]] - 1) and len(layer := layer[data[layer] == byte]):
@@ -69,22 +80,22 @@ def suffix_array(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarra
         before = bucket[induces[bucket]] - 1
         induce(before[data[before] > byte])
         out.append(bucket)
-    return np.concatenate(out)
+    order = np.concatenate([np.empty(0, np.int64), *out])
+    return order[ends[order] - order >= least]
 
 
 def repeated_ranges(strings: list[bytes], counts: list[int], length: int):
     """Byte ranges of distinct strings that lie in a repeated string of ``length`` bytes; ``counts`` tells how often each occurs."""
     data, offsets = np.frombuffer(b"".join(strings), np.uint8), np.cumsum([0, *map(len, strings)])
-    ends = np.repeat(offsets[1:], np.diff(offsets))
-    whole = np.arange(len(data)) + length <= ends
-    order = suffix_array(data, offsets, length)
-    order = order[whole[order]]
+    order = suffix_array(data, offsets, length, length)
     left, right = order[:-1], order[1:]
-    eight = np.lib.stride_tricks.sliding_window_view(data, min(8, length))
-    for skip in [*range(0, length - 7, 8), max(0, length - 8)]:
-        same = (eight[left + skip] == eight[right + skip]).all(axis=1)
+    size = 8 if length >= 8 else 1
+    parts = np.ndarray(len(data) - size + 1, f"u{size}", data, strides=(1,))  # the bytes from every position on as one number
+    for skip in [*range(0, length - size, size), length - size]:
+        same = parts[left + skip] == parts[right + skip]
         left, right = left[same], right[same]
-    found = whole & np.repeat(np.array(counts) > 1, np.diff(offsets))
+    found = np.zeros(len(data), bool)
+    found[order] = np.repeat(np.array(counts) > 1, np.diff(offsets))[order]
     found[left] = found[right] = True
     return runs(covered(np.flatnonzero(found), length, len(data)), offsets), offsets
 
@@ -95,22 +106,20 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int):
     if len(data) < length:
         return np.empty(0, np.uint64), *([np.empty(0, np.int64)] * 3)
     hasher = SpanHasher(data)
-    least = mix((hasher.sums[gram:] - hasher.sums[:-gram]) * hasher.powers[1, :len(data) - gram + 1])
-    hashes, width, size, place = least, length - gram + 1, 1, np.arange(len(least), dtype=np.int32 if len(least) < 2**31 else np.int64)
-    while size < width:
-        step = min(size, width - size)
-        later = least[step:] < least[:-step]
-        least, place = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
-        size += step
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(place)]
-    inside = np.arange(len(place)) + length <= offsets[owner + 1]
-    new = np.ones(len(place), bool)
-    new[1:] = (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(new & inside)
-    stop = np.append(np.flatnonzero(new), len(place))
-    last = stop[np.searchsorted(stop, first, "right")] - 1
-    last = np.minimum(last, offsets[owner[first] + 1] - length)
-    return hashes[place[first]], owner[first], first, last
+    hashes = mix((hasher.sums[gram:] - hasher.sums[:-gram]) * hasher.powers[1, :len(data) - gram + 1])
+    # Half a hash decides, then the position, so that one minimum finds both: the first of equal grams.
+    ranked = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
+    place = sliding(ranked, length - gram + 1, np.minimum).astype(np.uint32)
+    new = np.ones(len(place) + 1, bool)
+    np.not_equal(place[1:], place[:-1], out=new[1:-1])
+    new[offsets[:-1][offsets[:-1] < len(place)]] = True
+    edges = np.flatnonzero(new)
+    first = edges[:-1]
+    owner = np.searchsorted(offsets, first, "right") - 1
+    last = np.minimum(edges[1:] - 1, offsets[owner + 1] - length)
+    inside = first <= last
+    owner, first, last = owner[inside], first[inside], last[inside]
+    return hashes[place[first]], owner, first, last
 
 
 def repeats(documents: DataFrame, length: int = 200) -> DataFrame:
@@ -123,7 +132,7 @@ def repeats(documents: DataFrame, length: int = 200) -> DataFrame:
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in slices(batch.column("text")):
+            for _, _, data, offsets in slices(batch.column("text"), PIECE_BYTES):
                 yield pa.RecordBatch.from_arrays([pa.array(_stretches(data, offsets, length)[0].view(np.int64))], ["gram"])
 
     counts = staged(rows.select("text").transform(map_batches, grams, "gram long").groupBy("gram").agg(F.count("*").alias("n"))
@@ -134,7 +143,7 @@ def repeats(documents: DataFrame, length: int = 200) -> DataFrame:
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, _, data, offsets in slices(batch.column("text")):
+            for row, _, data, offsets in slices(batch.column("text"), PIECE_BYTES):
                 gram, owner, first, last = _stretches(data, offsets, length)
                 keep = np.flatnonzero(in_bitmap(again.value, gram) & ~in_bitmap(hot.value, gram))
                 text = data.tobytes()

@@ -40,6 +40,18 @@ def test_suffixes_are_in_order():
         assert sorted(order) == list(range(len(data))) and suffixes == sorted(suffixes)
 
 
+def test_short_suffixes_are_left_out():
+    draw = random.Random(3)
+    for alphabet in (b"ab", b"a", b"ba\x00\xff", bytes(range(97, 123))):
+        strings = [bytes(draw.choices(alphabet, k=draw.randrange(1, 60))) for _ in range(20)]
+        data, offsets = np.frombuffer(b"".join(strings), np.uint8), np.cumsum([0, *map(len, strings)])
+        ends = np.repeat(offsets[1:], np.diff(offsets))
+        for least in (1, 2, 25, 60):
+            order = suffix_array(data, offsets, 100, least)
+            suffixes = [data[i:ends[i]].tobytes() for i in order]
+            assert sorted(order) == [i for i in range(len(data)) if ends[i] - i >= least] and suffixes == sorted(suffixes)
+
+
 def test_whole_table(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text").collect()
     got = sorted((tuple(r) for r in jobs.repeated_text_report(spark, f"{data_root}/sf0.001").collect()), key=repr)
